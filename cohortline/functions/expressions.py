@@ -16,6 +16,16 @@ def with_exprs(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
+def fence(df: DataFrame, keep: str = "true") -> DataFrame:
+    """Finish the columns so far before anything reads them, and pass on the rows that meet ``keep``.
+
+    Spark compiles a chain of projections into one Java method, and repeats their expressions in any
+    filter that it pushes below them. Past 8 KB the JVM only interprets that method, about six times
+    slower. Exploding an array of one element, or of none, starts a new method and stays in place.
+    """
+    return df.selectExpr("*", f"explode(if({keep}, array(0), NULL)) AS _fence").drop("_fence")
+
+
 def text(value: str) -> str:
     """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -26,6 +36,16 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def doubles(values: Iterable[str]) -> str:
+    """An array of the values as doubles."""
+    return f"CAST(array({', '.join(f'double({value})' for value in values)}) AS array<double>)"
+
+
+def pick(values: Iterable[str], index: str) -> str:
+    """The value at a place, counted from 0."""
+    return f"array({', '.join(values)})[{index}]"
+
+
 def records(rows: Iterable[Mapping[str, str]]) -> str:
     """An array of structs, one for each mapping of field name to expression."""
     structs = (", ".join(f"{text(name)}, {value}" for name, value in row.items()) for row in rows)

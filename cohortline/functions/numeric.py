@@ -27,19 +27,19 @@ def indicator(condition: str) -> str:
     return f"int({condition})"
 
 
-def clip(value: str, low: float, high: float) -> str:
-    """Limit a value to a range. Unlike bare ``least`` and ``greatest``, this keeps nulls."""
-    return f"if(({value}) < {double(low)}, {double(low)}, {at_most(value, high)})"
+def at_least(value: str, limit: float) -> str:
+    """Raise a value to a limit. ``greatest`` would skip a null, so that passes through as NaN."""
+    return f"nanvl(greatest(coalesce({value}, double('nan')), {double(limit)}), NULL)"
 
 
 def at_most(value: str, limit: float) -> str:
     """Lower a value to a limit."""
-    return f"if(({value}) > {double(limit)}, {double(limit)}, {value})"
+    return f"(-{at_least(f'-({value})', -float(limit))})"
 
 
-def at_least(value: str, limit: float) -> str:
-    """Raise a value to a limit."""
-    return f"if(({value}) < {double(limit)}, {double(limit)}, {value})"
+def clip(value: str, low: float, high: float) -> str:
+    """Limit a value to a range."""
+    return at_most(at_least(value, low), high)
 
 
 def truncated(value: str) -> str:

@@ -1,8 +1,9 @@
 """A train/test split that follows from each subject's key alone."""
 
+import math
 from dataclasses import dataclass
 
-from cohortline.functions.expressions import double, text
+from cohortline.functions.expressions import text
 
 DRAWS = 2**32
 
@@ -24,13 +25,16 @@ class Split:
 
     def draw(self, key: str) -> str:
         """The first 32 bits of the MD5 of ``<seed>:<key>``, as an unsigned number."""
-        digest = f"md5(concat({text(f'{self.seed}:')}, string({key})))"
-        return f"bigint(conv(substring({digest}, 1, 8), 16, 10))"
+        return f"bigint(conv(substring({self._digest(key)}, 1, 8), 16, 10))"
 
     def is_train(self, key: str) -> str:
-        """True on the training side."""
-        return f"({self.draw(key)} / {DRAWS} < {double(self.train_share)})"
+        """True where ``draw / DRAWS`` is below the training share. Hex digits sort as numbers do."""
+        last_training_draw = math.ceil(self.train_share * DRAWS) - 1
+        return f"(substring({self._digest(key)}, 1, 8) <= '{last_training_draw:08x}')"
 
     def side(self, key: str) -> str:
         """'train' or 'test'."""
         return f"if({self.is_train(key)}, 'train', 'test')"
+
+    def _digest(self, key: str) -> str:
+        return f"md5(concat({text(f'{self.seed}:')}, string({key})))"

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import all_of, double, records, text
+from cohortline.functions.expressions import all_of, double, doubles, exprs, pick, records, text
 from cohortline.functions.numeric import finite
-from cohortline.sources.tables import require_columns
+from cohortline.sources.tables import require_columns, with_blank_row
 
 
 @dataclass(frozen=True)
@@ -19,37 +19,40 @@ class Domain:
     whole: bool = False
     or_zero: bool = False
 
-    def contains(self, value: str) -> str:
-        """True for a valid value."""
-        test = f"{value} >= {double(self.low)} AND {value} <= {double(self.high)}"
-        if self.whole:
-            test += f" AND {value} = rint({value})"
-        return f"({test} OR {value} = 0)" if self.or_zero else f"({test})"
-
 
 def audit_domains(df: DataFrame, domains: Mapping[str, Domain]) -> DataFrame:
-    """For each column, count its null, non-finite, valid and invalid values, and give its range."""
+    """For each column, count its null, non-finite, valid and invalid values, and give its range.
+
+    Values are grouped by their column's place, so the aggregate stays narrow for any table.
+    """
     require_columns(df, domains)
-    columns = records(
-        {
-            "column_name": text(name),
-            "_known": f"count({name})",
-            "_finite": f"count({finite(f'double({name})')})",
-            "n_valid": f"count_if({domain.contains(name)})",
-            "min_value": f"min({finite(f'double({name})')})",
-            "max_value": f"max({finite(f'double({name})')})",
-        }
-        for name, domain in domains.items()
-    )
+
+    def limit(field: str) -> str:
+        return pick((double(getattr(domain, field)) for domain in domains.values()), "pos")
+
+    in_range = f"col >= {limit('low')} AND col <= {limit('high')}"
+    in_steps = f"({limit('whole')} = 0 OR col = rint(col))"
+    is_valid = f"{in_range} AND {in_steps} OR col = 0 AND {limit('or_zero')} = 1"
     return (
-        df.selectExpr(f"{columns} AS _columns", "count(*) AS _rows")
-        .selectExpr("inline(_columns)", "_rows")
+        with_blank_row(df.selectExpr("true AS _stored", *domains))
+        .selectExpr("_stored", f"posexplode({doubles(domains)})")
+        .groupBy("pos")
+        .agg(
+            *exprs(
+                "count(_stored) AS n",
+                "count(col) AS n_known",
+                f"count({finite('col')}) AS n_finite",
+                f"count_if({is_valid}) AS n_valid",
+                f"min({finite('col')}) AS min_value",
+                f"max({finite('col')}) AS max_value",
+            )
+        )
         .selectExpr(
-            "column_name",
-            "_rows - _known AS n_null",
-            "_known - _finite AS n_nonfinite",
+            f"{pick(map(text, domains), 'pos')} AS column_name",
+            "n - n_known AS n_null",
+            "n_known - n_finite AS n_nonfinite",
             "n_valid",
-            "_finite - n_valid AS n_invalid",
+            "n_finite - n_valid AS n_invalid",
             "min_value",
             "max_value",
         )
@@ -88,5 +91,4 @@ def audit_rules(df: DataFrame, key: str, rules: Mapping[str, Rule]) -> DataFrame
         }
         for name, rule in rules.items()
     )
-    suspects = df.where(" OR ".join(f"({rule.is_broken()})" for rule in rules.values()))
-    return suspects.selectExpr(key, f"inline({findings})").where("_broken").drop("_broken")
+    return df.selectExpr(key, f"inline({findings})").where("_broken").drop("_broken")

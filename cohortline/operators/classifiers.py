@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.expressions import records, text
 from cohortline.functions.numeric import is_binary, rounded
 from cohortline.operators.evaluation import area_under_roc, is_correct
-from cohortline.operators.features import complete_rows, is_complete
+from cohortline.operators.features import is_complete
 from cohortline.session import concurrently
 from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import persisted
@@ -78,44 +79,43 @@ class Forest:
         )
 
 
+class Training(NamedTuple):
+    """Fitted models, and the number of rows they learned from."""
+
+    models: list[PipelineModel]
+    n_rows: int
+
+
 def fit_models(
-    train: DataFrame,
-    key: str,
-    features: Sequence[str],
-    label: str,
-    settings: Sequence[Logistic | Forest],
-) -> list[PipelineModel]:
-    """Fit one model for each of ``settings`` on the rows with all features and a 0/1 label.
+    train: DataFrame, features: Sequence[str], label: str, settings: Sequence[Logistic | Forest]
+) -> Training:
+    """Fit one model for each of ``settings``. The rows must have all features and a 0/1 label.
 
     The rows are read, cached and scaled once for all models, which then train side by side.
     """
-    labelled = train.where(is_binary(label))
-    rows = complete_rows(labelled, features, [f"{key} AS _key", f"double({label}) AS {_LABEL}"])
-    if any(isinstance(setting, Forest) for setting in settings):
-        rows = _in_repeatable_order(rows, "_key", labelled.count())
-
     assembler = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="keep")
-    with persisted(assembler.transform(rows).select(_LABEL, _RAW)) as assembled:
-        if assembled.count() == 0:
+    with persisted(assembler.transform(train).selectExpr(f"double({label}) AS {_LABEL}", _RAW)) as rows:
+        n_rows = rows.count()
+        if n_rows == 0:
             raise NoTrainingRowsError(f"no training row has all features and {label} 0 or 1")
-        scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(assembled)
-        scaled = scaler.transform(assembled).withMetadata(_LABEL, _TWO_CLASSES)
+        scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(rows)
+        scaled = scaler.transform(rows).withMetadata(_LABEL, _TWO_CLASSES)
         estimators = [
             setting.estimator().setParams(featuresCol=_SCALED, labelCol=_LABEL, **_OUTPUT_COLUMNS)
             for setting in settings
         ]
         fitted = concurrently(train.sparkSession, *(partial(e.fit, scaled) for e in estimators))
-    return [PipelineModel([assembler, scaler, classifier]) for classifier in fitted]
+    return Training([PipelineModel([assembler, scaler, model]) for model in fitted], n_rows)
 
 
-def _in_repeatable_order(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Arrange rows in a way that depends on their keys and number alone.
+def in_repeatable_order(df: DataFrame, key: str, expected_rows: float) -> DataFrame:
+    """Arrange a forest's training rows in a way that follows from their keys alone.
 
     MLlib seeds its bootstrap by partition and draws in row order. Without a fixed arrangement the
     forest would change with the file layout, and a recomputed partition would get other draws.
     """
-    partitions = _PARTITION_STEP * max(1, math.ceil(count / _ROWS_PER_PARTITION / _PARTITION_STEP))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    steps = max(1, math.ceil(expected_rows / _ROWS_PER_PARTITION / _PARTITION_STEP))
+    return df.repartition(steps * _PARTITION_STEP, key).sortWithinPartitions(key)
 
 
 def feature_names(model: PipelineModel) -> list[str]:

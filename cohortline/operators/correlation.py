@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import exprs, over, text
+from cohortline.functions.expressions import doubles, exprs, over, pick, text
+from cohortline.operators.blocks import matrices
+from cohortline.sources.tables import with_blank_row
 
 _MOMENTS = ["n", "mean_a", "mean_b", "squares_a", "squares_b", "products"]
 
@@ -25,15 +27,12 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((len(_MOMENTS), len(first)))
-        for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch])
+        for values in matrices(batches):
             moments = _merge(moments, _batch_moments(values, first, second))
         yield pa.record_batch([first, second, *moments], ["a", "b", *_MOMENTS])
 
-    values = df.selectExpr(*(f"double({column}) AS {column}" for column in columns))
-    # One row without values gives every pair its line even when the table is empty.
-    blank = df.sparkSession.range(1, numPartitions=1).select()
-    parts = values.unionByName(blank, allowMissingColumns=True).mapInArrow(
+    rows = with_blank_row(df.selectExpr(*columns)).selectExpr(f"{doubles(columns)} AS values")
+    parts = rows.mapInArrow(
         task_moments, "a bigint, b bigint, " + ", ".join(f"{name} double" for name in _MOMENTS)
     )
     # Means are taken relative to the largest task's, so a constant column gives exactly zero.
@@ -45,7 +44,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         correction = f"try_divide(sum(n * shift_{x}) * sum(n * shift_{y}), sum(n))"
         return f"sum({within} + n * shift_{x} * shift_{y}) - {correction} AS {within}"
 
-    names = f"array({', '.join(map(text, columns))})"
+    names = [text(column) for column in columns]
     return (
         shifted.groupBy("a", "b")
         .agg(
@@ -57,8 +56,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
         .selectExpr(
-            f"{names}[a] AS column_a",
-            f"{names}[b] AS column_b",
+            f"{pick(names, 'a')} AS column_a",
+            f"{pick(names, 'b')} AS column_b",
             "n",
             "try_divide(products, sqrt(squares_a) * sqrt(squares_b)) AS correlation",
         )

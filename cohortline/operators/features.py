@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.expressions import all_of, double
+from cohortline.functions.expressions import all_of, double, doubles, fence
 
 
 def is_complete(features: Iterable[str]) -> str:
@@ -17,15 +17,20 @@ def is_complete(features: Iterable[str]) -> str:
     return all_of(f"{name} IS NOT NULL" for name in features)
 
 
+def drop_incomplete(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Keep the rows that have all features."""
+    return fence(df, keep=is_complete(features))
+
+
 def complete_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, then the features in order as doubles, of rows that have them all."""
-    complete = df.dropna(subset=list(features))
-    return complete.selectExpr(*keep, *(f"double({name}) AS {name}" for name in features))
+    doubles = (f"double({name}) AS {name}" for name in features)
+    return drop_incomplete(df, features).selectExpr(*keep, *doubles)
 
 
 def vector(features: Sequence[str]) -> Column:
     """The features as an MLlib vector."""
-    return array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
+    return array_to_vector(F.expr(doubles(features)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,19 +58,13 @@ class Moments:
         return np.divide(1, sd, out=np.zeros_like(sd), where=sd > 0)
 
 
-def moments_by_part(df: DataFrame, columns: Sequence[str], part: str) -> dict[int, Moments]:
-    """The moments of complete columns in each of a few numbered parts, such as folds."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(vector(columns))
-    found = df.groupBy(F.expr(f"{part} AS _part")).agg(summary).collect()
-    return {
-        number: Moments(n, mean.toArray(), variance.toArray() * (n - 1))
-        for number, (n, mean, variance) in sorted(found, key=lambda row: row[0])
-    }
-
-
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of complete columns."""
-    return Moments.pooled(moments_by_part(df, columns, "0").values(), len(columns))
+    summary = Summarizer.metrics("count", "mean", "variance").summary(vector(columns))
+    # The summariser fails on no rows, whereas grouping them gives no group.
+    found = df.groupBy(F.lit(True)).agg(summary).collect()
+    parts = (Moments(n, mean.toArray(), (n - 1) * var.toArray()) for _, (n, mean, var) in found)
+    return Moments.pooled(parts, len(columns))
 
 
 def standardize(df: DataFrame, features: Sequence[str], fitted: Moments) -> DataFrame:

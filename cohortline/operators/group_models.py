@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs
 from cohortline.functions.numeric import is_binary
+from cohortline.operators.blocks import pack
 from cohortline.operators.classifiers import Logistic
 from cohortline.operators.features import complete_rows, moments, standardize
 from cohortline.operators.shared_fits import (
-    LABEL,
-    PART,
     NewtonFit,
-    design_matrix,
+    design_and_labels,
     fit_together,
     loss_sums,
     max_shared_fits,
@@ -42,7 +41,7 @@ def fit_by_group(
     A group of up to ``rows_per_task`` rows is fitted inside one task. Larger ones stay spread over
     the cluster and are fitted together in shared passes. Both ways reach the same minimum.
     """
-    usable = complete_rows(df.where(is_binary(label)), features, [group, f"double({label}) AS {LABEL}"])
+    usable = complete_rows(df.where(is_binary(label)), features, [group, f"double({label}) AS _label"])
     scaling = moments(usable, features)
     rows = standardize(usable, features, scaling)
     terms = ["intercept", *(f"coef_{name}" for name in features)]
@@ -51,17 +50,18 @@ def fit_by_group(
 
     # At most n / limit groups can exceed the limit, which bounds what is collected and broadcast.
     limit = max(rows_per_task, scaling.n // max_shared_fits(len(features)))
-    sizes = rows.groupBy(group).agg(*exprs("count(*) AS n", f"count_if({LABEL} = 1) AS cases"))
+    sizes = rows.groupBy(group).agg(*exprs("count(*) AS n", f"count_if(_label = 1) AS cases"))
     large = sizes.where(f"n > {limit}").collect() if scaling.n > limit else []
     if not large:
         return _fit_in_tasks(rows, group, terms, settings, schema)
 
     spark = df.sparkSession
-    parts = small_table(spark, [(r[0], i) for i, r in enumerate(large)], f"{group_field}, {PART} int")
+    parts = small_table(spark, [(r[0], i) for i, r in enumerate(large)], f"{group_field}, _part int")
     parts = F.broadcast(parts.withColumnRenamed(group, "_group"))
     same_group = F.expr(f"{group} <=> _group")
-    large_rows = rows.join(parts, same_group).select(PART, LABEL, *features)
-    fitted = small_table(spark, _fit_across_tasks(large_rows, large, len(terms), settings), schema)
+    large_rows = rows.join(parts, same_group).sortWithinPartitions("_part")
+    blocks = pack(large_rows, "_part", ["_label", *features])
+    fitted = small_table(spark, _fit_across_tasks(blocks, large, len(terms), settings), schema)
     small_rows = rows.join(parts, same_group, "left_anti")
     return _fit_in_tasks(small_rows, group, terms, settings, schema).unionByName(fitted)
 
@@ -70,11 +70,12 @@ def _fit_in_tasks(
     rows: DataFrame, group: str, terms: Sequence[str], settings: Logistic, schema: str
 ) -> DataFrame:
     def fit_group(table: pa.Table) -> pa.Table:
-        labels = table[LABEL].to_numpy()
+        matrix = np.array([column.to_numpy() for column in table.columns[1:]])
+        design, labels = design_and_labels(matrix, np.zeros(len(terms)))
         n, cases = len(labels), int(labels.sum())
         found = [None] * len(terms)
         if 0 < cases < n:
-            design, fit = design_matrix(table.columns[2:]), NewtonFit(settings, np.eye(len(terms)))
+            fit = NewtonFit(settings, np.eye(len(terms)))
             while not fit.done:
                 fit.advance(loss_sums(design, labels, fit.weights))
             found = fit.coefficients
@@ -85,15 +86,15 @@ def _fit_in_tasks(
 
 
 def _fit_across_tasks(
-    rows: DataFrame, groups: Sequence[Row], terms: int, settings: Logistic
+    blocks: DataFrame, groups: Sequence[Row], terms: int, settings: Logistic
 ) -> list[tuple]:
     fits = {
         part: NewtonFit(settings, np.eye(terms), [part])
         for part, (_, n, cases) in enumerate(groups)
         if 0 < cases < n
     }
-    with persisted(rows.sortWithinPartitions(PART)) as cached:
-        fit_together(cached, list(fits.values()))
+    with persisted(blocks):
+        fit_together(blocks, np.zeros(terms), list(fits.values()))
     return [
         (*group, *(fits[part].coefficients if part in fits else [None] * terms))
         for part, group in enumerate(groups)

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortline.functions.numeric import is_binary, log_loss
+from cohortline.operators.blocks import moments_by_part, pack, unpack
 from cohortline.operators.classifiers import Logistic
 from cohortline.operators.evaluation import area_under_roc
-from cohortline.operators.features import Moments, complete_rows, moments_by_part, standardize
-from cohortline.operators.shared_fits import LABEL, PART, NewtonFit, design_matrix, fit_together
+from cohortline.operators.features import Moments, drop_incomplete
+from cohortline.operators.shared_fits import NewtonFit, design_and_labels, fit_together
 from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import persisted
 
@@ -43,53 +44,51 @@ def judge_candidates(
     ``part`` is an expression that numbers a few parts of the rows.
     """
     features = list(dict.fromkeys(name for candidate in candidates for name in candidate.features))
-    keep = [f"int({part}) AS {PART}", f"double({label}) AS {LABEL}"]
-    with persisted(complete_rows(df.where(is_binary(label)), features, keep)) as usable:
-        by_part = moments_by_part(usable, [*features, LABEL], PART)
-        overall = Moments.pooled(by_part.values(), len(features) + 1)
+    usable = drop_incomplete(df.where(is_binary(label)), features)
+    columns = [label, *features]
+    with persisted(pack(usable, part, columns)) as blocks:
+        by_part = moments_by_part(blocks)
+        overall = Moments.pooled(by_part.values(), len(columns))
         sizes, fits = [], {}
         for index, candidate in enumerate(candidates):
             parts = [number for number in by_part if number != candidate.held_out]
-            own = Moments.pooled((by_part[number] for number in parts), len(features) + 1)
+            own = Moments.pooled((by_part[number] for number in parts), len(columns))
             sizes.append((own.n, overall.n - own.n))
-            has_both_classes = own.squares[-1] > 0
+            has_both_classes = own.squares[0] > 0
             if has_both_classes and candidate.held_out in by_part:
-                basis = _basis([features.index(name) for name in candidate.features], overall, own)
-                fits[index] = NewtonFit(candidate.settings, basis, parts)
+                chosen = [columns.index(name) for name in candidate.features]
+                fits[index] = NewtonFit(candidate.settings, _basis(chosen, overall.mean, own), parts)
 
-        scaling = Moments(overall.n, overall.mean[:-1], overall.squares[:-1])
-        rows = standardize(usable, features, scaling)
-        fit_together(rows, list(fits.values()))
-        figures = _judge(rows, {i: (candidates[i].held_out, fit.weights) for i, fit in fits.items()})
+        fit_together(blocks, overall.mean, list(fits.values()))
+        models = {index: (candidates[index].held_out, fit.weights) for index, fit in fits.items()}
+        figures = _judge(blocks, overall.mean, models)
     return [HeldOutResult(*size, *figures.get(index, ())) for index, size in enumerate(sizes)]
 
 
-def _basis(chosen: Sequence[int], shared: Moments, own: Moments) -> np.ndarray:
-    """Express the intercept and the chosen features, scaled by ``own``, in the shared design."""
-    basis = np.zeros((len(shared.mean), len(chosen) + 1))
+def _basis(chosen: Sequence[int], origin: np.ndarray, own: Moments) -> np.ndarray:
+    """Express the intercept and the chosen columns, standardised by ``own``, in the shared design."""
+    basis = np.diag(own.scale)
+    basis[0] = (origin - own.mean) * own.scale
     basis[0, 0] = 1
-    for term, feature in enumerate(chosen, start=1):
-        if scale := own.scale[feature]:
-            basis[0, term] = (shared.mean[feature] - own.mean[feature]) * scale
-            basis[feature + 1, term] = scale / shared.scale[feature]
-    return basis
+    return basis[:, [0, *chosen]]
 
 
 def _judge(
-    rows: DataFrame, models: Mapping[int, tuple[int, np.ndarray]]
+    blocks: DataFrame, origin: np.ndarray, models: Mapping[int, tuple[int, np.ndarray]]
 ) -> dict[int, tuple[float | None, float]]:
     """The AUC and mean log loss of each model's weights on its held-out part."""
 
     def held_out_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, labels = batch[PART].to_numpy(), batch[LABEL].to_numpy()
-            design = design_matrix(batch.columns[2:])
+        for part, matrix in unpack(batches):
+            design, labels = design_and_labels(matrix, origin)
             for index, (held_out, weights) in models.items():
-                chosen = parts == held_out
-                columns = [np.full(chosen.sum(), index), labels[chosen], (weights @ design)[chosen]]
-                yield pa.record_batch(columns, ["model", "label", "logit"])
+                if part == held_out:
+                    # Unlike a matrix product, this gives equal rows equal logits to the last bit.
+                    logits = (weights[:, None] * design).sum(axis=0)
+                    columns = [np.full(len(labels), index), labels, logits]
+                    yield pa.record_batch(columns, ["model", "label", "logit"])
 
-    logits = rows.mapInArrow(held_out_logits, "model bigint, label double, logit double")
+    logits = blocks.mapInArrow(held_out_logits, "model bigint, label double, logit double")
     figures = area_under_roc(logits, "label", "logit", ["model"], {"loss": log_loss("label", "logit")})
     return {r.model: (r.auc, r.loss / (r.positives + r.negatives)) for r in figures.collect()}
 

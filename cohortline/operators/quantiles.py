@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.expressions import double, records, text, with_exprs
+from cohortline.functions.expressions import double, doubles, pick, records, text, with_exprs
 from cohortline.operators.ordered import running_totals
 from cohortline.operators.reports import Measure, measured_columns, profile
 
@@ -18,7 +18,7 @@ def _sketch(column: str, shares: Sequence[float]) -> str:
 
 
 def _array(values: Sequence[float]) -> str:
-    return f"CAST(array({', '.join(map(double, values))}) AS array<double>)"
+    return doubles(map(double, values))
 
 
 def approximate_cuts(df: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, list[float]]:
@@ -92,13 +92,11 @@ def exposure_profiles(
         for index, name in enumerate(cuts)
     )
     others = [column for column in measured_columns(measures) if column != "dose"]
-    names = f"array({', '.join(map(text, cuts))})"
-    all_cuts = f"array({', '.join(map(_array, cuts.values()))})"
     doses = df.selectExpr(f"inline({exposures})", *others).where("dose IS NOT NULL")
     return profile(doses, measures, ["_exposure", "bucket"]).selectExpr(
-        f"{names}[_exposure] AS exposure",
+        f"{pick(map(text, cuts), '_exposure')} AS exposure",
         "bucket",
-        *_bounds("bucket", f"{all_cuts}[_exposure]"),
+        *_bounds("bucket", pick(map(_array, cuts.values()), "_exposure")),
         *(measure.name for measure in measures),
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from cohortline.functions.bands import group_label
 from cohortline.functions.expressions import all_of, exprs, over, records, text
 from cohortline.functions.numeric import percent, rounded
+from cohortline.sources.tables import with_blank_row
 
 ROWS = "_rows"
 _TOTAL_PREFIXES = (ROWS, "_sum_", "_known_")
@@ -171,10 +172,7 @@ def run_reports(df: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
     """
     keys = list(dict.fromkeys(key for report in reports.values() for key in report.by))
     measures = [measure for report in reports.values() for measure in report.measures]
-    # An empty cell keeps the one-row reports alive when the table has no rows.
-    empty_cell = df.sparkSession.range(1, numPartitions=1).selectExpr(f"0L AS {ROWS}")
-    cells = group_totals(df, measures, keys).unionByName(empty_cell, allowMissingColumns=True)
-
+    cells = with_blank_row(group_totals(df, measures, keys)).fillna({ROWS: 0})
     groups = records(
         {"_report": text(name), **{key: key if key in report.by else "NULL" for key in keys}}
         for name, report in reports.items()

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import double, with_exprs
+from cohortline.functions.expressions import double, fence, with_exprs
 from cohortline.functions.numeric import clip, indicator, logistic, truncated, weighted_sum
 
 
@@ -57,7 +57,7 @@ def adjust(df: DataFrame, adjustments: Iterable[Adjustment]) -> DataFrame:
         if layer.keys() & {rule.measure, rule.base, *rule.weights}:
             df, layer = with_exprs(df, layer), {}
         layer[rule.measure] = rule.expression()
-    return with_exprs(df, layer)
+    return fence(with_exprs(df, layer))
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortline.operators.blocks import unpack
 from cohortline.operators.classifiers import Logistic
 
-PART, LABEL = "_part", "_label"
-
 MAX_SHARED_VALUES = 4_000_000
 """The most sums that one pass may send to the tasks or collect from them."""
 
@@ -25,9 +24,9 @@ _INNER_TOLERANCE = 1e-9
 _INNER_ITERATIONS = 10_000
 
 
-def max_shared_fits(features: int) -> int:
-    """How many models of this many features can share a pass."""
-    return MAX_SHARED_VALUES // (features + 2) ** 2
+def max_shared_fits(terms: int) -> int:
+    """How many models can share a pass over a design of this many terms."""
+    return MAX_SHARED_VALUES // (terms + 1) ** 2
 
 
 def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -40,9 +39,11 @@ def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np
     return np.concatenate([head, design @ (risks - labels), (weighted @ weighted.T).ravel()])
 
 
-def design_matrix(features: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """A line of ones for the intercept, then a line for each feature."""
-    return np.array([np.ones(len(features[0])), *(column.to_numpy() for column in features)])
+def design_and_labels(matrix: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split a matrix of a label and features. The design has ones, then the centred features."""
+    design = matrix - origin[:, None]
+    design[0] = 1
+    return design, matrix[0]
 
 
 class NewtonFit:
@@ -98,19 +99,19 @@ def _quadratic_minimum(
     return point
 
 
-def fit_together(rows: DataFrame, fits: Sequence[NewtonFit]) -> None:
-    """Advance all fits to their minima, each over the rows of its own ``parts``.
+def fit_together(blocks: DataFrame, origin: np.ndarray, fits: Sequence[NewtonFit]) -> None:
+    """Advance all fits to their minima, each over the blocks of its own ``parts``.
 
-    ``rows`` should be cached. Its columns are ``PART``, ``LABEL`` and the features, without nulls.
+    ``blocks`` should be cached. They pack the label and then the features, centred at ``origin``.
     """
-    if len(fits) > max_shared_fits(len(rows.columns) - 2):
+    if len(fits) > max_shared_fits(len(origin)):
         raise ValueError(f"{len(fits)} models of this width are too many to share a pass")
     while active := {index: fit for index, fit in enumerate(fits) if not fit.done}:
-        for fit, sums in zip(active.values(), _sum_over_rows(rows, active), strict=True):
+        for fit, sums in zip(active.values(), _one_pass(blocks, origin, active), strict=True):
             fit.advance(sums)
 
 
-def _sum_over_rows(rows: DataFrame, fits: Mapping[int, NewtonFit]) -> np.ndarray:
+def _one_pass(blocks: DataFrame, origin: np.ndarray, fits: Mapping[int, NewtonFit]) -> np.ndarray:
     readers = defaultdict(list)
     for index, fit in fits.items():
         for part in fit.parts:
@@ -118,19 +119,15 @@ def _sum_over_rows(rows: DataFrame, fits: Mapping[int, NewtonFit]) -> np.ndarray
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
-        for batch in batches:
-            parts, labels = batch[PART].to_numpy(), batch[LABEL].to_numpy()
-            design = design_matrix(batch.columns[2:])
-            for part in np.unique(parts):
-                chosen = np.flatnonzero(parts == part)
-                block = design.take(chosen, axis=1), labels[chosen]
-                for index, weights in readers[part]:
-                    totals[index] += loss_sums(*block, weights)
+        for part, matrix in unpack(batches):
+            design, labels = design_and_labels(matrix, origin)
+            for index, weights in readers[part]:
+                totals[index] += loss_sums(design, labels, weights)
         for index, sums in totals.items():
             columns = [np.full(len(sums), index), np.arange(len(sums)), sums]
             yield pa.record_batch(columns, ["fit", "slot", "value"])
 
-    partial_sums = rows.mapInArrow(task_sums, "fit bigint, slot bigint, value double")
+    partial_sums = blocks.mapInArrow(task_sums, "fit bigint, slot bigint, value double")
     sums = partial_sums.groupBy("fit", "slot").sum("value").toArrow()
     ordered = sums.sort_by([("fit", "ascending"), ("slot", "ascending")])
     return ordered["sum(value)"].to_numpy().reshape(len(fits), -1)

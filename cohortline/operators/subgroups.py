@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import records, text, with_exprs
+from cohortline.functions.expressions import doubles, exprs, pick, records, text, with_exprs
 from cohortline.operators.reports import Measure, total_aggregates
+from cohortline.sources.tables import with_blank_row
 
 Subgroups = Mapping[str, str]
 """Names with the condition that a member meets. A null meets no condition."""
@@ -63,13 +64,30 @@ def tabulate(
 
 
 def balance(df: DataFrame, sides: Subgroups, columns: Sequence[str]) -> DataFrame:
-    """Count, mean and standard deviation of each column on two sides, and how far apart they lie.
+    """Count, mean and standard deviation of each column on two disjoint sides.
 
     ``std_difference`` is the first side's mean minus the second's, in pooled standard deviations.
+    Values are grouped by their column's place, because hundreds of aggregates side by side would be
+    too many for code generation.
     """
-    first, second = sides
-    statistics = {"n": "count({0})", "mean": "avg({0})", "sd": "stddev_samp({0})"}
+    (first, on_first), (second, on_second) = sides.items()
+    side = f"CASE WHEN {on_first} THEN 0 WHEN {on_second} THEN 1 END AS side"
+    sided = with_blank_row(df.selectExpr(side, *columns).where("side IS NOT NULL"))
+    statistics = {"n": "count(col)", "mean": "avg(col)", "sd": "stddev_samp(col)"}
+    spreads = (
+        sided.selectExpr("side", f"posexplode({doubles(columns)})")
+        .groupBy("side", "pos")
+        .agg(*exprs(*(f"{call} AS {name}" for name, call in statistics.items())))
+    )
+    side_by_side = [
+        f"max(if(side = {index}, {name}, {0 if name == 'n' else 'NULL'})) AS {name}_{label}"
+        for index, label in enumerate(sides)
+        for name in statistics
+    ]
+    paired = spreads.groupBy("pos").agg(*exprs(*side_by_side))
     pooled = f"sqrt((sd_{first} * sd_{first} + sd_{second} * sd_{second}) / 2)"
-    return tabulate(df, sides, columns, statistics, "column_name").selectExpr(
-        "*", f"try_divide(mean_{first} - mean_{second}, {pooled}) AS std_difference"
+    return paired.selectExpr(
+        f"{pick(map(text, columns), 'pos')} AS column_name",
+        *paired.columns[1:],
+        f"try_divide(mean_{first} - mean_{second}, {pooled}) AS std_difference",
     )

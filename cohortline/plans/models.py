@@ -11,7 +11,6 @@ from cohortline.operators.evaluation import area_under_roc, prediction
 from cohortline.operators.group_models import fit_by_group
 from cohortline.operators.model_selection import compare_feature_sets, cross_validate
 from cohortline.operators.reports import run_report
-from cohortline.session import concurrently
 from cohortline.sources.tables import publish
 from cohortline.sources.workspace import output_folder
 from cohortline.study import kidney
@@ -33,10 +32,7 @@ SITE_REGRESSION = classifiers.Logistic(penalty=0.01)
 
 def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the elastic-net regression for kidney risk and give its standardised coefficients."""
-    cohort = read_cohort(spark, data_dir)
-    (model,), n_train = concurrently(
-        spark, lambda: STUDY.fit(cohort, STUDY.logistic), STUDY.training_rows(cohort).count
-    )
+    (model,), n_train = STUDY.fit(read_cohort(spark, data_dir), STUDY.logistic)
     return classifiers.coefficients(spark, model).selectExpr(
         "term", "position", f"{n_train}L AS n_train", "train_mean", "train_sd", "coefficient"
     )
@@ -51,7 +47,7 @@ def forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out subject a probability and a predicted class under both classifiers."""
     cohort = read_cohort(spark, data_dir)
-    models = dict(zip((LOGISTIC, FOREST), STUDY.fit(cohort, STUDY.logistic, STUDY.forest)))
+    models = dict(zip((LOGISTIC, FOREST), STUDY.fit(cohort, STUDY.logistic, STUDY.forest).models))
     scores = classifiers.score_with_all(
         STUDY.held_out_rows(cohort), models, STUDY.probability, ["subject_id", STUDY.label]
     )
@@ -121,9 +117,7 @@ def obesity_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank lifestyle factors as predictors of obesity, with a forest that sees no clinical measure."""
     study = replace(STUDY, label="obese", features=kidney.NON_CLINICAL_FEATURES)
     cohort = read_cohort(spark, data_dir)
-    forest, n_train = concurrently(
-        spark, lambda: study.fit_forest(cohort), study.training_rows(cohort).count
-    )
+    (forest,), n_train = study.fit(cohort, study.forest)
     scored = classifiers.with_probability(study.held_out_rows(cohort), forest, "probability")
     test = area_under_roc(scored, study.label, "probability").first()
     return classifiers.importances(spark, forest).withColumns(

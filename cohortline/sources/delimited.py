@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import all_of, text
+from cohortline.functions.expressions import all_of, fence, text
 from cohortline.functions.numeric import is_finite
 from cohortline.sources.tables import Schema
 
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
         f"""CASE WHEN {line} RLIKE {text(well_formed)}
             THEN split(regexp_replace({line}, {text(filler)}, ''), ',') END AS _fields""",
     )
-    typed = split.selectExpr(
+    typed = fence(split).selectExpr(
         "*",
         *(
             f"try_cast(nullif(_fields[{index}], '') AS {kind}) AS {name}"
@@ -59,13 +59,13 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
         ),
     )
     fits_types = all_of(f"_fields[{i}] = '' OR {is_finite(f'double({name})')}" for i, name in enumerate(schema))
-    judged = typed.selectExpr(
+    judged = fence(typed).selectExpr(
         "*",
         f"""CASE WHEN {fits_types} THEN {text(ACCEPTED)}
                  WHEN size(split({line}, ',')) = {len(schema)} THEN {text(BAD_VALUE)}
                  ELSE {text(WRONG_FIELD_COUNT)} END AS status""",
     )
-    return judged.selectExpr(
+    return fence(judged).selectExpr(
         *kept,
         "status",
         *(f"if(status = {text(ACCEPTED)}, {name}, NULL) AS {name}" for name in schema),

@@ -69,6 +69,12 @@ def publish(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Append a row of nulls, so that a summary with fixed lines keeps them for an empty table."""
+    blank = df.sparkSession.range(1, numPartitions=1).select()
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few local rows, such as a model's coefficients.
 

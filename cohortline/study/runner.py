@@ -57,7 +57,7 @@ def _describe(cohort: DataFrame, study: Study, output_dir: str) -> Row:
 def _model(cohort: DataFrame, study: Study, output_dir: str) -> tuple[Row, str]:
     """Fit both models and publish what follows; return the forest's figures and top predictor."""
     spark = cohort.sparkSession
-    logistic, forest = study.fit(cohort, study.logistic, study.forest)
+    logistic, forest = study.fit(cohort, study.logistic, study.forest).models
     probabilities = {LOGISTIC: "_logistic_probability", FOREST: study.probability}
     held_out = study.score(study.held_out_rows(cohort), forest)
     held_out = classifiers.with_probability(held_out, logistic, probabilities[LOGISTIC])

@@ -12,7 +12,15 @@ from cohortline.functions.bands import Bands
 from cohortline.functions.expressions import with_exprs
 from cohortline.functions.numeric import indicator, is_binary
 from cohortline.functions.split import Split
-from cohortline.operators.classifiers import Forest, Logistic, fit_models, with_probability
+from cohortline.operators.classifiers import (
+    Forest,
+    Logistic,
+    Training,
+    fit_models,
+    in_repeatable_order,
+    with_probability,
+)
+from cohortline.operators.features import drop_incomplete
 from cohortline.operators.quantiles import bucket, exact_cuts
 from cohortline.operators.reports import Measure, Report
 from cohortline.sources.tables import Schema, conform
@@ -129,23 +137,25 @@ class Study:
 
     def training_rows(self, cohort: DataFrame) -> DataFrame:
         """The training side's subjects that have all features and a 0/1 label."""
-        return self._usable(cohort).where(self.split.is_train(self.key))
+        return self._usable(cohort.where(self.split.is_train(self.key)))
 
     def held_out_rows(self, cohort: DataFrame) -> DataFrame:
         """The test side's subjects that have all features and a 0/1 label."""
         return self._usable(cohort.where(f"NOT {self.split.is_train(self.key)}"))
 
     def _usable(self, cohort: DataFrame) -> DataFrame:
-        return cohort.where(is_binary(self.label)).dropna(subset=list(self.features))
+        return drop_incomplete(cohort.where(is_binary(self.label)), self.features)
 
-    def fit(self, cohort: DataFrame, *settings: Logistic | Forest) -> list[PipelineModel]:
+    def fit(self, cohort: DataFrame, *settings: Logistic | Forest) -> Training:
         """Fit models, and their scaling, on the training side alone."""
-        train = cohort.where(self.split.is_train(self.key))
-        return fit_models(train, self.key, self.features, self.label, settings)
+        train = self.training_rows(cohort)
+        if any(isinstance(setting, Forest) for setting in settings):
+            train = in_repeatable_order(train, self.key, cohort.count() * self.split.train_share)
+        return fit_models(train, self.features, self.label, settings)
 
     def fit_forest(self, cohort: DataFrame) -> PipelineModel:
         """Fit the study's forest."""
-        return self.fit(cohort, self.forest)[0]
+        return self.fit(cohort, self.forest).models[0]
 
     def score(self, cohort: DataFrame, model: PipelineModel) -> DataFrame:
         """Add the model's probability and its tier; both are null where a feature is missing."""
