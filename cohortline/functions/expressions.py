@@ -42,8 +42,8 @@ def doubles(values: Iterable[str]) -> str:
 
 
 def pick(values: Iterable[str], index: str) -> str:
-    """The value at a place, counted from 0."""
-    return f"array({', '.join(values)})[{index}]"
+    """The value at a place, counted from 0; null for a null place."""
+    return f"get(array({', '.join(values)}), int({index}))"
 
 
 def records(rows: Iterable[Mapping[str, str]]) -> str:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,23 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import records, text
-from cohortline.functions.numeric import is_binary, rounded
+from cohortline.functions.numeric import rounded
 from cohortline.operators.evaluation import area_under_roc, is_correct
 from cohortline.operators.features import is_complete
 from cohortline.session import concurrently
 from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import persisted
 
-_RAW, _SCALED, _LABEL = "_features_raw", "_features", "_label"
-_OUTPUT_COLUMNS = {
+_RAW, _SCALED, _PROBABILITIES = "_features_raw", "_features", "_probabilities"
+_COLUMNS = {
+    "featuresCol": _SCALED,
+    "labelCol": "_label",
     "rawPredictionCol": "_margins",
-    "probabilityCol": "_probabilities",
+    "probabilityCol": _PROBABILITIES,
     "predictionCol": "_prediction",
 }
 
-# Declaring both classes saves MLlib a pass, and keeps class 1 scorable if training lacks it.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 _ROWS_PER_PARTITION = 1_000_000
 _PARTITION_STEP = 8
 
@@ -51,11 +50,14 @@ class Logistic:
     l1_share: float = 0.0
     iterations: int = 100
 
-    def estimator(self) -> LogisticRegression:
-        """The MLlib estimator with these settings."""
+    def fit(self, scaled: DataFrame) -> Model:
+        """Fit the last stage of a model."""
         return LogisticRegression(
-            regParam=self.penalty, elasticNetParam=self.l1_share, maxIter=self.iterations
-        )
+            regParam=self.penalty,
+            elasticNetParam=self.l1_share,
+            maxIter=self.iterations,
+            **_COLUMNS,
+        ).fit(scaled)
 
 
 @dataclass(frozen=True)
@@ -68,15 +70,18 @@ class Forest:
     seed: int
     bins: int = 32
 
-    def estimator(self) -> RandomForestClassifier:
-        """The MLlib estimator with these settings."""
+    def fit(self, scaled: DataFrame) -> Model:
+        """Fit the last stage of a model."""
+        # Declaring both classes saves a pass, and keeps class 1 scorable if training lacks it.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=str(self.features_per_node),
             maxBins=self.bins,
             seed=self.seed,
-        )
+            **_COLUMNS,
+        ).fit(scaled.withMetadata("_label", two_classes))
 
 
 class Training(NamedTuple):
@@ -94,17 +99,14 @@ def fit_models(
     The rows are read, cached and scaled once for all models, which then train side by side.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="keep")
-    with persisted(assembler.transform(train).selectExpr(f"double({label}) AS {_LABEL}", _RAW)) as rows:
+    assembled = assembler.transform(train).selectExpr(f"double({label}) AS _label", _RAW)
+    with persisted(assembled) as rows:
         n_rows = rows.count()
         if n_rows == 0:
             raise NoTrainingRowsError(f"no training row has all features and {label} 0 or 1")
         scaler = StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True).fit(rows)
-        scaled = scaler.transform(rows).withMetadata(_LABEL, _TWO_CLASSES)
-        estimators = [
-            setting.estimator().setParams(featuresCol=_SCALED, labelCol=_LABEL, **_OUTPUT_COLUMNS)
-            for setting in settings
-        ]
-        fitted = concurrently(train.sparkSession, *(partial(e.fit, scaled) for e in estimators))
+        scaled = scaler.transform(rows)
+        fitted = concurrently(train.sparkSession, *(partial(each.fit, scaled) for each in settings))
     return Training([PipelineModel([assembler, scaler, model]) for model in fitted], n_rows)
 
 
@@ -125,10 +127,10 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the probability of class 1, null where a feature is. Works on batch and streaming input."""
-    probability = vector_to_array(F.col(_OUTPUT_COLUMNS["probabilityCol"]))[1]
+    probability = vector_to_array(F.col(_PROBABILITIES))[1]
     scorable = F.expr(is_complete(feature_names(model)))
     scored = model.transform(df).withColumn(name, F.when(scorable, probability))
-    return scored.drop(_RAW, _SCALED, *_OUTPUT_COLUMNS.values())
+    return scored.drop(_RAW, *_COLUMNS.values())
 
 
 def by_model(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import double, exprs, over, so_far, with_exprs
-from cohortline.operators.ordered import SLICE, in_slices, running_totals
+from cohortline.operators.ordered import SLICE, in_slices, running_totals, slice_per_task
 
 DECISION_THRESHOLD = 0.5
 
@@ -58,7 +58,7 @@ def area_under_roc(
         )
 
     scores = in_slices(class_counts(df, label, [*by, score], sums), [*by, score])
-    tied = with_exprs(scores, {"_wins": "0.5D * positives * negatives"})
+    tied = with_exprs(slice_per_task(scores), {"_wins": "0.5D * positives * negatives"})
     groups = merge_ranges(merge_ranges(tied, [*by, SLICE], score), by, SLICE)
     return groups.selectExpr(*by, *totals, "try_divide(_wins, double(positives) * negatives) AS auc")
 

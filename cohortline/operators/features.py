@@ -4,12 +4,9 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import all_of, double, doubles, fence
+from cohortline.functions.expressions import all_of, double, doubles, exprs, fence
 
 
 def is_complete(features: Iterable[str]) -> str:
@@ -28,11 +25,6 @@ def complete_rows(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -
     return drop_incomplete(df, features).selectExpr(*keep, *doubles)
 
 
-def vector(features: Sequence[str]) -> Column:
-    """The features as an MLlib vector."""
-    return array_to_vector(F.expr(doubles(features)))
-
-
 @dataclass(frozen=True, eq=False)
 class Moments:
     """The row count, the column means and the sums of squares about those means."""
@@ -60,11 +52,16 @@ class Moments:
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of complete columns."""
-    summary = Summarizer.metrics("count", "mean", "variance").summary(vector(columns))
-    # The summariser fails on no rows, whereas grouping them gives no group.
-    found = df.groupBy(F.lit(True)).agg(summary).collect()
-    parts = (Moments(n, mean.toArray(), (n - 1) * var.toArray()) for _, (n, mean, var) in found)
-    return Moments.pooled(parts, len(columns))
+    found = (
+        df.selectExpr(f"posexplode({doubles(columns)})")
+        .groupBy("pos")
+        .agg(*exprs("count(*)", "avg(col)", "var_pop(col)"))
+        .collect()
+    )
+    if not found:
+        return Moments.pooled([], len(columns))
+    _, counts, means, variances = zip(*sorted(found))
+    return Moments(counts[0], np.array(means), counts[0] * np.array(variances))
 
 
 def standardize(df: DataFrame, features: Sequence[str], fitted: Moments) -> DataFrame:

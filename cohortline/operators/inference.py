@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import UnsupportedOperationException
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import double
+from cohortline.functions.expressions import double, doubles
 from cohortline.functions.numeric import is_binary, weighted_sum
 from cohortline.operators.association import weighted_gap
-from cohortline.operators.features import complete_rows, vector
+from cohortline.operators.features import drop_incomplete
 from cohortline.operators.subgroups import Subgroups
 from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import persisted
@@ -32,12 +33,15 @@ class Estimate:
 
 def maximum_likelihood(df: DataFrame, predictors: Sequence[str], label: str) -> Estimate:
     """Regress a 0/1 ``label`` expression on the predictors, over the rows that have them all."""
-    rows = complete_rows(df.where(is_binary(label)), predictors, [f"double({label}) AS _label"])
-    with persisted(rows.select("_label", vector(predictors).alias("features"))) as cached:
-        n, cases = cached.selectExpr("count(*)", "count_if(_label = 1)").first()
+    rows = drop_incomplete(df.where(is_binary(label)), predictors).selectExpr(
+        f"double({label}) AS label", f"{doubles(predictors)} AS features"
+    )
+    with persisted(rows.withColumn("features", array_to_vector("features"))) as cached:
+        n, cases = cached.selectExpr("count(*)", "count_if(label = 1)").first()
         if cases in (0, n):
             return Estimate(n)
-        model = GeneralizedLinearRegression(family="binomial", labelCol="_label", tol=1e-8).fit(cached)
+        # The errors belong to the last iterate but one, so that too must be close to the maximum.
+        model = GeneralizedLinearRegression(family="binomial", tol=1e-8).fit(cached)
         coefficients = [model.intercept, *model.coefficients.toArray()]
         try:
             *errors, intercept_error = model.summary.coefficientStandardErrors

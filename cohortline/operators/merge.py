@@ -1,4 +1,4 @@
-"""Merging a feed of record versions into a table with one row per key."""
+"""Merging a feed of record versions into a table that has one row per whole-number key."""
 
 from collections.abc import Sequence
 
@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.ordered import latest
 
+MAX_BROADCAST_KEYS = 2_000_000
+"""The most rows of a key and its version, all 64-bit values, that are sent to every executor."""
+
+
+def _broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+    """A small batch against a large table is the usual case, and then the table needs no shuffle."""
+    return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
+
+
+def having_keys(df: DataFrame, key: str, keys: DataFrame, at_most: int) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, which has ``at_most`` rows."""
+    return df.join(_broadcast_if_few(keys.select(key), at_most), key, "semi")
+
 
 def merge_versions(
-    table: DataFrame, feed: DataFrame, key: str, version: Sequence[str]
+    table: DataFrame, incoming: DataFrame, key: str, version: Sequence[str]
 ) -> DataFrame:
-    """The latest version of every key in the table or the feed, which have the same columns.
+    """The later version of every key in two tables with the same columns and one row per key.
 
     Removals are versions like any other, and must stay in the table so that an older record cannot
-    undo them. The result is then the same however the feed is batched, ordered or repeated.
-
-    The feed shrinks to one row per key first, so a busy key cannot skew the join.
+    undo them. The result is then the same however a feed is batched, ordered or repeated.
+    ``incoming`` is read several times and should be cached.
     """
-    columns = [name for name in table.columns if name != key]
-    incoming = latest(feed, [key], version).withColumn("_present", F.lit(True))
-    stored = table.withColumn("_present", F.lit(True))
-    replaces = f"old._present IS NULL OR (new._present AND {_is_newer(version)})"
-    return (
-        stored.alias("old")
-        .join(incoming.alias("new"), key, "full")
-        .withColumn("_replaces", F.expr(replaces))
-        .selectExpr(key, *(f"if(_replaces, new.{name}, old.{name}) AS {name}" for name in columns))
-    )
+    count = incoming.count()
+    same_key, newer = f"new.{key} = old.{key}", _is_newer(version)
+    challengers = _broadcast_if_few(incoming.select(key, *version), count).alias("new")
+    rivals = having_keys(table.select(key, *version), key, incoming, count).alias("old")
+    kept = table.alias("old").join(challengers, F.expr(f"{same_key} AND {newer}"), "anti")
+    won = incoming.alias("new").join(rivals, F.expr(f"{same_key} AND NOT {newer}"), "anti")
+    return kept.unionByName(won)
 
 
 def version_changes(
@@ -35,10 +44,9 @@ def version_changes(
 ) -> DataFrame:
     """Each incoming version that wins with ``sign`` 1, and the one it displaces with ``sign`` -1.
 
-    ``incoming`` holds one version per key, and ``history`` any number. Only the history of incoming
-    keys gets past the first join, which does not shuffle it when those keys are few.
+    ``history`` may hold any number of versions per key. ``incoming`` holds one and should be cached.
     """
-    current = latest(history.join(incoming.select(key), key, "left_semi"), [key], version)
+    current = latest(having_keys(history, key, incoming, incoming.count()), [key], version)
     won = (
         incoming.alias("new")
         .join(current.alias("old"), F.expr(f"new.{key} = old.{key}"), "left")
@@ -53,4 +61,4 @@ def version_changes(
 
 def _is_newer(version: Sequence[str]) -> str:
     new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("new", "old"))
-    return f"struct({new}) > struct({old})"
+    return f"(struct({new}) > struct({old}))"

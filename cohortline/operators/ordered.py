@@ -25,6 +25,12 @@ def in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window by slice. Its own hashing would put several slices in the same task."""
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, SLICE)
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: str, weights: Sequence[str]
 ) -> DataFrame:
@@ -47,7 +53,7 @@ def running_totals(
     )
     window = so_far(part, [order])
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
+        slice_per_task(sliced.unionByName(openings, allowMissingColumns=True))
         .selectExpr(
             *df.columns,
             *(f"sum({w}) {window} AS running_{w}" for w in weights),
@@ -75,7 +81,7 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     )
     same_group = " AND ".join(f"previous.{key} <=> {key}" for key in by) or "true"
     return (
-        sliced.unionByName(borrowed, allowMissingColumns=True)
+        slice_per_task(sliced.unionByName(borrowed, allowMissingColumns=True))
         .selectExpr("*", f"lag({row}) {over([SLICE], sort)} AS previous")
         .where("_borrowed IS NULL")
         .selectExpr(*df.columns, f"if({same_group}, previous, NULL) AS previous")

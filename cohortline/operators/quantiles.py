@@ -9,12 +9,8 @@ from cohortline.functions.expressions import double, doubles, pick, records, tex
 from cohortline.operators.ordered import running_totals
 from cohortline.operators.reports import Measure, measured_columns, profile
 
-ACCURACY = 10_000
-"""The rank of a sketched quantile is off by at most one part in this many."""
-
-
-def _sketch(column: str, shares: Sequence[float]) -> str:
-    return f"percentile_approx({column}, {_array(shares)}, {ACCURACY})"
+RANK_ERROR = 1e-4
+"""The most by which the rank of a sketched quantile is off, as a share of the rows."""
 
 
 def _array(values: Sequence[float]) -> str:
@@ -24,8 +20,8 @@ def _array(values: Sequence[float]) -> str:
 def approximate_cuts(df: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, list[float]]:
     """For each column, the distinct cuts that divide its known values into about equal parts."""
     shares = [k / buckets for k in range(1, buckets)]
-    found = df.selectExpr(*(_sketch(column, shares) for column in columns)).first()
-    return {column: sorted(set(cuts or ())) for column, cuts in zip(columns, found)}
+    found = df.approxQuantile(list(columns), shares, RANK_ERROR)
+    return {column: sorted(set(cuts)) for column, cuts in zip(columns, found)}
 
 
 def cuts_reached(rank: str, size: str, buckets: int) -> str:
@@ -40,9 +36,9 @@ def exact_cuts(df: DataFrame, column: str, buckets: int) -> list[float]:
     values. Otherwise each value outside the brackets is moved to a bracket's end. That leaves the
     cuts as they are, and so few distinct values that counting them needs hardly any shuffle.
     """
-    margin = 3 / ACCURACY
+    margin = 3 * RANK_ERROR
     shares = [min(max(k / buckets + d, 0), 1) for k in range(1, buckets) for d in (-margin, margin)]
-    ends = df.selectExpr(_sketch(column, shares)).first()[0] or []
+    ends = df.approxQuantile(column, shares, RANK_ERROR)
     lows, highs = ends[::2], ends[1::2]
     if lows == highs:
         return sorted(set(lows))
@@ -99,30 +95,3 @@ def exposure_profiles(
         *_bounds("bucket", pick(map(_array, cuts.values()), "_exposure")),
         *(measure.name for measure in measures),
     )
-
-
-def percentiles(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], shares: Mapping[str, float]
-) -> DataFrame:
-    """Count, extremes and sketched percentiles for each group and ``measure`` that has values.
-
-    Tasks shuffle one small sketch per group and column, however many rows they read.
-    """
-    summaries = records(
-        {
-            "measure": text(column),
-            "n": f"count({column})",
-            "min_value": f"min({column})",
-            "_found": _sketch(column, list(shares.values())),
-            "max_value": f"max({column})",
-        }
-        for column in columns
-    )
-    found = [f"_found[{index}] AS {name}" for index, name in enumerate(shares)]
-    return (
-        df.groupBy(*by)
-        .agg(F.expr(f"{summaries} AS _summaries"))
-        .selectExpr(*by, "inline(_summaries)")
-        .where("n > 0")
-        .selectExpr(*by, "measure", "n", "min_value", *found, "max_value")
-    )

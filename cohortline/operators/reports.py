@@ -23,9 +23,9 @@ _TOTAL_PREFIXES = (ROWS, "_sum_", "_known_")
 class Measure:
     """One column of a report.
 
-    ``kind`` is 'count' (the group's rows), 'share' (those as a percentage of all rows), 'mean' (of
-    the column ``of``, skipping nulls) or 'percent' (100 times that mean). All but counts are rounded
-    to ``digits`` decimals, unless that is None.
+    ``kind`` is 'count' (the group's rows) or 'share' (those as a percentage of all rows); or, of the
+    column ``of``, 'cases' (its number of ones), 'mean' (skipping nulls) or 'percent' (100 times that
+    mean). Fractions are rounded to ``digits`` decimals, unless that is None.
     """
 
     name: str
@@ -34,10 +34,9 @@ class Measure:
     digits: int | None = 1
 
     def __post_init__(self) -> None:
-        if self.kind not in ("count", "share", "mean", "percent"):
-            raise ValueError(f"measure {self.name} has the unknown kind {self.kind!r}")
-        if (self.kind in ("mean", "percent")) != (self.of is not None):
-            raise ValueError(f"measure {self.name}: means and percents, and only they, need 'of'")
+        kinds = ("count", "share") if self.of is None else ("cases", "mean", "percent")
+        if self.kind not in kinds:
+            raise ValueError(f"measure {self.name} of {self.of or 'no column'} must be one of {kinds}")
 
     def from_totals(self, all_rows: str) -> str:
         """The measure's value in terms of a group's totals and the size of the whole table."""
@@ -45,6 +44,8 @@ class Measure:
             return ROWS
         if self.kind == "share":
             return rounded(percent(ROWS, all_rows), self.digits)
+        if self.kind == "cases":
+            return f"bigint(coalesce(_sum_{self.of}, 0))"
         mean = f"try_divide(_sum_{self.of}, _known_{self.of})"
         return rounded(f"100 * {mean}" if self.kind == "percent" else mean, self.digits)
 
@@ -122,7 +123,7 @@ def finish_report(totals: DataFrame, report: Report, within: Sequence[str] = ())
     """Turn the totals of a report's groups into the report."""
     position = [f"{report.position(within)} AS position"] if report.by else []
     return totals.where(report.shows()).selectExpr(
-        *within, *report.by, *position, *_measure_columns(report.measures, within)
+        *within, *report.by, *position, *measure_columns(report.measures, within)
     )
 
 
@@ -135,16 +136,12 @@ def run_report(df: DataFrame, report: Report, within: Sequence[str] = ()) -> Dat
 
 
 def profile(df: DataFrame, measures: Sequence[Measure], by: Sequence[str]) -> DataFrame:
-    """Measures for any number of groups, in no order. Works on batch and streaming input."""
-    return finish_profile(group_totals(df, measures, by), measures, by)
+    """Measures for any number of groups, in no order."""
+    return group_totals(df, measures, by).selectExpr(*by, *measure_columns(measures))
 
 
-def finish_profile(totals: DataFrame, measures: Sequence[Measure], by: Sequence[str]) -> DataFrame:
-    """Turn the totals of groups into their measures."""
-    return totals.selectExpr(*by, *_measure_columns(measures, ()))
-
-
-def _measure_columns(measures: Iterable[Measure], within: Sequence[str]) -> list[str]:
+def measure_columns(measures: Iterable[Measure], within: Sequence[str] = ()) -> list[str]:
+    """The named expressions that turn the totals of groups into their measures."""
     all_rows = f"sum({ROWS}) {over(within)}"
     return [f"{measure.from_totals(all_rows)} AS {measure.name}" for measure in measures]
 
@@ -160,7 +157,7 @@ def subtotals(df: DataFrame, measures: Sequence[Measure], by: Sequence[str]) ->
     cube = cells.cube(*by).agg(*exprs(*sums, *(f"grouping({k}) = 1 AS _all_{k}" for k in by)))
     return cube.where(f"{ROWS} > 0").selectExpr(
         *(f"if(_all_{key}, 'all', {group_label(key)}) AS {key}" for key in by),
-        *_measure_columns(measures, [f"_all_{key}" for key in by]),
+        *measure_columns(measures, [f"_all_{key}" for key in by]),
     )
 
 

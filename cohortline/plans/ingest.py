@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.functions.expressions import text
 from cohortline.operators.audit import audit_domains, audit_rules
 from cohortline.operators.merge import merge_versions
+from cohortline.operators.ordered import latest
 from cohortline.sources.delimited import ACCEPTED, parse_lines
 from cohortline.sources.tables import publish
 from cohortline.sources.versions import VersionedTable
@@ -74,6 +75,7 @@ def merge_subject_updates(
     if current is None:
         current = as_versions(read_table(spark, data_dir, "subjects"))
     feed = read_table(spark, data_dir, "subject_updates", *current.columns)
-    merged = merge_versions(current, feed, "subject_id", RECORD_VERSION)
-    written = cohort.write(max(cohort.versions(), default=-1) + 1, merged)
+    with persisted(latest(feed, ["subject_id"], RECORD_VERSION)) as incoming:
+        merged = merge_versions(current, incoming, "subject_id", RECORD_VERSION)
+        written = cohort.write(max(cohort.versions(), default=-1) + 1, merged)
     return written.where("NOT withdrawn").selectExpr("subject_id", "update_id", "site_id", *COLUMNS)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.functions.expressions import exprs, with_exprs
+from cohortline.functions.expressions import exprs, pick, text, with_exprs
 from cohortline.functions.numeric import percent, rounded
 from cohortline.operators.correlation import correlations
-from cohortline.operators.quantiles import approximate_cuts, exposure_profiles, percentiles
+from cohortline.operators.percentiles import percentiles
+from cohortline.operators.quantiles import approximate_cuts, exposure_profiles
 from cohortline.operators.reports import Measure, run_report, run_reports, subtotals
 from cohortline.study import kidney
 from cohortline.study.kidney import COLUMNS, COUNT, REPORTS, STUDY
@@ -85,7 +86,10 @@ def lifestyle_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the extremes and sketched percentiles of every measure in each activity band."""
     measures = [name for name, kind in COLUMNS.items() if kind == "double"]
-    return percentiles(read_cohort(spark, data_dir), measures, ["runner_cat"], PERCENTILES)
+    bands = kidney.ACTIVITY_BANDS
+    return percentiles(
+        read_subjects(spark, data_dir), measures, bands.level("weekly_km"), PERCENTILES
+    ).selectExpr(f"{pick(map(text, bands.names), 'group')} AS runner_cat", "* EXCEPT (group)")
 
 
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

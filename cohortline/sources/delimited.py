@@ -19,6 +19,7 @@ BAD_VALUE = "bad_value"
 # Possessive quantifiers never backtrack, so matching is linear even on very long lines.
 _PADDING = r"[ \t\r]*+"
 _MISSING = "nan|na|null"
+_NOT_NUMERIC = "[^0-9,.eE+-]++"
 _WHOLE = r"[+-]?+[0-9]++"
 _NUMBER_PATTERNS = {
     "int": _WHOLE,
@@ -43,13 +44,12 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
     blank_or_header = rf"(?i)\A{_PADDING}(?:\z|{first}{_PADDING}(?:,|\z))"
     fields = (f"{_PADDING}(?:{_NUMBER_PATTERNS[t]}|{_MISSING})?+{_PADDING}" for t in schema.values())
     well_formed = rf"(?i)\A{','.join(fields)}\z"
-    filler = rf"(?i)[ \t\r]++|{_MISSING}"
 
     kept = lines.columns
     split = lines.where(f"NOT {line} RLIKE {text(blank_or_header)}").selectExpr(
         *kept,
         f"""CASE WHEN {line} RLIKE {text(well_formed)}
-            THEN split(regexp_replace({line}, {text(filler)}, ''), ',') END AS _fields""",
+            THEN split(regexp_replace({line}, {text(_NOT_NUMERIC)}, ''), ',') END AS _fields""",
     )
     typed = fence(split).selectExpr(
         "*",

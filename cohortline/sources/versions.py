@@ -1,6 +1,5 @@
 """Outputs that count only once they are complete, so that a stopped job can simply run again."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,16 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def written_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Call ``write`` on the folder ``path`` unless an earlier call has finished; return the path."""
-    file_system, marker = _locate(spark, f"{path}/{_MARKER}")
-    if not file_system.exists(marker):
-        write(path)
-        file_system.create(marker).close()
-    return path
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that everything in a folder has been written."""
+    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    file_system.create(marker).close()
+
+
+def is_marked_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written to the end."""
+    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    return file_system.exists(marker)
 
 
 @dataclass(frozen=True)

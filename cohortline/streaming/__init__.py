@@ -1,9 +1,11 @@
 """Structured Streaming jobs over the feeds of subject updates and outside scores.
 
-Each call works through the files that have arrived, then stops and returns the stored result. Called
-again with the same ``output_dir``, also after a crash, it resumes from its checkpoint and neither
-loses nor doubles a record.
+Each call works through the files that have arrived, then stops and returns the stored result.
+Called again with the same ``output_dir``, also after a crash, it resumes from its checkpoint and
+neither loses nor doubles a record: a batch reads only what earlier batches wrote, and writes under
+its own number, so running it twice changes nothing.
 
-No job has a watermark. Records count however late they are, and repeats can come months later, so
-the ids that were seen are kept for good, on disk.
+Records count however late they are and repeats can come months later, so no watermark could ever
+drop state. The jobs therefore keep theirs in Parquet tables and not in a state store, which would
+be loaded in full on every call and would send all copies of a record to one task.
 """

@@ -1,24 +1,19 @@
-"""Reading a feed of Parquet files as a stream, and running a stream until it has caught up."""
+"""Reading a feed of Parquet files as a stream, and the state of a job that works through one."""
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from cohortline.functions.expressions import exprs
+from cohortline.operators.merge import having_keys
 from cohortline.sources.tables import Schema, conform, ddl, publish, small_table
+from cohortline.sources.versions import VERSION, VersionedTable
+from cohortline.sources.workspace import persisted
 
-BYTES_PER_BATCH = 64 * 2**30
-"""A backlog is worked off in batches of this size, which bounds each shuffle and each retry."""
-
-# State grows with the feed, so it belongs on disk, and a commit should upload only what changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+BYTES_PER_BATCH = 256 * 2**30
+"""A backlog is worked off in batches of this size, which bounds the work that a crash can cost."""
 
 
 def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -29,53 +24,95 @@ def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(reader.parquet(pattern), schema)
 
 
-def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
-    """Append the stream's rows exactly once to the Parquet table ``folder/name``, and return it."""
-    spark, path = stream.sparkSession, f"{folder}/{name}"
-    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), folder, name)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
-def keep_report_current(report: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the table ``folder/name`` with a streaming aggregate after each batch; return it."""
-    spark, path = report.sparkSession, f"{folder}/{name}"
-    writer = report.writeStream.outputMode("complete")
-    _catch_up(spark, writer.foreachBatch(lambda rows, _: publish(rows, folder, name)), folder, name)
-    # A feed without files runs no batch.
-    small_table(spark, [], report.schema.toDDL()).write.mode("ignore").parquet(path)
-    return spark.read.schema(report.schema).parquet(path)
-
-
-def apply_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, name: str
-) -> None:
-    """Call ``apply`` with each batch and its number. A batch that was cut short is applied again."""
-    _catch_up(stream.sparkSession, stream.writeStream.foreachBatch(apply), folder, name)
-
-
-def state_folder(folder: str, name: str) -> str:
-    """Where the job that maintains the table ``folder/name`` keeps its progress."""
-    return f"{folder}/{name}_state"
-
-
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
-    writer = writer.option("checkpointLocation", f"{state_folder(folder, name)}/checkpoint")
-    with _state_defaults(spark):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def first_deliveries(batch: DataFrame, key: str, delivered: DataFrame | None) -> DataFrame:
+    """One row for each whole-number ``key`` of the batch that ``delivered`` does not hold.
+
+    Copies within the batch are combined before the shuffle. Of the earlier deliveries only the key
+    column is read, and only the row groups that overlap the batch's range of keys.
+    """
+    fresh = batch.dropDuplicates([key])
+    if delivered is None:
+        return fresh
+    count, low, high = batch.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+    if count == 0:
+        return fresh
+    nearby = delivered.select(key).where(f"{key} >= {low} AND {key} <= {high}")
+    return fresh.join(having_keys(nearby, key, batch.select(key).distinct(), count), key, "anti")
+
+
+@dataclass(frozen=True)
+class FeedJob:
+    """Maintains the table ``folder/name`` from a stream, with its state in ``folder/name_state``."""
+
+    spark: SparkSession
+    folder: str
+    name: str
+
+    def state_path(self, item: str) -> str:
+        """Where the job keeps one item of its state."""
+        return f"{self.folder}/{self.name}_state/{item}"
+
+    def state(self, item: str) -> VersionedTable:
+        """A table of the job's state, with one version per batch."""
+        return VersionedTable(self.spark, self.state_path(item))
+
+    @property
+    def log(self) -> VersionedTable:
+        """The job's table, for jobs that add to it batch by batch."""
+        return VersionedTable(self.spark, f"{self.folder}/{self.name}")
+
+    def catch_up(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], written: VersionedTable
+    ) -> None:
+        """Call ``apply`` with each waiting batch and its number. It must add to ``written``."""
+        writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+        query = writer.option("checkpointLocation", self.state_path("checkpoint")).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        # A feed that has no files yet runs no batch, but its readers still need a table.
+        if not written.versions():
+            apply(small_table(self.spark, [], stream.schema.toDDL()), -1)
+
+    def append_once(
+        self,
+        stream: DataFrame,
+        key: str,
+        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Append each ``key`` of the stream once, after ``transform``; return the whole table."""
+
+        def apply(batch: DataFrame, number: int) -> None:
+            fresh = first_deliveries(batch, key, self.log.history(before=number))
+            self.log.write(number, transform(fresh))
+
+        self.catch_up(stream, apply, self.log)
+        return self.log.history().drop(VERSION)
+
+    def keep_report(
+        self,
+        stream: DataFrame,
+        key: str,
+        by: Sequence[str],
+        terms: Callable[[DataFrame], DataFrame],
+        measures: Sequence[str],
+    ) -> DataFrame:
+        """Keep a report current in which each ``key`` of the stream counts once; return it.
+
+        ``terms`` turns new rows into the columns ``by`` and amounts to add to each group's stored
+        sums. ``measures`` are expressions over those sums.
+        """
+        delivered, sums = self.state("delivered"), self.state("sums")
+
+        def apply(batch: DataFrame, number: int) -> None:
+            with persisted(first_deliveries(batch, key, delivered.history(before=number))) as fresh:
+                delivered.write(number, fresh.select(key).sortWithinPartitions(key))
+                amounts, before = terms(fresh), sums.latest(before=number)
+                amounts = amounts if before is None else amounts.unionByName(before)
+                added = (f"sum({name}) AS {name}" for name in amounts.columns if name not in by)
+                after = sums.write(number, amounts.groupBy(*by).agg(*exprs(*added)))
+            publish(after.selectExpr(*by, *measures), self.folder, self.name)
+
+        self.catch_up(stream, apply, sums)
+        return self.spark.read.parquet(f"{self.folder}/{self.name}")

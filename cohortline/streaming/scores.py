@@ -6,31 +6,25 @@ from pyspark.sql import functions as F
 from cohortline.functions.bands import month_label
 from cohortline.functions.expressions import exprs
 from cohortline.functions.numeric import is_binary, percent
+from cohortline.operators.merge import having_keys
 from cohortline.operators.ordered import with_previous
-from cohortline.sources.tables import publish, small_table
-from cohortline.sources.versions import VERSION, VersionedTable
+from cohortline.sources.versions import VERSION
 from cohortline.sources.workspace import output_folder
-from cohortline.streaming import feeds
+from cohortline.streaming.feeds import FeedJob, first_deliveries, read_feed
 from cohortline.study.kidney import RISK_TIERS
 from cohortline.study.tables import SCHEMAS, SCORE_VERSION, VALID_SCORE, read_table, table_path
 
-_SERIES = ["subject_id", "scorer"]
 _MOVES = "tier_changes"
-_MOVE_SCHEMA = (
-    "score_id bigint, scorer string, subject_id bigint, previous_score_id bigint, "
-    "from_tier string, to_tier string, direction string"
-)
-
 _CELL = ["scorer", "month", "risk_tier"]
-_CALIBRATION_SCHEMA = (
-    "scorer string, month string, risk_tier string, n_scores bigint, n_labelled bigint, "
-    "actual_ckd_pct double, mean_pred_prob_pct double, brier double"
-)
 
 
-def _distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = feeds.read_feed(spark, table_path(data_dir, "outside_scores"), SCHEMAS["outside_scores"])
-    return feed.where(VALID_SCORE).dropDuplicates(["score_id"])
+def _read_valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    name = "outside_scores"
+    return read_feed(spark, table_path(data_dir, name), SCHEMAS[name]).where(VALID_SCORE)
+
+
+def _of_scored_subjects(table: DataFrame, scores: DataFrame) -> DataFrame:
+    return having_keys(table, "subject_id", scores.select("subject_id").distinct(), scores.count())
 
 
 def stream_tier_changes(
@@ -41,27 +35,27 @@ def stream_tier_changes(
     A late score takes its place in time, which can add, change or cancel the move of the score after
     it. Each batch writes only its new moves and such revisions; ``read_tier_changes`` applies them.
     """
-    folder = output_folder(spark, output_dir)
-    scores = VersionedTable(spark, f"{feeds.state_folder(folder, _MOVES)}/scores")
-    moves = VersionedTable(spark, f"{folder}/{_MOVES}")
+    job = FeedJob(spark, output_folder(spark, output_dir), _MOVES)
+    scores = job.state("scores")
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived, earlier = scores.write(number, batch), scores.history(before=number)
+        earlier = scores.history(before=number)
+        arrived = scores.write(number, first_deliveries(batch, "score_id", earlier))
         series = arrived.selectExpr("*", "true AS is_new")
         if earlier is not None:
-            touched = earlier.drop(VERSION).join(arrived.select(*_SERIES).distinct(), _SERIES, "semi")
+            touched = _of_scored_subjects(earlier.drop(VERSION), arrived)
             series = series.unionByName(touched.selectExpr("*", "false AS is_new"))
-        moves.write(number, _changed_moves(series))
+        job.log.write(number, _changed_moves(series))
 
-    feeds.apply_batches(_distinct_scores(spark, data_dir), apply, folder, _MOVES)
-    return read_tier_changes(spark, folder)
+    job.catch_up(_read_valid_scores(spark, data_dir), apply, job.log)
+    return read_tier_changes(spark, job.folder)
 
 
 def _changed_moves(series: DataFrame) -> DataFrame:
     """The moves of new scores, and a revision for each old score that now follows a new one."""
     climb = f"{RISK_TIERS.level('score')} - {RISK_TIERS.level('previous.score')}"
     return (
-        with_previous(series, _SERIES, SCORE_VERSION)
+        with_previous(series, ["subject_id", "scorer"], SCORE_VERSION)
         .where(f"if(is_new, {climb} != 0, previous.is_new)")
         .selectExpr(
             "score_id",
@@ -78,9 +72,7 @@ def _changed_moves(series: DataFrame) -> DataFrame:
 
 def read_tier_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current moves in the output folder of ``stream_tier_changes``, also while that runs."""
-    written = VersionedTable(spark, f"{output_dir}/{_MOVES}").history()
-    if written is None:
-        return small_table(spark, [], _MOVE_SCHEMA)
+    written = FeedJob(spark, output_dir, _MOVES).log.history()
     revisions = written.where("is_revision").selectExpr(
         "score_id AS revised_id", f"{VERSION} AS revised_in"
     )
@@ -96,30 +88,21 @@ def stream_calibration_monitor(
 
     Every valid score counts, not only a subject's latest, so that drift shows month by month.
     """
-    folder, name = output_folder(spark, output_dir), "calibration"
     subjects = read_table(spark, data_dir, "subjects", "subject_id", "ckd_risk")
     labels = subjects.where(is_binary("ckd_risk"))
-    totals = VersionedTable(spark, f"{feeds.state_folder(folder, name)}/totals")
-
-    def apply(batch: DataFrame, number: int) -> None:
-        parts, before = _calibration_totals(batch, labels), totals.latest(before=number)
-        if before is not None:
-            parts = parts.unionByName(before)
-        sums = (f"sum({total}) AS {total}" for total in parts.columns if total not in _CELL)
-        report = totals.write(number, parts.groupBy(*_CELL).agg(*exprs(*sums))).selectExpr(
-            *_CELL,
+    return FeedJob(spark, output_folder(spark, output_dir), "calibration").keep_report(
+        _read_valid_scores(spark, data_dir),
+        "score_id",
+        _CELL,
+        terms=lambda scores: _calibration_totals(scores, _of_scored_subjects(labels, scores)),
+        measures=[
             "n_scores",
             "n_labelled",
             f"{percent('cases', 'n_labelled')} AS actual_ckd_pct",
             f"{percent('predicted', 'n_labelled')} AS mean_pred_prob_pct",
             "try_divide(squared_error, n_labelled) AS brier",
-        )
-        publish(report, folder, name)
-
-    feeds.apply_batches(_distinct_scores(spark, data_dir), apply, folder, name)
-    if not totals.versions():
-        return publish(small_table(spark, [], _CALIBRATION_SCHEMA), folder, name)
-    return spark.read.parquet(f"{folder}/{name}")
+        ],
+    )
 
 
 def _calibration_totals(scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,28 +4,26 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.bands import month_label
-from cohortline.functions.expressions import exprs, with_exprs
 from cohortline.operators import reports
 from cohortline.operators.merge import version_changes
 from cohortline.operators.ordered import latest
 from cohortline.sources.tables import publish
-from cohortline.sources.versions import VersionedTable, written_once
+from cohortline.sources.versions import is_marked_complete, mark_complete
 from cohortline.sources.workspace import output_folder, persisted
-from cohortline.streaming import feeds
-from cohortline.study.kidney import EXACT_PREVALENCES, REPORTS, STUDY
+from cohortline.streaming.feeds import FeedJob, read_feed
+from cohortline.study.kidney import COUNT, EXACT_PREVALENCES, OUTCOMES, REPORTS, STUDY
 from cohortline.study.tables import RECORD_VERSION, SCHEMAS, as_versions, read_cohort, table_path
 
 LATE = "received_at > recorded_at + INTERVAL 168 HOURS"
 
 
 def _read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, table_path(data_dir, "subject_updates"), SCHEMAS["subject_updates"])
+    name = "subject_updates"
+    return STUDY.enrich(read_feed(spark, table_path(data_dir, name), SCHEMAS[name]))
 
 
-def _distinct_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``update_id`` and the chosen enriched columns, once for each update that holds a record."""
-    records = STUDY.enrich(_read_updates(spark, data_dir).where("NOT withdrawn"))
-    return records.selectExpr("update_id", *columns).dropDuplicates(["update_id"])
+def _read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _read_updates(spark, data_dir).where("NOT withdrawn").selectExpr("update_id", *columns)
 
 
 def stream_enrich_updates(
@@ -33,8 +31,8 @@ def stream_enrich_updates(
 ) -> DataFrame:
     """Append the derived columns of each arriving record, once, to ``enriched_updates``."""
     derived = [*STUDY.bands, *STUDY.flags, *STUDY.formulas]
-    records = _distinct_records(spark, data_dir, "subject_id", *derived)
-    return feeds.append_to_table(records, output_folder(spark, output_dir), "enriched_updates")
+    job = FeedJob(spark, output_folder(spark, output_dir), "enriched_updates")
+    return job.append_once(_read_records(spark, data_dir, "subject_id", *derived), "update_id")
 
 
 def stream_monthly_prevalence(
@@ -44,15 +42,16 @@ def stream_monthly_prevalence(
 
     A late record counts in its own month, and ``n_late`` shows how many came over a week late.
     """
-    outcomes = reports.measured_columns(EXACT_PREVALENCES)
-    columns = [f"{month_label('recorded_at')} AS month", "runner_cat", f"{LATE} AS late", *outcomes]
-    prevalences = (f"100 * avg({measure.of}) AS {measure.name}" for measure in EXACT_PREVALENCES)
-    report = (
-        _distinct_records(spark, data_dir, *columns)
-        .groupBy("month", "runner_cat")
-        .agg(*exprs("count(*) AS n", "count_if(late) AS n_late", *prevalences))
+    by = ["month", "runner_cat"]
+    measures = [COUNT, reports.Measure("n_late", "cases", "late"), *EXACT_PREVALENCES]
+    columns = [f"{month_label('recorded_at')} AS month", "runner_cat", f"{LATE} AS late", *OUTCOMES]
+    return FeedJob(spark, output_folder(spark, output_dir), "monthly_prevalence").keep_report(
+        _read_records(spark, data_dir, *columns),
+        "update_id",
+        by,
+        terms=lambda records: reports.group_totals(records, measures, by),
+        measures=reports.measure_columns(measures),
     )
-    return feeds.keep_report_current(report, output_folder(spark, output_dir), "monthly_prevalence")
 
 
 def stream_model_scoring(
@@ -63,22 +62,23 @@ def stream_model_scoring(
     The forest is fitted and saved on the first run. Later runs load it, so that all rows of the
     table come from one model even if the cohort has changed since.
     """
-    folder, name = output_folder(spark, output_dir), "scored_updates"
-    model_path = written_once(
-        spark,
-        f"{feeds.state_folder(folder, name)}/model",
-        lambda path: STUDY.fit_forest(read_cohort(spark, data_dir)).write().overwrite().save(path),
-    )
-    records = _distinct_records(spark, data_dir, "subject_id", STUDY.label, *STUDY.features)
-    scored = STUDY.score(records, PipelineModel.load(model_path)).selectExpr(
-        "update_id",
-        "subject_id",
-        STUDY.label,
-        f"{STUDY.probability} IS NOT NULL AS scorable",
-        STUDY.probability,
-        "risk_tier",
-    )
-    return feeds.append_to_table(scored, folder, name)
+    job = FeedJob(spark, output_folder(spark, output_dir), "scored_updates")
+    model_path = job.state_path("model")
+    if is_marked_complete(spark, model_path):
+        forest = PipelineModel.load(model_path)
+    else:
+        forest = STUDY.fit_forest(read_cohort(spark, data_dir))
+        forest.write().overwrite().save(model_path)
+        mark_complete(spark, model_path)
+
+    def score(records: DataFrame) -> DataFrame:
+        scorable = f"{STUDY.probability} IS NOT NULL AS scorable"
+        return STUDY.score(records, forest).selectExpr(
+            "update_id", "subject_id", STUDY.label, scorable, STUDY.probability, "risk_tier"
+        )
+
+    records = _read_records(spark, data_dir, "subject_id", STUDY.label, *STUDY.features)
+    return job.append_once(records, "update_id", score)
 
 
 def stream_activity_outcomes(
@@ -89,13 +89,12 @@ def stream_activity_outcomes(
     The report's totals are stored. A batch adds the versions that win and takes out those that they
     displace, so it writes only what it changed. ``subjects`` must stay as it was at the first run.
     """
-    folder, name = output_folder(spark, output_dir), "activity_outcomes"
+    job = FeedJob(spark, output_folder(spark, output_dir), "activity_outcomes")
     report = REPORTS["outcomes_by_activity"]
     measured = reports.measured_columns(report.measures)
     columns = ["subject_id", *RECORD_VERSION, "withdrawn", *report.by, *measured]
     stored = as_versions(read_cohort(spark, data_dir, "recorded_at")).selectExpr(*columns)
-    changes = VersionedTable(spark, f"{feeds.state_folder(folder, name)}/changes")
-    totals = VersionedTable(spark, f"{feeds.state_folder(folder, name)}/totals")
+    changes, totals = job.state("changes"), job.state("totals")
 
     def apply(batch: DataFrame, number: int) -> None:
         history, before = stored, totals.latest(before=number)
@@ -109,10 +108,8 @@ def stream_activity_outcomes(
             changed = changes.write(number, changed)
         shift = reports.retractable_totals(changed.where("NOT withdrawn"), report, "sign")
         after = totals.write(number, reports.shifted_totals(before, shift, report))
-        publish(reports.finish_report(reports.combine_totals(after, report.by), report), folder, name)
+        current = reports.finish_report(reports.combine_totals(after, report.by), report)
+        publish(current, job.folder, job.name)
 
-    updates = STUDY.enrich(_read_updates(spark, data_dir)).selectExpr(*columns)
-    feeds.apply_batches(updates, apply, folder, name)
-    if not totals.versions():
-        return publish(reports.run_report(stored, report), folder, name)
-    return spark.read.parquet(f"{folder}/{name}")
+    job.catch_up(_read_updates(spark, data_dir).selectExpr(*columns), apply, totals)
+    return spark.read.parquet(f"{job.folder}/{job.name}")
