@@ -7,16 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortline.study.tables import SCHEMAS, table_path
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over views of the input tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
