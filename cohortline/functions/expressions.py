@@ -17,7 +17,7 @@ def with_exprs(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def fence(df: DataFrame, keep: str = "true") -> DataFrame:
-    """Finish the columns so far before anything reads them, and pass on the rows that meet ``keep``.
+    """Finish the columns so far before anything reads them; pass on the rows that meet ``keep``.
 
     Spark compiles a chain of projections into one Java method, and repeats their expressions in any
     filter that it pushes below them. Past 8 KB the JVM only interprets that method, about six times

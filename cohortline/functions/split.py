@@ -28,7 +28,7 @@ class Split:
         return f"bigint(conv(substring({self._digest(key)}, 1, 8), 16, 10))"
 
     def is_train(self, key: str) -> str:
-        """True where ``draw / DRAWS`` is below the training share. Hex digits sort as numbers do."""
+        """True where ``draw / DRAWS`` is below the training share. Hex sorts as numbers do."""
         last_training_draw = math.ceil(self.train_share * DRAWS) - 1
         return f"(substring({self._digest(key)}, 1, 8) <= '{last_training_draw:08x}')"
 

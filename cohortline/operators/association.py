@@ -119,7 +119,9 @@ def bootstrap_contrast(
     )
 
 
-def weighted_gap(df: DataFrame, sides: Subgroups, outcomes: Sequence[str], weight: str) -> DataFrame:
+def weighted_gap(
+    df: DataFrame, sides: Subgroups, outcomes: Sequence[str], weight: str
+) -> DataFrame:
     """The prevalence gap between two sides, with and without a weight for each subject."""
     first, second = sides
     statistics = {
@@ -140,8 +142,9 @@ def weighted_gap(df: DataFrame, sides: Subgroups, outcomes: Sequence[str], weigh
 def trend(df: DataFrame, exposure: str, bands: Bands, outcomes: Sequence[str]) -> DataFrame:
     """The Cochran-Armitage trend of each outcome across ordered bands of an exposure.
 
-    ``slope_pp`` is the least-squares change in prevalence from one band to the next, ``trend_z`` its
-    test statistic, and ``never_rises`` says whether no band has a higher prevalence than a lower one.
+    ``slope_pp`` is the least-squares change in prevalence from one band to the next, and
+    ``trend_z`` its test statistic. ``never_rises`` is true if no band has a higher prevalence than
+    a lower one.
     """
     levels = range(len(bands.names))
     cells = {f"level{level}": f"{bands.level(exposure)} = {level}" for level in levels}
@@ -149,6 +152,7 @@ def trend(df: DataFrame, exposure: str, bands: Bands, outcomes: Sequence[str]) -
     def moment(count: str, power: int) -> str:
         return " + ".join(f"{level**power} * {count}_level{level}" for level in levels)
 
+    rates = ", ".join(f"try_divide(cases_{cell}, n_{cell})" for cell in cells)
     moments = _cell_counts(df, cells, outcomes).selectExpr(
         "outcome",
         f"{moment('n', 0)} AS n",
@@ -156,7 +160,7 @@ def trend(df: DataFrame, exposure: str, bands: Bands, outcomes: Sequence[str]) -
         f"double({moment('n', 2)}) AS xx",
         f"double({moment('cases', 0)}) AS y",
         f"double({moment('cases', 1)}) AS xy",
-        f"array_compact(array({', '.join(f'try_divide(cases_{c}, n_{c})' for c in cells)})) AS rates",
+        f"array_compact(array({rates})) AS rates",
     )
     return moments.selectExpr(
         "outcome",
@@ -170,7 +174,7 @@ def trend(df: DataFrame, exposure: str, bands: Bands, outcomes: Sequence[str]) -
 
 
 def additive_interaction(df: DataFrame, factors: Subgroups, outcomes: Sequence[str]) -> DataFrame:
-    """The excess prevalence when two factors occur together, beyond the sum of their own effects."""
+    """The excess prevalence when two factors occur together, beyond the sum of their effects."""
     (first, has_first), (second, has_second) = factors.items()
     cells = {
         "neither": f"NOT ({has_first}) AND NOT ({has_second})",
@@ -191,7 +195,7 @@ def additive_interaction(df: DataFrame, factors: Subgroups, outcomes: Sequence[s
 def effect_modification(
     df: DataFrame, band: str, baseline: str, flags: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:
-    """Each flag's prevalence gap within each ``band``, and its distance from the baseline band's."""
+    """Each flag's prevalence gap within each ``band``, and how it differs from the baseline's."""
     gaps = _two_by_two(df.where(f"{band} IS NOT NULL"), band, flags, outcomes).selectExpr(
         band,
         "flag",
@@ -211,7 +215,7 @@ def effect_modification(
 def odds_ratios(
     df: DataFrame, stratum: str, flags: Sequence[str], outcomes: Sequence[str]
 ) -> DataFrame:
-    """For every flag and outcome, the crude odds ratio and the Mantel-Haenszel ``stratified_or``."""
+    """Each flag's crude odds ratio for each outcome, and the Mantel-Haenszel ``stratified_or``."""
     strata = _two_by_two(df, stratum, flags, outcomes).selectExpr(
         "flag",
         "outcome",

@@ -5,7 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cohortline.functions.expressions import all_of, double, doubles, exprs, pick, records, text
+from cohortline.functions.expressions import (
+    all_of,
+    double,
+    doubles,
+    exprs,
+    fence,
+    pick,
+    records,
+    text,
+)
 from cohortline.functions.numeric import finite
 from cohortline.sources.tables import require_columns, with_blank_row
 
@@ -59,6 +68,19 @@ def audit_domains(df: DataFrame, domains: Mapping[str, Domain]) -> DataFrame:
     )
 
 
+def audit_attrition(df: DataFrame, requirements: Mapping[str, str]) -> DataFrame:
+    """For each failed ``requirement``: ``n_failing`` rows, of which ``n_only`` fail no other."""
+    places = (f"if({test}, NULL, {place})" for place, test in enumerate(requirements.values()))
+    failing = fence(df, keep=f"({all_of(requirements.values())}) IS NOT TRUE")
+    return (
+        failing.selectExpr(f"array_compact(array({', '.join(places)})) AS failed")
+        .selectExpr("explode(failed) AS place", "size(failed) = 1 AS is_only")
+        .groupBy("place")
+        .agg(*exprs("count(*) AS n_failing", "count_if(is_only) AS n_only"))
+        .selectExpr(f"{pick(map(text, requirements), 'place')} AS requirement", "* EXCEPT (place)")
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """What the column ``stored`` should hold, given the other columns that the rule ``reads``.

@@ -1,6 +1,8 @@
 """Handing numeric rows to NumPy inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,8 @@ def pack(df: DataFrame, part: str, columns: Sequence[str]) -> DataFrame:
                 head = {"part": int(number), "n": block.shape[1], "mean": mean, "squares": squares}
                 yield pa.RecordBatch.from_pylist([head | {"block": block.tobytes()}])
 
-    return df.selectExpr(f"{doubles([part, *columns])} AS values").mapInArrow(
-        pack_batches, "part bigint, n bigint, mean array<double>, squares array<double>, block binary"
-    )
+    schema = "part bigint, n bigint, mean array<double>, squares array<double>, block binary"
+    return df.selectExpr(f"{doubles([part, *columns])} AS values").mapInArrow(pack_batches, schema)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,9 +64,9 @@ def moments_by_part(blocks: DataFrame) -> dict[int, Moments]:
                 f"sum(squares[pos]) + {between} AS squares",
             )
         )
-        .toPandas()
     )
-    return {
-        int(part): Moments(int(rows["n"].max()), rows["mean"].to_numpy(), rows["squares"].to_numpy())
-        for part, rows in found.sort_values("pos").groupby("part")
-    }
+    by_part = {}
+    for part, rows in groupby(sorted(found.collect()), key=itemgetter(0)):
+        _, _, counts, means, squares = zip(*rows)
+        by_part[part] = Moments(counts[0], np.array(means), np.array(squares))
+    return by_part

@@ -126,7 +126,7 @@ def feature_names(model: PipelineModel) -> list[str]:
 
 
 def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the probability of class 1, null where a feature is. Works on batch and streaming input."""
+    """Add the probability of class 1, which is null where a feature is missing."""
     probability = vector_to_array(F.col(_PROBABILITIES))[1]
     scorable = F.expr(is_complete(feature_names(model)))
     scored = model.transform(df).withColumn(name, F.when(scorable, probability))
@@ -171,17 +171,27 @@ def compare_models(
     )
 
 
-def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """A logistic model's intercept and standardised coefficients, with each feature's scaling."""
-    _, scaler, regression = model.stages
-    features = zip(feature_names(model), scaler.mean, scaler.std, regression.coefficients.toArray())
+def regression_terms(
+    train: DataFrame, features: Sequence[str], label: str, settings: Logistic
+) -> DataFrame:
+    """Fit a regression and list its terms, with their scaling and standardised coefficients.
+
+    Without training rows the terms are listed with null figures.
+    """
+    terms = ["intercept", *features]
+    try:
+        (model,), n_train = fit_models(train, features, label, [settings])
+    except NoTrainingRowsError:
+        n_train, figures = 0, [(None, None, None)] * len(terms)
+    else:
+        _, scaler, regression = model.stages
+        slopes = zip(scaler.mean, scaler.std, regression.coefficients.toArray())
+        figures = [(None, None, regression.intercept), *slopes]
     return small_table(
-        spark,
-        [
-            ("intercept", 0, None, None, regression.intercept),
-            *((name, place, *rest) for place, (name, *rest) in enumerate(features, start=1)),
-        ],
-        "term string, position int, train_mean double, train_sd double, coefficient double",
+        train.sparkSession,
+        [(term, place, n_train, *figures[place]) for place, term in enumerate(terms)],
+        "term string, position int, n_train bigint, "
+        "train_mean double, train_sd double, coefficient double",
     )
 
 
@@ -229,5 +239,6 @@ def forest_nodes(spark: SparkSession, model: PipelineModel, folder: str) -> Data
     return small_table(
         spark,
         rows,
-        "tree int, node int, feature string, threshold double, weight double, positive_share double",
+        "tree int, node int, feature string, "
+        "threshold double, weight double, positive_share double",
     )

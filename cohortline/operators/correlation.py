@@ -78,7 +78,7 @@ def _batch_moments(values: np.ndarray, first: np.ndarray, second: np.ndarray) ->
     squares = raw_squares - sums * shifts
     products = centred @ centred.T - sums * shifts.T
     means = origin[:, None] + shifts
-    moments = np.array([m[first, second] for m in (n, means, means.T, squares, squares.T, products)])
+    moments = np.array([n, means, means.T, squares, squares.T, products])[:, first, second]
 
     imprecise = squares < _CANCELLATION * raw_squares
     for pair in np.flatnonzero((imprecise | imprecise.T)[first, second]):

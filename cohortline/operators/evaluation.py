@@ -60,7 +60,8 @@ def area_under_roc(
     scores = in_slices(class_counts(df, label, [*by, score], sums), [*by, score])
     tied = with_exprs(slice_per_task(scores), {"_wins": "0.5D * positives * negatives"})
     groups = merge_ranges(merge_ranges(tied, [*by, SLICE], score), by, SLICE)
-    return groups.selectExpr(*by, *totals, "try_divide(_wins, double(positives) * negatives) AS auc")
+    pairs = "double(positives) * negatives"
+    return groups.selectExpr(*by, *totals, f"try_divide(_wins, {pairs}) AS auc")
 
 
 def confusion(
@@ -73,7 +74,10 @@ def confusion(
     """Confusion counts and accuracy, beside the accuracy of always guessing the larger class."""
     predicted = prediction(score, threshold)
     cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
-    counts = (f"count_if({predicted} = {p} AND {label} = {y}) AS {c}" for c, (p, y) in cells.items())
+    counts = (
+        f"count_if({predicted} = {guess} AND {label} = {truth}) AS {name}"
+        for name, (guess, truth) in cells.items()
+    )
     return (
         df.groupBy(*by)
         .agg(*exprs("count(*) AS n", *counts))
@@ -141,7 +145,8 @@ def roc_curve(
             "*",
             "(total_positives - running_positives + positives) / total_positives AS tpr",
             "(total_negatives - running_negatives + negatives) / total_negatives AS fpr",
-            "tpr + fpr - (positives / total_positives + negatives / total_negatives) / 2 AS _centre",
+            "positives / total_positives + negatives / total_negatives AS _length",
+            "tpr + fpr - _length / 2 AS _centre",
         )
     )
     half = points // 2

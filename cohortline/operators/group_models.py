@@ -19,7 +19,7 @@ from cohortline.operators.shared_fits import (
     loss_sums,
     max_shared_fits,
 )
-from cohortline.sources.tables import small_table
+from cohortline.sources.tables import ddl, small_table
 from cohortline.sources.workspace import persisted
 
 ROWS_PER_TASK = 1_000_000
@@ -41,23 +41,25 @@ def fit_by_group(
     A group of up to ``rows_per_task`` rows is fitted inside one task. Larger ones stay spread over
     the cluster and are fitted together in shared passes. Both ways reach the same minimum.
     """
-    usable = complete_rows(df.where(is_binary(label)), features, [group, f"double({label}) AS _label"])
+    labelled = df.where(is_binary(label))
+    usable = complete_rows(labelled, features, [group, f"double({label}) AS _label"])
     scaling = moments(usable, features)
     rows = standardize(usable, features, scaling)
     terms = ["intercept", *(f"coef_{name}" for name in features)]
-    group_field = f"{group} {dict(df.dtypes)[group]}"
-    schema = ", ".join([group_field, "n bigint", "cases bigint", *(f"{t} double" for t in terms)])
+    group_type = dict(df.dtypes)[group]
+    counts = {group: group_type, "n": "bigint", "cases": "bigint"}
+    schema = ddl(counts | dict.fromkeys(terms, "double"))
 
     # At most n / limit groups can exceed the limit, which bounds what is collected and broadcast.
-    limit = max(rows_per_task, scaling.n // max_shared_fits(len(features)))
+    limit = max(rows_per_task, scaling.n // max_shared_fits(len(terms)))
     sizes = rows.groupBy(group).agg(*exprs("count(*) AS n", f"count_if(_label = 1) AS cases"))
     large = sizes.where(f"n > {limit}").collect() if scaling.n > limit else []
     if not large:
         return _fit_in_tasks(rows, group, terms, settings, schema)
 
     spark = df.sparkSession
-    parts = small_table(spark, [(r[0], i) for i, r in enumerate(large)], f"{group_field}, _part int")
-    parts = F.broadcast(parts.withColumnRenamed(group, "_group"))
+    numbered = [(row[group], part) for part, row in enumerate(large)]
+    parts = F.broadcast(small_table(spark, numbered, f"_group {group_type}, _part int"))
     same_group = F.expr(f"{group} <=> _group")
     large_rows = rows.join(parts, same_group).sortWithinPartitions("_part")
     blocks = pack(large_rows, "_part", ["_label", *features])

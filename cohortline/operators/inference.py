@@ -51,7 +51,7 @@ def maximum_likelihood(df: DataFrame, predictors: Sequence[str], label: str) ->
 
 
 def adjusted_odds(df: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
-    """Each predictor's odds ratio per unit with the others held fixed, and its 95% Wald interval."""
+    """Each predictor's odds ratio per unit, the others held fixed, with a 95% Wald interval."""
     fit = maximum_likelihood(df, predictors, label)
     terms = ["intercept", *predictors]
     unknown = [None] * len(terms)

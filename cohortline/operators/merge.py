@@ -1,4 +1,4 @@
-"""Merging a feed of record versions into a table that has one row per whole-number key."""
+"""Bringing a batch of record versions together with a large table, by a whole-number key."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
-    """A small batch against a large table is the usual case, and then the table needs no shuffle."""
+    """A small batch against a large table is the usual case; the table then needs no shuffle."""
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
@@ -21,6 +21,21 @@ def having_keys(df: DataFrame, key: str, keys: DataFrame, at_most: int) -> DataF
     return df.join(_broadcast_if_few(keys.select(key), at_most), key, "semi")
 
 
+def history_around(
+    history: DataFrame, arrived: DataFrame, series: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The part of each series' history that can lie next to a row that has just arrived.
+
+    That is everything from the earliest arrival on, and the last row before it. ``series`` starts
+    with the key and ``version`` with a time. A long history thus stays out of the shuffle.
+    """
+    key, time = series[0], version[0]
+    starts = arrived.groupBy(key).agg(F.expr(f"min({time}) AS _start"))
+    touched = history.join(_broadcast_if_few(starts, arrived.count()), key)
+    each_later_row = f"if({time} >= _start, struct({', '.join(version)}), NULL)"
+    return latest(touched, [*series, each_later_row], version).drop("_start")
+
+
 def merge_versions(
     table: DataFrame, incoming: DataFrame, key: str, version: Sequence[str]
 ) -> DataFrame:
@@ -44,7 +59,7 @@ def version_changes(
 ) -> DataFrame:
     """Each incoming version that wins with ``sign`` 1, and the one it displaces with ``sign`` -1.
 
-    ``history`` may hold any number of versions per key. ``incoming`` holds one and should be cached.
+    ``history`` may hold many versions per key. ``incoming`` holds one and should be cached.
     """
     current = latest(having_keys(history, key, incoming, incoming.count()), [key], version)
     won = (

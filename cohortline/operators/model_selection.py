@@ -57,7 +57,8 @@ def judge_candidates(
             has_both_classes = own.squares[0] > 0
             if has_both_classes and candidate.held_out in by_part:
                 chosen = [columns.index(name) for name in candidate.features]
-                fits[index] = NewtonFit(candidate.settings, _basis(chosen, overall.mean, own), parts)
+                basis = _basis(chosen, overall.mean, own)
+                fits[index] = NewtonFit(candidate.settings, basis, parts)
 
         fit_together(blocks, overall.mean, list(fits.values()))
         models = {index: (candidates[index].held_out, fit.weights) for index, fit in fits.items()}
@@ -66,7 +67,7 @@ def judge_candidates(
 
 
 def _basis(chosen: Sequence[int], origin: np.ndarray, own: Moments) -> np.ndarray:
-    """Express the intercept and the chosen columns, standardised by ``own``, in the shared design."""
+    """The intercept and the chosen columns, standardised by ``own``, in the shared design."""
     basis = np.diag(own.scale)
     basis[0] = (origin - own.mean) * own.scale
     basis[0, 0] = 1
@@ -89,7 +90,8 @@ def _judge(
                     yield pa.record_batch(columns, ["model", "label", "logit"])
 
     logits = blocks.mapInArrow(held_out_logits, "model bigint, label double, logit double")
-    figures = area_under_roc(logits, "label", "logit", ["model"], {"loss": log_loss("label", "logit")})
+    losses = {"loss": log_loss("label", "logit")}
+    figures = area_under_roc(logits, "label", "logit", ["model"], losses)
     return {r.model: (r.auc, r.loss / (r.positives + r.negatives)) for r in figures.collect()}
 
 
@@ -122,7 +124,7 @@ def compare_feature_sets(
     is_train: str,
     settings: Logistic,
 ) -> DataFrame:
-    """Fit each named set of features on the same training rows and judge it on the same test rows."""
+    """Judge each named set of features, all with the same training rows and the same test rows."""
     candidates = [Candidate(features, settings, held_out=0) for features in feature_sets.values()]
     results = judge_candidates(df, label, is_train, candidates)
     return small_table(

@@ -1,7 +1,7 @@
 """Percentiles of many columns in a few large groups.
 
-``percentile_approx`` merges the sketches of all tasks in one task per group, which takes longer than
-the scan once there are thousands of them. Here tasks thin their sorted values down to weighted
+``percentile_approx`` merges the sketches of all tasks in one task per group, which takes longer
+than the scan once there are thousands of them. Here tasks thin their sorted values down to weighted
 points, and the points are ranked across the cluster.
 """
 
@@ -75,6 +75,6 @@ def _task_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _thin(values: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly ranked distinct values, both extremes included, each weighing the rows since the last."""
+    """Evenly ranked values from least to greatest, each weighing the rows since the one before."""
     kept = np.unique(values[ranks.searchsorted(np.linspace(0, ranks[-1], POINTS + 1))])
     return kept, np.diff(ranks[values.searchsorted(kept, side="right") - 1], prepend=0)

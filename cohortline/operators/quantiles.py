@@ -25,7 +25,7 @@ def approximate_cuts(df: DataFrame, columns: Sequence[str], buckets: int) -> dic
 
 
 def cuts_reached(rank: str, size: str, buckets: int) -> str:
-    """How many cuts lie at or below a rank, when cut k has the rank ``ceil(k * size / buckets)``."""
+    """How many cuts lie at or below a rank. Cut k has the rank ``ceil(k * size / buckets)``."""
     return f"least({buckets - 1}, ({rank}) * {buckets} DIV {size})"
 
 

@@ -23,9 +23,9 @@ _TOTAL_PREFIXES = (ROWS, "_sum_", "_known_")
 class Measure:
     """One column of a report.
 
-    ``kind`` is 'count' (the group's rows) or 'share' (those as a percentage of all rows); or, of the
-    column ``of``, 'cases' (its number of ones), 'mean' (skipping nulls) or 'percent' (100 times that
-    mean). Fractions are rounded to ``digits`` decimals, unless that is None.
+    ``kind`` is 'count' (the group's rows) or 'share' (those as a percentage of all rows). With a
+    column ``of``, it is 'cases' (its number of ones), 'mean' (skipping nulls) or 'percent' (100
+    times that mean). Fractions are rounded to ``digits`` decimals, unless that is None.
     """
 
     name: str
@@ -36,7 +36,7 @@ class Measure:
     def __post_init__(self) -> None:
         kinds = ("count", "share") if self.of is None else ("cases", "mean", "percent")
         if self.kind not in kinds:
-            raise ValueError(f"measure {self.name} of {self.of or 'no column'} must be one of {kinds}")
+            raise ValueError(f"measure {self.name}: with of={self.of!r} the kinds are {kinds}")
 
     def from_totals(self, all_rows: str) -> str:
         """The measure's value in terms of a group's totals and the size of the whole table."""

@@ -75,15 +75,16 @@ class NewtonFit:
         else:
             self._best, self._best_objective = at, objective
             gradient = self.basis.T @ means[1 : terms + 1] + self._l2 * at
-            curvature = self.basis.T @ means[terms + 1 :].reshape(terms, terms) @ self.basis
-            self.coefficients = _quadratic_minimum(at, gradient, curvature + np.diag(self._l2), self._l1)
+            curvature = means[terms + 1 :].reshape(terms, terms)
+            hessian = self.basis.T @ curvature @ self.basis + np.diag(self._l2)
+            self.coefficients = _quadratic_minimum(at, gradient, hessian, self._l1)
         self.done = self._steps_left <= 0 or np.abs(self.coefficients - at).max() < _LAST_STEP
 
 
 def _quadratic_minimum(
     at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray
 ) -> np.ndarray:
-    """Minimise a quadratic around ``at`` plus an L1 term, by accelerated proximal gradient steps."""
+    """Minimise a quadratic around ``at`` plus an L1 term, by accelerated proximal gradients."""
     if not l1.any():
         return at - np.linalg.lstsq(hessian, gradient, rcond=None)[0]
     flattest, steepest = np.maximum(np.linalg.eigvalsh(hessian)[[0, -1]], 1e-6)

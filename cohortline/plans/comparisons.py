@@ -18,6 +18,7 @@ SUBGROUPS = {
     "sedentary": kidney.SEDENTARY,
 }
 AGE_STRATA = Bands([30, 40, 50, 60], ["under 30", "30-39", "40-49", "50-59", "60 and over"])
+EXPERIENCE = Bands([5, 10], ["Under 5 years", "5-9 years", "10+ years"], zero_label="No years")
 RESAMPLES = 500
 
 # The lifestyle factors whose adjusted effects are estimated, and what they are adjusted for.
@@ -52,10 +53,8 @@ def subgroup_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def subgroup_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline prevalence gaps: by activity, and by short sleep with high stress."""
     short_sleep, high_stress = FLAGS["flag_short_sleep"], FLAGS["flag_high_stress"]
-    pairs = {
-        "activity": (kidney.HIGH_RUNNER, kidney.SEDENTARY),
-        "sleep_stress": (f"{short_sleep} AND {high_stress}", f"NOT ({short_sleep} OR {high_stress})"),
-    }
+    both, neither = f"{short_sleep} AND {high_stress}", f"NOT ({short_sleep} OR {high_stress})"
+    pairs = {"activity": (kidney.HIGH_RUNNER, kidney.SEDENTARY), "sleep_stress": (both, neither)}
     return association.contrasts(read_subjects(spark, data_dir), pairs, HEADLINE_OUTCOMES)
 
 
@@ -85,15 +84,22 @@ def sleep_stress_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.additive_interaction(read_subjects(spark, data_dir), factors, OUTCOMES)
 
 
+def _diet_effects(cohort: DataFrame, band: str, baseline: str) -> DataFrame:
+    flags = ["flag_high_sugar", "flag_low_fiber"]
+    effects = association.effect_modification(cohort, band, baseline, flags, OUTCOMES)
+    return effects.withColumnRenamed("flag", "diet_flag")
+
+
 def diet_effect_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the prevalence gap of a poor diet changes from the sedentary to each running band."""
-    return association.effect_modification(
-        read_cohort(spark, data_dir),
-        "runner_cat",
-        baseline=kidney.ACTIVITY_BANDS.zero_label,
-        flags=["flag_high_sugar", "flag_low_fiber"],
-        outcomes=OUTCOMES,
-    ).withColumnRenamed("flag", "diet_flag")
+    """Show how the prevalence gap of a poor diet changes with weekly distance."""
+    sedentary = kidney.ACTIVITY_BANDS.zero_label
+    return _diet_effects(read_cohort(spark, data_dir), "runner_cat", sedentary)
+
+
+def diet_effect_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the prevalence gap of a poor diet changes with years of running."""
+    cohort = with_exprs(read_cohort(spark, data_dir), {"experience": EXPERIENCE.label("run_years")})
+    return _diet_effects(cohort, "experience", EXPERIENCE.zero_label)
 
 
 def flag_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,8 @@ def standardized_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the activity bands as if each had the whole cohort's mix of age and sex."""
     cohort = read_cohort(spark, data_dir).where(is_binary("sex"))
     cohort = with_exprs(cohort, {"age_stratum": AGE_STRATA.level("age")})
-    return association.standardize_prevalence(cohort, "runner_cat", ["sex", "age_stratum"], OUTCOMES)
+    strata = ["sex", "age_stratum"]
+    return association.standardize_prevalence(cohort, "runner_cat", strata, OUTCOMES)
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

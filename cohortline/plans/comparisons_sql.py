@@ -61,7 +61,11 @@ _CONTRASTS = " UNION ALL ".join(
     FROM s"""
     for name, exposed, baseline in [
         ("activity", "weekly_km >= 40", "weekly_km = 0"),
-        ("sleep_stress", "sleep_hrs < 7 AND stress_score >= 7", "sleep_hrs >= 7 AND stress_score < 7"),
+        (
+            "sleep_stress",
+            "sleep_hrs < 7 AND stress_score >= 7",
+            "sleep_hrs >= 7 AND stress_score < 7",
+        ),
     ]
     for outcome in ("ckd_risk", "diabetes_risk", "obese")
 )
@@ -100,16 +104,29 @@ SELECT outcome, coalesce(sum(size), 0)::BIGINT AS n,
     CASE WHEN count(cell) = 4 THEN 100 * sqrt(sum(p * (1 - p) / size)) END AS std_error
 FROM outcomes LEFT JOIN cells USING (outcome) GROUP BY outcome"""
 
-DIET_EFFECT_BY_ACTIVITY = f"""
-WITH {_OBSERVED}, gaps AS (
-    SELECT runner_cat, diet_flag, outcome, count(*) FILTER (x = 1) AS n_flagged,
-        count(*) FILTER (x = 0) AS n_unflagged, 100 * avg(y) FILTER (x = 1) AS flagged_pct,
-        100 * avg(y) FILTER (x = 0) AS unflagged_pct, flagged_pct - unflagged_pct AS difference_pp
-    FROM observed UNPIVOT (x FOR diet_flag IN (flag_high_sugar, flag_low_fiber))
-    WHERE runner_cat IS NOT NULL GROUP BY runner_cat, diet_flag, outcome
+
+def _diet_effects(band: str, value: str, baseline: str) -> str:
+    return f"""
+    WITH {_OBSERVED}, gaps AS (
+        SELECT {value} AS {band}, diet_flag, outcome, count(*) FILTER (x = 1) AS n_flagged,
+            count(*) FILTER (x = 0) AS n_unflagged, 100 * avg(y) FILTER (x = 1) AS flagged_pct,
+            100 * avg(y) FILTER (x = 0) AS unflagged_pct,
+            flagged_pct - unflagged_pct AS difference_pp
+        FROM observed UNPIVOT (x FOR diet_flag IN (flag_high_sugar, flag_low_fiber))
+        WHERE {band} IS NOT NULL GROUP BY {band}, diet_flag, outcome
+    )
+    SELECT gaps.*, gaps.difference_pp - base.difference_pp AS modification_pp
+    FROM gaps LEFT JOIN (FROM gaps WHERE {band} = '{baseline}') base USING (diet_flag, outcome)"""
+
+
+DIET_EFFECT_BY_ACTIVITY = _diet_effects("runner_cat", "runner_cat", "Sedentary")
+
+DIET_EFFECT_BY_EXPERIENCE = _diet_effects(
+    "experience",
+    """CASE WHEN run_years = 0 THEN 'No years' WHEN run_years < 5 THEN 'Under 5 years'
+            WHEN run_years < 10 THEN '5-9 years' WHEN run_years >= 10 THEN '10+ years' END""",
+    "No years",
 )
-SELECT gaps.*, gaps.difference_pp - base.difference_pp AS modification_pp
-FROM gaps LEFT JOIN (FROM gaps WHERE runner_cat = 'Sedentary') base USING (diet_flag, outcome)"""
 
 FLAG_ODDS_RATIOS = f"""
 WITH {_OBSERVED}, by_site AS (
@@ -123,8 +140,8 @@ SELECT flag, outcome, coalesce(sum(a), 0)::BIGINT AS flagged_cases,
     coalesce(sum(d), 0)::BIGINT AS unflagged_noncases,
     sum(a) * sum(d) / nullif(sum(b) * sum(c), 0) AS crude_or,
     sum(a * d / t) / nullif(sum(b * c / t), 0) AS site_or
-FROM (SELECT unnest({_FLAGS}) AS flag, outcome FROM outcomes) LEFT JOIN by_site USING (flag, outcome)
-GROUP BY flag, outcome"""
+FROM (SELECT unnest({_FLAGS}) AS flag, outcome FROM outcomes)
+LEFT JOIN by_site USING (flag, outcome) GROUP BY flag, outcome"""
 
 STANDARDIZED_PREVALENCE = f"""
 WITH {_OBSERVED}, kept AS (

@@ -41,7 +41,7 @@ def ckd_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def equation_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the fixed kidney equation on each side of the split, as a baseline for fitted models.
 
-    Subjects are ranked by the logit, which keeps apart risks that round to the same probability.
+    Subjects are ranked by the logit, which keeps apart risks too extreme for a probability.
     """
     subjects = read_subjects(spark, data_dir).where(is_binary("ckd_risk"))
     scored = apply_equation(subjects.dropna(subset=list(CKD_EQUATION.weights)), CKD_EQUATION, "ckd")
@@ -87,5 +87,5 @@ def lifestyle_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name in SCENARIOS
     )
-    subjects = read_subjects(spark, data_dir).dropna(subset=inputs)
-    return subjects.selectExpr(*risks).selectExpr(f"{totals} AS totals").selectExpr("inline(totals)")
+    subjects = read_subjects(spark, data_dir).dropna(subset=inputs).selectExpr(*risks)
+    return subjects.selectExpr(f"{totals} AS totals").selectExpr("inline(totals)")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.operators.features import complete_rows, moments, standardize
+from cohortline.functions.numeric import is_binary
+from cohortline.operators.audit import audit_attrition
+from cohortline.operators.features import complete_rows, is_complete, moments, standardize
 from cohortline.operators.quantiles import approximate_cuts, assign_buckets
 from cohortline.study.kidney import FEATURES, FLAGS, LOGARITHMS, STUDY
 from cohortline.study.tables import read_cohort, read_table
@@ -63,6 +65,15 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_cohort(spark, data_dir), FEATURES, ["subject_id"])
 
 
+def model_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which missing features or labels keep subjects out of the models.
+
+    ``n_only`` counts the subjects that dropping or completing that one input would win back.
+    """
+    needs = {name: is_complete([name]) for name in FEATURES} | {STUDY.label: is_binary(STUDY.label)}
+    return audit_attrition(read_cohort(spark, data_dir), needs)
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale the features of both sides by the labelled training subjects alone."""
     cohort = read_cohort(spark, data_dir)

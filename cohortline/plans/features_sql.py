@@ -28,6 +28,18 @@ ASSEMBLE_FEATURES = f"""
 SELECT subject_id, {", ".join(f"{name}::DOUBLE AS {name}" for name in _FEATURES)}
 FROM {COHORT} WHERE {" AND ".join(f"{name} IS NOT NULL" for name in _FEATURES)}"""
 
+_GAPS = " UNION ALL ".join(
+    f"SELECT subject_id, '{name}' FROM cohort WHERE {name} IS NULL" for name in _FEATURES
+)
+
+MODEL_ATTRITION = f"""
+WITH cohort AS {COHORT}, gaps(subject_id, requirement) AS (
+    {_GAPS} UNION ALL
+    SELECT subject_id, 'ckd_risk' FROM cohort WHERE ckd_risk IS NULL OR ckd_risk NOT IN (0, 1)
+)
+SELECT requirement, count(*) AS n_failing, count(*) FILTER (n_gaps = 1) AS n_only
+FROM (SELECT *, count(*) OVER (PARTITION BY subject_id) AS n_gaps FROM gaps) GROUP BY requirement"""
+
 _STANDARDIZED = ", ".join(
     f"""CASE WHEN min({name}) FILTER (fitting) OVER () < max({name}) FILTER (fitting) OVER ()
              THEN ({name} - avg({name}) FILTER (fitting) OVER ())

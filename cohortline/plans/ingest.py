@@ -65,10 +65,10 @@ def merge_subject_updates(
 ) -> DataFrame:
     """Merge new, corrected and withdrawn records into the cohort, and return its current members.
 
-    Each run writes the next version of the table ``cohort``. The first starts from ``subjects``, and
-    later ones from the last complete version. The latest ``recorded_at`` wins, then the larger
-    ``update_id``. Withdrawn subjects stay in the written table as rows marked ``withdrawn``, so that
-    an older record that arrives later cannot bring them back.
+    Each run writes the next version of the table ``cohort``. The first starts from ``subjects``,
+    and later ones from the last complete version. The latest ``recorded_at`` wins, then the larger
+    ``update_id``. Withdrawn subjects stay in the written table as rows marked ``withdrawn``, so
+    that an older record that arrives later cannot bring them back.
     """
     cohort = VersionedTable(spark, f"{output_folder(spark, output_dir)}/cohort")
     current = cohort.latest()

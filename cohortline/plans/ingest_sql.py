@@ -29,7 +29,8 @@ _VALUES = ", ".join(
 
 TEXT_INGEST = f"""
 WITH split AS (
-    SELECT line_id, [trim(f, ' ' || chr(9) || chr(13)) FOR f IN string_split(raw_line, ',')] AS fields
+    SELECT line_id,
+        [trim(f, ' ' || chr(9) || chr(13)) FOR f IN string_split(raw_line, ',')] AS fields
     FROM intake_lines WHERE raw_line IS NOT NULL
 ), judged AS (
     SELECT *, CASE WHEN len(fields) <> 27 THEN 'field_count'
@@ -98,4 +99,5 @@ WITH versions AS (
     QUALIFY row_number() OVER (
         PARTITION BY subject_id ORDER BY recorded_at DESC NULLS LAST, update_id DESC NULLS LAST) = 1
 )
-SELECT subject_id, update_id, site_id, {STUDY_COLUMNS} FROM {cleaned("winners")} WHERE NOT withdrawn"""
+SELECT subject_id, update_id, site_id, {STUDY_COLUMNS}
+FROM {cleaned("winners")} WHERE NOT withdrawn"""

@@ -32,10 +32,8 @@ SITE_REGRESSION = classifiers.Logistic(penalty=0.01)
 
 def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the elastic-net regression for kidney risk and give its standardised coefficients."""
-    (model,), n_train = STUDY.fit(read_cohort(spark, data_dir), STUDY.logistic)
-    return classifiers.coefficients(spark, model).selectExpr(
-        "term", "position", f"{n_train}L AS n_train", "train_mean", "train_sd", "coefficient"
-    )
+    train = STUDY.training_rows(read_cohort(spark, data_dir))
+    return classifiers.regression_terms(train, FEATURES, STUDY.label, STUDY.logistic)
 
 
 def forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +93,7 @@ def scored_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def score_all_subjects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the forest as ``model``, and publish its risk for the whole cohort as ``scored_subjects``.
+    """Save the forest as ``model``, and publish every subject's risk as ``scored_subjects``.
 
     The scores come from the saved copy, so they show what later users of that copy will get.
     Subjects that lack a feature keep their row, without a probability.
@@ -114,7 +112,7 @@ def score_all_subjects(
 
 
 def obesity_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank lifestyle factors as predictors of obesity, with a forest that sees no clinical measure."""
+    """Weigh lifestyle factors as predictors of obesity, by a forest without clinical measures."""
     study = replace(STUDY, label="obese", features=kidney.NON_CLINICAL_FEATURES)
     cohort = read_cohort(spark, data_dir)
     (forest,), n_train = study.fit(cohort, study.forest)
@@ -140,7 +138,8 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the regression's penalty against a weaker and a stronger one on five training folds."""
     train = read_cohort(spark, data_dir).where(STUDY.split.is_train("subject_id"))
     grid = {str(penalty): replace(STUDY.logistic, penalty=penalty) for penalty in PENALTIES}
-    folds = cross_validate(train, FEATURES, STUDY.label, STUDY.split.draw("subject_id"), FOLDS, grid)
+    draw = STUDY.split.draw("subject_id")
+    folds = cross_validate(train, FEATURES, STUDY.label, draw, FOLDS, grid)
     return folds.withColumnRenamed("setting", "penalty")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.functions.expressions import exprs, pick, text, with_exprs
+from cohortline.functions.expressions import exprs, over, pick, text, with_exprs
 from cohortline.functions.numeric import percent, rounded
 from cohortline.operators.correlation import correlations
 from cohortline.operators.percentiles import percentiles
@@ -66,8 +66,9 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the groups of the exploratory reports in display order, for table rows and chart axes."""
-    return exploratory_report(spark, data_dir).select("report", "position", "group_label").distinct()
+    """List the groups of the exploratory reports in display order, for tables and charts."""
+    cells = exploratory_report(spark, data_dir)
+    return cells.select("report", "position", "group_label").distinct()
 
 
 def lifestyle_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,9 @@ def outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    in_area = percent("sum(cases) OVER (PARTITION BY area)", "sum(labelled) OVER (PARTITION BY area)")
+    # Sites without an area need no total, so they are not gathered in one task for it.
+    area = over(["area", "if(area IS NULL, site_id, NULL)"])
+    in_area = percent(f"sum(cases) {area}", f"sum(labelled) {area}")
     return per_site.join(read_table(spark, data_dir, "sites"), "site_id", "left").selectExpr(
         "site_id",
         "site_name",

@@ -1,7 +1,7 @@
 """Jobs that judge the kidney-risk probabilities sent in by outside calculators, the scorers.
 
-A scorer's current score for a subject is its latest within [0, 1]. Invalid scores are dropped first,
-so they never hide an earlier valid one. Scorer names are compared exactly.
+A scorer's current score for a subject is its latest within [0, 1]. Invalid scores are dropped
+first, so they never hide an earlier valid one. Scorer names are compared exactly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from cohortline.functions.numeric import is_binary
 from cohortline.operators import calibration, evaluation
 from cohortline.operators.ordered import latest, top_with_count
 from cohortline.operators.reports import Report, run_report
+from cohortline.sources.tables import conform
 from cohortline.study.kidney import ACTIVITY_BANDS, RISK_TIERS, tier_measures
-from cohortline.study.tables import SCORE_VERSION, VALID_SCORE, read_table
+from cohortline.study.tables import SCHEMAS, SCORE_VERSION, VALID_SCORE, read_stored, read_table
 
 FOLLOW_UPS_PER_SITE = 10
 
@@ -26,14 +27,16 @@ def _labelled_scores(spark: SparkSession, data_dir: str, *columns: str) -> DataF
 
 def risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each scored subject its current score and risk tier under every scorer."""
-    valid = read_table(spark, data_dir, "outside_scores").where(VALID_SCORE)
+    # Filtering the stored column, before it is conformed, lets the filter reach the scan.
+    stored = read_stored(spark, data_dir, "outside_scores")
+    valid = conform(stored.where(VALID_SCORE), SCHEMAS["outside_scores"])
     return latest(valid, ["subject_id", "scorer"], SCORE_VERSION).selectExpr(
         "scorer", "subject_id", "score_id", "score", f"{RISK_TIERS.label('score')} AS risk_tier"
     )
 
 
 def tier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare observed with predicted risk in each tier of each scorer, with the tier's lifestyle."""
+    """Compare observed with predicted risk in each scorer's tiers, with their lifestyles."""
     scores = _labelled_scores(spark, data_dir, "weekly_km", "bmi", "sleep_hrs", "stress_score")
     return run_report(scores, Report(tier_measures("score"), by=["risk_tier"]), within=["scorer"])
 
@@ -45,12 +48,12 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each scorer a ROC curve of about a thousand points, with an area within 0.001 of exact."""
+    """Give each scorer a ROC curve of about a thousand points, and the area under it."""
     return evaluation.roc_curve(_labelled_scores(spark, data_dir), "ckd_risk", "score", ["scorer"])
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each scorer's confusion counts and accuracy at 0.5, beside that of the majority guess."""
+    """Give each scorer's confusion counts and accuracy at 0.5, beside the majority guess's."""
     return evaluation.confusion(_labelled_scores(spark, data_dir), "ckd_risk", "score", ["scorer"])
 
 
@@ -61,7 +64,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each scorer's calibration by exact decile, with the cases that upper deciles capture."""
+    """Check each scorer's calibration by exact decile, with the share of cases captured."""
     scores = _labelled_scores(spark, data_dir)
     return calibration.calibration_by_quantile(scores, "ckd_risk", "score", ["scorer"])
 
@@ -76,7 +79,8 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a scorer does badly: its AUC and accuracy by sex, by site and by activity band."""
     values = {"sex": "sex", "site_id": "site_id", "runner_cat": ACTIVITY_BANDS.label("weekly_km")}
     groups = records(
-        {"dimension": text(name), "group_label": group_label(value)} for name, value in values.items()
+        {"dimension": text(name), "group_label": group_label(value)}
+        for name, value in values.items()
     )
     scores = _labelled_scores(spark, data_dir, "sex", "site_id", "weekly_km")
     by = ["scorer", "dimension", "group_label"]
@@ -98,7 +102,8 @@ def tier_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
 def highest_risk_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each site its ten highest-risk subjects in the High tier under every scorer."""
     high = risk_tier(spark, data_dir).where(f"risk_tier = {text(RISK_TIERS.names[-1])}")
-    enrolled = high.join(read_table(spark, data_dir, "subjects", "subject_id", "site_id"), "subject_id")
+    subjects = read_table(spark, data_dir, "subjects", "subject_id", "site_id")
+    enrolled = high.join(subjects, "subject_id")
     return top_with_count(
         enrolled, ["scorer", "site_id"], ["score DESC", "subject_id"], FOLLOW_UPS_PER_SITE, "n_high"
     ).selectExpr("scorer", "site_id", "rank", "subject_id", "score", "n_high")

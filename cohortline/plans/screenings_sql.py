@@ -34,10 +34,12 @@ SELECT *, run_days_wk * run_km_session AS weekly_km FROM (
     FROM {_FORMS})"""
 
 TENURE_CAPPED_LEVEL = f"""
-SELECT screening_id, race_level + 0e0 AS claimed_level, {_CAPPED_LEVEL} AS race_level FROM {_FORMS}"""
+SELECT screening_id, race_level + 0e0 AS claimed_level, {_CAPPED_LEVEL} AS race_level
+FROM {_FORMS}"""
 
 CLINICAL_LABELS = f"""
-SELECT screening_id, (bmi >= 30)::INT AS obese, (sbp >= 130 OR dbp >= 80)::INT AS htn FROM {_FORMS}"""
+SELECT screening_id, (bmi >= 30)::INT AS obese, (sbp >= 130 OR dbp >= 80)::INT AS htn
+FROM {_FORMS}"""
 
 _MENTAL = "mental_score + 0.1e0 * run_days_wk + 0.05e0 * sleep_hrs - 0.1e0 * stress_score"
 _BMI = "bmi - 0.04e0 * weekly_km + 0.02e0 * age - 0.03e0 * fiber_g + 0.01e0 * sugar_g"
@@ -85,7 +87,8 @@ FROM adjusted"""
 SCREENINGS_TO_SUBJECTS = f"""
 WITH {_ADJUSTED}, labelled AS (
     SELECT *, (bmi >= 30)::INT AS obese, (sbp >= 130 OR dbp >= 80)::INT AS htn,
-        ({sigmoid(DIABETES_LOGIT + " + coalesce(diabetes_offset, 0)")} > 0.35e0)::INT AS diabetes_risk
+        ({sigmoid(DIABETES_LOGIT + " + coalesce(diabetes_offset, 0)")} > 0.35e0)::INT
+            AS diabetes_risk
     FROM adjusted
 ), complete AS (
     SELECT *, ({sigmoid(CKD_LOGIT + " + coalesce(ckd_offset, 0)")} > 0.3e0)::INT AS ckd_risk

@@ -22,6 +22,7 @@ def custom_study(
 ) -> DataFrame:
     """Run a study of your own on the subjects; by default the bundled study of hypertension."""
     if study is None:
-        study = Study.from_toml((files("cohortline.study") / "hypertension.toml").read_text("utf-8"))
+        definition = files("cohortline.study") / "hypertension.toml"
+        study = Study.from_toml(definition.read_text("utf-8"))
     subjects = read_stored(spark, data_dir, "subjects")
     return run_study(subjects, study, output_folder(spark, output_dir))

@@ -42,7 +42,9 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
 
     first = re.escape(next(iter(schema)))
     blank_or_header = rf"(?i)\A{_PADDING}(?:\z|{first}{_PADDING}(?:,|\z))"
-    fields = (f"{_PADDING}(?:{_NUMBER_PATTERNS[t]}|{_MISSING})?+{_PADDING}" for t in schema.values())
+    fields = (
+        f"{_PADDING}(?:{_NUMBER_PATTERNS[kind]}|{_MISSING})?+{_PADDING}" for kind in schema.values()
+    )
     well_formed = rf"(?i)\A{','.join(fields)}\z"
 
     kept = lines.columns
@@ -58,7 +60,11 @@ def parse_lines(lines: DataFrame, line: str, schema: Schema) -> DataFrame:
             for index, (name, kind) in enumerate(schema.items())
         ),
     )
-    fits_types = all_of(f"_fields[{i}] = '' OR {is_finite(f'double({name})')}" for i, name in enumerate(schema))
+    # A well-formed number can still be too large for its type.
+    fits_types = all_of(
+        f"_fields[{index}] = '' OR {is_finite(f'double({name})')}"
+        for index, name in enumerate(schema)
+    )
     judged = fence(typed).selectExpr(
         "*",
         f"""CASE WHEN {fits_types} THEN {text(ACCEPTED)}

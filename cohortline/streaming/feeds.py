@@ -42,7 +42,7 @@ def first_deliveries(batch: DataFrame, key: str, delivered: DataFrame | None) ->
 
 @dataclass(frozen=True)
 class FeedJob:
-    """Maintains the table ``folder/name`` from a stream, with its state in ``folder/name_state``."""
+    """Maintains the table ``folder/name`` from a stream, with state in ``folder/name_state``."""
 
     spark: SparkSession
     folder: str

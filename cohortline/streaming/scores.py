@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.bands import month_label
 from cohortline.functions.expressions import exprs
 from cohortline.functions.numeric import is_binary, percent
-from cohortline.operators.merge import having_keys
+from cohortline.operators.merge import having_keys, history_around
 from cohortline.operators.ordered import with_previous
 from cohortline.sources.versions import VERSION
 from cohortline.sources.workspace import output_folder
@@ -15,6 +15,7 @@ from cohortline.study.kidney import RISK_TIERS
 from cohortline.study.tables import SCHEMAS, SCORE_VERSION, VALID_SCORE, read_table, table_path
 
 _MOVES = "tier_changes"
+_SERIES = ["subject_id", "scorer"]
 _CELL = ["scorer", "month", "risk_tier"]
 
 
@@ -23,17 +24,13 @@ def _read_valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, name), SCHEMAS[name]).where(VALID_SCORE)
 
 
-def _of_scored_subjects(table: DataFrame, scores: DataFrame) -> DataFrame:
-    return having_keys(table, "subject_id", scores.select("subject_id").distinct(), scores.count())
-
-
 def stream_tier_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Record in ``tier_changes`` every move of a subject between the risk tiers of a scorer.
 
-    A late score takes its place in time, which can add, change or cancel the move of the score after
-    it. Each batch writes only its new moves and such revisions; ``read_tier_changes`` applies them.
+    A late score takes its place in time, which can add, change or cancel the move of the next
+    score. Each batch writes only new moves and such revisions; ``read_tier_changes`` applies them.
     """
     job = FeedJob(spark, output_folder(spark, output_dir), _MOVES)
     scores = job.state("scores")
@@ -43,7 +40,7 @@ def stream_tier_changes(
         arrived = scores.write(number, first_deliveries(batch, "score_id", earlier))
         series = arrived.selectExpr("*", "true AS is_new")
         if earlier is not None:
-            touched = _of_scored_subjects(earlier.drop(VERSION), arrived)
+            touched = history_around(earlier.drop(VERSION), arrived, _SERIES, SCORE_VERSION)
             series = series.unionByName(touched.selectExpr("*", "false AS is_new"))
         job.log.write(number, _changed_moves(series))
 
@@ -55,7 +52,7 @@ def _changed_moves(series: DataFrame) -> DataFrame:
     """The moves of new scores, and a revision for each old score that now follows a new one."""
     climb = f"{RISK_TIERS.level('score')} - {RISK_TIERS.level('previous.score')}"
     return (
-        with_previous(series, ["subject_id", "scorer"], SCORE_VERSION)
+        with_previous(series, _SERIES, SCORE_VERSION)
         .where(f"if(is_new, {climb} != 0, previous.is_new)")
         .selectExpr(
             "score_id",
@@ -94,7 +91,7 @@ def stream_calibration_monitor(
         _read_valid_scores(spark, data_dir),
         "score_id",
         _CELL,
-        terms=lambda scores: _calibration_totals(scores, _of_scored_subjects(labels, scores)),
+        terms=lambda scores: _calibration_totals(scores, labels),
         measures=[
             "n_scores",
             "n_labelled",
@@ -108,11 +105,11 @@ def stream_calibration_monitor(
 def _calibration_totals(scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Each subject's share of the totals of each cell.
 
-    Scores are summed per subject for both possible labels before the labels are joined, so a subject
-    with a flood of scores cannot skew the join.
+    Scores are summed per subject for both possible labels before the labels are joined, so a
+    subject with a flood of scores cannot skew the join.
     """
-    cell = exprs(f"{month_label('scored_at')} AS month", f"{RISK_TIERS.label('score')} AS risk_tier")
-    per_subject = scores.groupBy("subject_id", "scorer", *cell).agg(
+    cell = f"{month_label('scored_at')} AS month", f"{RISK_TIERS.label('score')} AS risk_tier"
+    per_subject = scores.groupBy("subject_id", "scorer", *exprs(*cell)).agg(
         *exprs(
             "count(*) AS n_scores",
             "sum(score) AS predicted",
@@ -120,6 +117,8 @@ def _calibration_totals(scores: DataFrame, labels: DataFrame) -> DataFrame:
             "sum(score * score) AS error_if_not",
         )
     )
+    scored = scores.select("subject_id").distinct()
+    labels = having_keys(labels, "subject_id", scored, at_most=scores.count())
     return per_subject.join(labels, "subject_id", "left").selectExpr(
         *_CELL,
         "n_scores",

@@ -3,7 +3,8 @@
 from cohortline.plans.common_sql import tier
 
 _SCORES = f"""(
-    SELECT DISTINCT *, {tier("score")} AS risk_tier FROM outside_scores WHERE score BETWEEN 0 AND 1)"""
+    SELECT DISTINCT *, {tier("score")} AS risk_tier
+    FROM outside_scores WHERE score BETWEEN 0 AND 1)"""
 
 TIER_CHANGES = f"""
 SELECT *, if(from_tier = 'Low' OR to_tier = 'High', 'up', 'down') AS direction FROM (

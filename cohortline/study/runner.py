@@ -71,11 +71,12 @@ def _model(cohort: DataFrame, study: Study, output_dir: str) -> tuple[Row, str]:
             figures = classifiers.compare_models(scores, list(probabilities), study.label, "_score")
             return publish(figures, output_dir, "model_comparison")
 
+        tiers = run_report(scored, study.tier_report)
         comparison, ranking, *_ = concurrently(
             spark,
             publish_comparison,
             lambda: publish(ranking, output_dir, "top_predictors"),
-            lambda: publish(run_report(scored, study.tier_report), output_dir, "risk_stratification"),
+            lambda: publish(tiers, output_dir, "risk_stratification"),
             lambda: publish(scored.selectExpr(*study.export), output_dir, "scored_export"),
         )
     figures = next(row for row in comparison.collect() if row.model == FOREST)

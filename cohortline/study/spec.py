@@ -85,7 +85,8 @@ class Study:
         groups = [key for report in self.reports.values() for key in report.by]
         uses = [
             ([self.key, *(column for column, _ in self.bands.values())], self.schema),
-            ([self.label, *self.features, *(column for column, _ in self.buckets.values())], columns),
+            ([self.label, *self.features], columns),
+            ([column for column, _ in self.buckets.values()], columns),
             ([measure.of for measure in (*reported, *self.subgroup_measures)], columns),
             (groups, {*columns, *self.buckets}),
             ([*self.export, *(measure.of for measure in self.tier_measures)], scored),

@@ -1,4 +1,4 @@
-"""The kidney study's input tables. Each is a Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The kidney study's input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -47,7 +47,7 @@ def test_the_bootstrap_agrees_with_the_normal_interval(spark, data_dir):
         assert (n_high, n_sedentary) == (len(p), len(q))
         assert gap == pytest.approx(100 * (p.mean() - q.mean()))
         assert error == pytest.approx(normal, rel=0.15)
-        assert (low, high) == pytest.approx((gap - 1.96 * normal, gap + 1.96 * normal), abs=normal / 2)
+        assert [gap - low, high - gap] == pytest.approx([1.96 * normal] * 2, abs=normal / 2)
 
 
 def test_adjusted_odds_ratios_maximise_the_likelihood(spark, cohort):
@@ -130,7 +130,8 @@ def test_site_models_reach_each_sites_minimum(spark, cohort):
 @pytest.mark.parametrize("rows_per_task", [0, 150])
 def test_large_groups_fitted_across_tasks_get_the_same_models(spark, rows_per_task):
     table = spark.range(1200, numPartitions=5).selectExpr(
-        "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'healthy' WHEN 2 THEN string(id % 7) ELSE 'hot' END g",
+        """CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 'healthy' WHEN 2 THEN string(id % 7)
+           ELSE 'hot' END AS g""",
         "randn(1) AS x",
         "0.1D AS constant",
         "if(g <=> 'healthy', 0, int(x + randn(2) > 0)) AS y",

@@ -48,7 +48,8 @@ def test_no_rows_give_no_area(spark):
 
 
 def test_the_area_is_exact(spark, groups):
-    found = dict(rows(evaluation.area_under_roc(_table(spark, groups), "y", "s", ["g"]), "g", "auc"))
+    areas = evaluation.area_under_roc(_table(spark, groups), "y", "s", ["g"])
+    found = dict(rows(areas, "g", "auc"))
     expected = {name: brute_force.auc(*pair) for name, pair in groups.items()}
     assert found == pytest.approx(expected, abs=1e-12)
 

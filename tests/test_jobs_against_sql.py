@@ -40,6 +40,7 @@ STATEMENTS = {
     features.log_features: features_sql.LOG_FEATURES,
     features.train_test_split: features_sql.TRAIN_TEST_SPLIT,
     features.assemble_features: features_sql.ASSEMBLE_FEATURES,
+    features.model_attrition: features_sql.MODEL_ATTRITION,
     features.standardize_features: features_sql.STANDARDIZE_FEATURES,
     equations.diabetes_score: equations_sql.DIABETES_SCORE,
     equations.ckd_score: equations_sql.CKD_SCORE,
@@ -66,6 +67,7 @@ STATEMENTS = {
     comparisons.activity_trend: comparisons_sql.ACTIVITY_TREND,
     comparisons.sleep_stress_interaction: comparisons_sql.SLEEP_STRESS_INTERACTION,
     comparisons.diet_effect_by_activity: comparisons_sql.DIET_EFFECT_BY_ACTIVITY,
+    comparisons.diet_effect_by_experience: comparisons_sql.DIET_EFFECT_BY_EXPERIENCE,
     comparisons.flag_odds_ratios: comparisons_sql.FLAG_ODDS_RATIOS,
     comparisons.standardized_prevalence: comparisons_sql.STANDARDIZED_PREVALENCE,
     scorers.risk_tier: scorers_sql.RISK_TIER,

@@ -1,6 +1,7 @@
 """The classifiers against exact minimisers, their own tables and held-out accuracy."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -102,7 +103,7 @@ def test_the_regression_minimises_its_objective(spark, data_dir, train):
 def test_the_table_of_nodes_is_a_sound_forest(nodes, train, held_out, forest_risks):
     assert {tree for tree, _ in nodes} == set(range(50))
     for (tree, number), node in nodes.items():
-        children = [nodes[key] for key in ((tree, 2 * number), (tree, 2 * number + 1)) if key in nodes]
+        children = [nodes[tree, k] for k in (2 * number, 2 * number + 1) if (tree, k) in nodes]
         assert number < 2**7 and (number == 1 or (tree, number // 2) in nodes)
         assert (node.feature is None) == (node.threshold is None) == (len(children) != 2)
         if children:
@@ -182,7 +183,8 @@ def test_the_export_replaces_an_earlier_one(spark, data_dir, held_out, forest_ri
 
 
 def test_the_saved_forest_scores_everyone_it_can(spark, data_dir, held_out, forest_risks, tmp_path):
-    found = _local(models.score_all_subjects(spark, data_dir, str(tmp_path))).set_index("subject_id")
+    found = _local(models.score_all_subjects(spark, data_dir, str(tmp_path)))
+    found = found.set_index("subject_id")
     sides = run_sql(features_sql.TRAIN_TEST_SPLIT, data_dir).to_pandas().set_index("subject_id")
     complete = run_sql(features_sql.ASSEMBLE_FEATURES, data_dir)["subject_id"].to_pylist()
 
@@ -214,7 +216,7 @@ def test_feature_groups_match_the_exact_minimisers(spark, data_dir, train, held_
 
 def test_cross_validation_matches_the_exact_minimisers(spark, data_dir, train):
     found = rows(models.penalty_cross_validation(spark, data_dir))
-    assert [row[:2] for row in found] == [(p, k) for p in ("0.001", "0.01", "0.1") for k in range(5)]
+    assert [row[:2] for row in found] == list(product(["0.001", "0.01", "0.1"], range(5)))
     for penalty, fold, n_fit, n_held, *figures in found:
         fitting, judged = train[train.draw % 5 != fold], train[train.draw % 5 == fold]
         expected = _exact_figures(fitting, judged, penalty=float(penalty))
@@ -224,7 +226,8 @@ def test_cross_validation_matches_the_exact_minimisers(spark, data_dir, train):
 
 def test_candidates_without_both_classes_or_held_out_rows_get_no_figures(spark):
     # Part 0 has both classes and part 1 only cases. The second feature varies only in part 1.
-    data = [(0, x % 5, 0.1, int(x % 5 > x % 3)) for x in range(30)] + [(1, 4, 7.0, 1), (1, 3, 9.0, 1)]
+    data = [(0, x % 5, 0.1, int(x % 5 > x % 3)) for x in range(30)]
+    data += [(1, 4, 7.0, 1), (1, 3, 9.0, 1)]
     table = small_table(spark, data, "part int, a double, b double, y int")
     candidates = [Candidate(["a", "b"], STUDY.logistic, held_out) for held_out in range(3)]
     one_class, judged, nobody, without_b = judge_candidates(
@@ -255,6 +258,11 @@ def test_training_without_cases_scores_everyone_zero(spark, small_dir):
         assert set(rows(scored, "ckd_pred_prob", "risk_tier")) == {(0.0, "Low")}
 
 
-def test_training_without_rows_is_a_clear_error(spark, empty_dir):
+def test_a_regression_without_rows_keeps_its_terms(spark, empty_dir):
+    terms = models.logistic_model(spark, empty_dir)
+    assert rows(terms, "n_train", "coefficient") == [(0, None)] * 30
+
+
+def test_a_forest_without_rows_is_a_clear_error(spark, empty_dir):
     with pytest.raises(classifiers.NoTrainingRowsError, match="ckd_risk"):
         models.forest_model(spark, empty_dir)
