@@ -1,5 +1,6 @@
 """Glue between SQL expression text and the DataFrame API."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ def text(value: str) -> str:
 
 def double(value: float) -> str:
     """A double literal that keeps every bit. Spark would read a bare ``0.5`` as a decimal."""
-    return f"{float(value)!r}D"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def doubles(values: Iterable[str]) -> str:

@@ -23,7 +23,7 @@ from cohortline.operators.evaluation import area_under_roc, is_correct
 from cohortline.operators.features import is_complete
 from cohortline.session import concurrently
 from cohortline.sources.tables import small_table
-from cohortline.sources.workspace import persisted
+from cohortline.sources.workspace import output_folder, persisted
 
 _RAW, _SCALED, _PROBABILITIES = "_features_raw", "_features", "_probabilities"
 _COLUMNS = {
@@ -34,8 +34,10 @@ _COLUMNS = {
     "predictionCol": "_prediction",
 }
 
-_ROWS_PER_PARTITION = 1_000_000
-_PARTITION_STEP = 8
+# A forest's partitions come in multiples of eight. Every one sends statistics for all open nodes to
+# every other, so beyond a point it is the partitions that grow and not their number.
+_ROWS_PER_PARTITION = 250_000
+_MAX_PARTITIONS = 32_768
 
 
 class NoTrainingRowsError(ValueError):
@@ -116,8 +118,8 @@ def in_repeatable_order(df: DataFrame, key: str, expected_rows: float) -> DataFr
     MLlib seeds its bootstrap by partition and draws in row order. Without a fixed arrangement the
     forest would change with the file layout, and a recomputed partition would get other draws.
     """
-    steps = max(1, math.ceil(expected_rows / _ROWS_PER_PARTITION / _PARTITION_STEP))
-    return df.repartition(steps * _PARTITION_STEP, key).sortWithinPartitions(key)
+    partitions = 8 * max(1, math.ceil(expected_rows / _ROWS_PER_PARTITION / 8))
+    return df.repartition(min(partitions, _MAX_PARTITIONS), key).sortWithinPartitions(key)
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -213,14 +215,15 @@ def top_features(importance: DataFrame, count: int) -> DataFrame:
     return ranked.where(f"rank <= {count}")
 
 
-def forest_nodes(spark: SparkSession, model: PipelineModel, folder: str) -> DataFrame:
+def forest_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A forest as a table. Node k has the children 2k (feature <= threshold) and 2k + 1.
 
     Python has no access to the nodes of a fitted forest, so they are read from a copy that is saved
-    to ``folder/trees``.
+    in the shared folder.
     """
-    model.stages[-1].write().overwrite().save(f"{folder}/trees")
-    saved = spark.read.parquet(f"{folder}/trees/data").selectExpr(
+    folder = output_folder(spark)
+    model.stages[-1].save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr(
         "treeID",
         "nodeData.id",
         "nodeData.leftChild",

@@ -22,7 +22,7 @@ from cohortline.operators.shared_fits import (
 from cohortline.sources.tables import ddl, small_table
 from cohortline.sources.workspace import persisted
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def fit_by_group(
@@ -52,7 +52,7 @@ def fit_by_group(
 
     # At most n / limit groups can exceed the limit, which bounds what is collected and broadcast.
     limit = max(rows_per_task, scaling.n // max_shared_fits(len(terms)))
-    sizes = rows.groupBy(group).agg(*exprs("count(*) AS n", f"count_if(_label = 1) AS cases"))
+    sizes = rows.groupBy(group).agg(*exprs("count(*) AS n", "count_if(_label = 1) AS cases"))
     large = sizes.where(f"n > {limit}").collect() if scaling.n > limit else []
     if not large:
         return _fit_in_tasks(rows, group, terms, settings, schema)

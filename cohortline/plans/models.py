@@ -36,10 +36,9 @@ def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.regression_terms(train, FEATURES, STUDY.label, STUDY.logistic)
 
 
-def forest_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the random forest for kidney risk and give its trees as a table of nodes."""
-    forest = STUDY.fit_forest(read_cohort(spark, data_dir))
-    return classifiers.forest_nodes(spark, forest, output_folder(spark, output_dir))
+    return classifiers.forest_nodes(spark, STUDY.fit_forest(read_cohort(spark, data_dir)))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

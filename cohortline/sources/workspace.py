@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     cluster must have the setting, because its executors share no local disk.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if current is None or urlparse(configured or "").path not in current:
         context.setCheckpointDir(configured or _local_folder(context.master))
     return context.getCheckpointDir()
 

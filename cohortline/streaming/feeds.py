@@ -1,10 +1,12 @@
 """Reading a feed of Parquet files as a stream, and the state of a job that works through one."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs
 from cohortline.operators.merge import having_keys
@@ -15,6 +17,8 @@ from cohortline.sources.workspace import persisted
 BYTES_PER_BATCH = 256 * 2**30
 """A backlog is worked off in batches of this size, which bounds the work that a crash can cost."""
 
+_BEFORE_ANY_BATCH = -1
+
 
 def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Stream a Parquet file, or a folder that gains such files, under a declared schema."""
@@ -24,20 +28,23 @@ def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(reader.parquet(pattern), schema)
 
 
-def first_deliveries(batch: DataFrame, key: str, delivered: DataFrame | None) -> DataFrame:
-    """One row for each whole-number ``key`` of the batch that ``delivered`` does not hold.
+@contextmanager
+def first_deliveries(
+    batch: DataFrame, key: str, delivered: DataFrame | None
+) -> Iterator[DataFrame]:
+    """Provide one row for each whole-number ``key`` of the batch that ``delivered`` does not hold.
 
     Copies within the batch are combined before the shuffle. Of the earlier deliveries only the key
     column is read, and only the row groups that overlap the batch's range of keys.
     """
-    fresh = batch.dropDuplicates([key])
+    distinct = batch.dropDuplicates([key])
     if delivered is None:
-        return fresh
-    count, low, high = batch.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-    if count == 0:
-        return fresh
-    nearby = delivered.select(key).where(f"{key} >= {low} AND {key} <= {high}")
-    return fresh.join(having_keys(nearby, key, batch.select(key).distinct(), count), key, "anti")
+        yield distinct
+        return
+    with persisted(batch.select(key).distinct()) as keys:
+        count, low, high = keys.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+        nearby = delivered.select(key).where(F.col(key).between(low, high))
+        yield distinct.join(having_keys(nearby, key, keys, count), key, "anti")
 
 
 @dataclass(frozen=True)
@@ -72,8 +79,8 @@ class FeedJob:
         finally:
             query.stop()
         # A feed that has no files yet runs no batch, but its readers still need a table.
-        if not written.versions():
-            apply(small_table(self.spark, [], stream.schema.toDDL()), -1)
+        if written.versions() in ([], [_BEFORE_ANY_BATCH]):
+            apply(small_table(self.spark, [], stream.schema.toDDL()), _BEFORE_ANY_BATCH)
 
     def append_once(
         self,
@@ -84,8 +91,8 @@ class FeedJob:
         """Append each ``key`` of the stream once, after ``transform``; return the whole table."""
 
         def apply(batch: DataFrame, number: int) -> None:
-            fresh = first_deliveries(batch, key, self.log.history(before=number))
-            self.log.write(number, transform(fresh))
+            with first_deliveries(batch, key, self.log.history(before=number)) as fresh:
+                self.log.write(number, transform(fresh))
 
         self.catch_up(stream, apply, self.log)
         return self.log.history().drop(VERSION)
@@ -106,7 +113,8 @@ class FeedJob:
         delivered, sums = self.state("delivered"), self.state("sums")
 
         def apply(batch: DataFrame, number: int) -> None:
-            with persisted(first_deliveries(batch, key, delivered.history(before=number))) as fresh:
+            earlier = delivered.history(before=number)
+            with first_deliveries(batch, key, earlier) as fresh, persisted(fresh):
                 delivered.write(number, fresh.select(key).sortWithinPartitions(key))
                 amounts, before = terms(fresh), sums.latest(before=number)
                 amounts = amounts if before is None else amounts.unionByName(before)

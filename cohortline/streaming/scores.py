@@ -37,7 +37,8 @@ def stream_tier_changes(
 
     def apply(batch: DataFrame, number: int) -> None:
         earlier = scores.history(before=number)
-        arrived = scores.write(number, first_deliveries(batch, "score_id", earlier))
+        with first_deliveries(batch, "score_id", earlier) as fresh:
+            arrived = scores.write(number, fresh)
         series = arrived.selectExpr("*", "true AS is_new")
         if earlier is not None:
             touched = history_around(earlier.drop(VERSION), arrived, _SERIES, SCORE_VERSION)

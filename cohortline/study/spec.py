@@ -33,8 +33,9 @@ class Study:
     """Everything that sets one study apart from another. Conditions and formulas are Spark SQL.
 
     Attributes:
-        key: The column that identifies a subject.
-        schema: The input columns with their types, the key included.
+        key: The column that identifies a subject. For a table without one, derive it with a formula
+            such as ``xxhash64(age, bmi, ...)``; equal records then share a side of the split.
+        schema: The input columns with their types.
         stored_names: The input's own names for declared columns, where they differ.
         bands: Derived labels, each with the column it reads and its bands.
         flags: Derived 0/1 columns, each with its condition.
@@ -84,8 +85,8 @@ class Study:
         reported = [measure for report in self.reports.values() for measure in report.measures]
         groups = [key for report in self.reports.values() for key in report.by]
         uses = [
-            ([self.key, *(column for column, _ in self.bands.values())], self.schema),
-            ([self.label, *self.features], columns),
+            ([column for column, _ in self.bands.values()], self.schema),
+            ([self.key, self.label, *self.features], columns),
             ([column for column, _ in self.buckets.values()], columns),
             ([measure.of for measure in (*reported, *self.subgroup_measures)], columns),
             (groups, {*columns, *self.buckets}),

@@ -26,7 +26,7 @@ def evaluate(spark):
 def test_literals_survive_the_parser(evaluate):
     awkward = "it's 100% \\ <20km/wk"
     assert evaluate(text(awkward), [0]) == [awkward]
-    for value in (0.1 + 0.2, -1e-300, 1e22):
+    for value in (0.1 + 0.2, -1e-300, 1e22, -inf):
         assert evaluate(f"x - {double(value)}", [0]) == [-value]
 
 

@@ -86,19 +86,9 @@ STATEMENTS = {
     scores.stream_calibration_monitor: scores_sql.MONTHLY_CALIBRATION,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-
-@each_job
-def test_on_the_sample_cohort(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
-
-
-@each_job
-def test_on_hostile_tables(spark, hostile_dir, job):
-    assert_matches_sql(job(spark, hostile_dir), STATEMENTS[job], hostile_dir)
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("tables", ["data_dir", "hostile_dir", "empty_dir"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_job_matches_its_statement(spark, request, job, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)

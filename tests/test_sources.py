@@ -83,20 +83,21 @@ def test_default_outputs_go_to_new_folders_under_the_configured_one(spark):
     assert Path(first.removeprefix("file:")).is_relative_to(configured)
 
 
-def _session_without_checkpoints(master, configured):
+def _cluster_session(configured, current):
     session = Mock()
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = current
     session.conf.get.return_value = configured
     return session
 
 
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_session_without_checkpoints("yarn", None))
+        shared_folder(_cluster_session(configured=None, current=None))
 
 
-def test_a_folder_named_after_start_up_is_used():
-    session = _session_without_checkpoints("yarn", "hdfs:///shared")
+@pytest.mark.parametrize("current", [None, "hdfs://cluster/elsewhere/1"])
+def test_a_folder_named_after_start_up_is_used(current):
+    session = _cluster_session("hdfs:///shared", current)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")

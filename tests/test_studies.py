@@ -9,7 +9,7 @@ from cohortline.jobs import JOBS
 from cohortline.operators.reports import Measure, Report
 from cohortline.plans import comparisons_sql, reports_sql, studies
 from cohortline.sources.tables import MissingColumnsError
-from cohortline.study.kidney import STUDY
+from cohortline.study.kidney import COLUMNS, STUDY
 from cohortline.study.runner import run_study
 from cohortline.study.tables import read_stored
 from tests import brute_force
@@ -90,6 +90,16 @@ def test_a_faulty_study_is_refused_when_it_is_defined(change, complaint):
         replace(STUDY, **change)
 
 
+def test_a_table_without_a_key_is_split_by_its_contents(spark, small_dir):
+    formulas = {**STUDY.formulas, "record": f"xxhash64({', '.join(COLUMNS)})"}
+    study = replace(STUDY, key="record", schema=COLUMNS, formulas=formulas)
+    records = read_stored(spark, small_dir, "subjects").drop("subject_id")
+    twice = study.load(records.union(records))
+    train, test = rows(study.training_rows(twice)), rows(study.held_out_rows(twice))
+    assert not set(train) & set(test)
+    assert len(train) / (len(train) + len(test)) == pytest.approx(0.8, abs=0.04)
+
+
 def test_a_study_of_any_table_from_the_command_line(spark, tmp_path):
     pumps = spark.range(600).selectExpr(
         "concat('pump-', id) AS serial",
