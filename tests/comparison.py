@@ -1,5 +1,7 @@
 """Comparing results without regard to row order."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(result.toArrow(), run_sql(statement, data_dir))
 
 
+def check_each(cases: Iterable, check: Callable) -> None:
+    """Check all cases side by side, as tiny Spark jobs mostly wait. A failure names its case."""
+    with ThreadPoolExecutor() as pool:
+        outcomes = {case: pool.submit(check, case) for case in cases}
+    for case, outcome in outcomes.items():
+        if error := outcome.exception():
+            error.add_note(f"case: {case}")
+            raise error
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the chosen columns of them, as tuples in ascending order with nulls first."""
     chosen = df.select(*columns) if columns else df

@@ -1,7 +1,7 @@
 """Streams and merges give the same result however the feed is batched, repeated or interrupted."""
 
 from datetime import datetime
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,7 @@ from cohortline.study.kidney import STUDY
 from cohortline.study.spec import Study
 from cohortline.study.tables import read_cohort, read_stored, read_table
 from tests import brute_force, made_up
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import assert_matches_sql, check_each, rows
 
 JOBS = {
     updates.stream_enrich_updates: ("subject_updates", updates_sql.ENRICHED_UPDATES),
@@ -25,8 +25,6 @@ JOBS = {
     ingest.merge_subject_updates: ("subject_updates", ingest_sql.MERGE_SUBJECT_UPDATES),
 }
 
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-
 
 class Crash(Exception):
     """A failure that the test injects."""
@@ -37,29 +35,38 @@ def folders(tmp_path):
     return str(tmp_path / "data"), str(tmp_path / "output")
 
 
-def _deliveries(data_dir, feed, parts):
-    """Store the subjects, and return the feed's rows cut into files that have yet to arrive."""
-    tables = made_up.hostile_tables(seed=2, size=120)
-    made_up.add_file(data_dir, "subjects", tables["subjects"])
-    return [tables[feed][part::parts] for part in range(parts)]
+class Trial:
+    """One job with folders of its own, stored subjects, and a feed that has yet to arrive."""
+
+    def __init__(self, spark, folder, job):
+        tables = made_up.hostile_tables(seed=2, size=120)
+        self.spark, self.job, self.folder = spark, job, folder / job.__name__
+        self.feed, self.statement = JOBS[job]
+        self.waiting = tables[self.feed]
+        made_up.add_file(self.folder, "subjects", tables["subjects"])
+        (self.folder / f"{self.feed}.parquet").mkdir()
+
+    def deliver(self, part):
+        made_up.add_file(self.folder, self.feed, self.waiting[part])
+
+    def run(self):
+        return self.job(self.spark, str(self.folder), str(self.folder / "output"))
+
+    def run_and_check(self):
+        assert_matches_sql(self.run(), self.statement, str(self.folder))
 
 
-@each_job
-def test_the_result_is_current_after_every_delivery(spark, folders, job, monkeypatch):
-    (data_dir, output_dir), (feed, statement) = folders, JOBS[job]
-    first, second, third = _deliveries(data_dir, feed, 3)
-    for delivery, broadcast_limit in [(first, 10**6), (second, 10**6), (third + first, 0)]:
+def test_results_are_current_after_every_delivery(spark, tmp_path, monkeypatch):
+    trials = {job: Trial(spark, tmp_path, job) for job in JOBS}
+    first, second, third = (slice(start, None, 3) for start in range(3))
+    for parts, broadcast_limit in [([first], 999), ([second], 999), ([third, first], 0), ([], 0)]:
         monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_limit)
-        made_up.add_file(data_dir, feed, delivery)
-        assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
-    assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
+        for trial, part in product(trials.values(), parts):
+            trial.deliver(part)
+        check_each(JOBS, lambda job: trials[job].run_and_check())
 
 
-@each_job
-def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, folders, job, monkeypatch):
-    (data_dir, output_dir), (feed, statement) = folders, JOBS[job]
-    for delivery in _deliveries(data_dir, feed, 2):
-        made_up.add_file(data_dir, feed, delivery)
+def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
     write, survived = VersionedTable.write, set()
 
     def write_and_crash_once(table, version, df):
@@ -69,26 +76,31 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, folders, job,
             raise Crash("injected crash")
         return written
 
+    def check(job):
+        trial = Trial(spark, tmp_path, job)
+        trial.deliver(slice(0, None, 2))
+        trial.deliver(slice(1, None, 2))
+        for crashes in count():
+            try:
+                trial.run_and_check()
+                break
+            except (Crash, StreamingQueryException) as error:
+                assert "injected crash" in str(error)
+        assert crashes >= 2
+
     monkeypatch.setattr(VersionedTable, "write", write_and_crash_once)
     monkeypatch.setattr(feeds, "BYTES_PER_BATCH", 1)
-    for crashes in count():
-        try:
-            result = job(spark, data_dir, output_dir)
-            break
-        except (Crash, StreamingQueryException) as error:
-            assert "injected crash" in str(error)
-    assert crashes >= 2
-    assert_matches_sql(result, statement, data_dir)
-
-
-@pytest.mark.parametrize("job", list(JOBS)[:-1], ids=lambda job: job.__name__)
-def test_a_stream_can_start_before_its_first_file(spark, folders, job, tmp_path):
-    (data_dir, output_dir), (feed, statement) = folders, JOBS[job]
-    (delivery,) = _deliveries(data_dir, feed, 1)
-    (tmp_path / "data" / f"{feed}.parquet").mkdir()
-    assert job(spark, data_dir, output_dir).isEmpty() == (job != updates.stream_activity_outcomes)
-    made_up.add_file(data_dir, feed, delivery)
-    assert_matches_sql(job(spark, data_dir, output_dir), statement, data_dir)
+    check_each(JOBS, check)
+
+
+def test_streams_can_start_before_their_first_file(spark, tmp_path):
+    def check(job):
+        trial = Trial(spark, tmp_path, job)
+        assert trial.run().isEmpty() == (job != updates.stream_activity_outcomes)
+        trial.deliver(slice(None))
+        trial.run_and_check()
+
+    check_each(JOBS.keys() - {ingest.merge_subject_updates}, check)
 
 
 def test_late_scores_add_change_and_cancel_moves(spark, folders):

@@ -19,7 +19,7 @@ from cohortline.plans import (
     screenings_sql,
 )
 from cohortline.streaming import scores, scores_sql, updates, updates_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, check_each
 
 STATEMENTS = {
     ingest.typed_ingest: ingest_sql.TYPED_INGEST,
@@ -87,8 +87,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "hostile_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_the_job_matches_its_statement(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+def test_on_sample_hostile_and_empty_tables(spark, data_dir, hostile_dir, empty_dir, job):
+    def check(folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    check_each([data_dir, hostile_dir, empty_dir], check)
