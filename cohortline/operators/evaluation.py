@@ -97,25 +97,26 @@ def sweep_thresholds(df: DataFrame, label: str, score: str, by: Sequence[str]) -
     """
     nearest = f"int(rint({score} * 100))"
     binned = with_exprs(df, {"_missed_from": f"{nearest} + int({score} > {nearest} / 100D)"})
-    bins = (
-        class_counts(binned, label, [*by, "_missed_from"])
-        .groupBy(*by)
-        .agg(F.expr("collect_list(struct(_missed_from, positives, negatives)) AS _bins"))
+    upward, whole = so_far(by, ["_missed_from"]), over(by)
+    # A bin stands for the thresholds up to the next bin, and the first also for those below it.
+    bins = class_counts(binned, label, [*by, "_missed_from"]).selectExpr(
+        *by,
+        "_missed_from",
+        f"if(count(*) {upward} = 1, 0, _missed_from) AS _low",
+        f"lead(_missed_from, 1, 101) {over(by, ['_missed_from'])} - 1 AS _high",
+        *(f"sum({kind}) {upward} AS _missed_{kind}" for kind in ("positives", "negatives")),
+        *(f"sum({kind}) {whole} AS _all_{kind}" for kind in ("positives", "negatives")),
     )
-
-    def count(kind: str, comparison: str) -> str:
-        term = f"if(bin._missed_from {comparison} threshold_pct, bin.{kind}, 0)"
-        return f"aggregate(_bins, 0L, (total, bin) -> total + {term})"
-
+    reached = "int(threshold_pct >= _missed_from)"
     return (
-        bins.selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")
+        bins.selectExpr("*", "explode(sequence(_low, _high)) AS threshold_pct")
         .selectExpr(
             *by,
             "threshold_pct",
-            f"{count('positives', '>')} AS tp",
-            f"{count('negatives', '>')} AS fp",
-            f"{count('positives', '<=')} AS fn",
-            f"{count('negatives', '<=')} AS tn",
+            f"_all_positives - {reached} * _missed_positives AS tp",
+            f"_all_negatives - {reached} * _missed_negatives AS fp",
+            f"{reached} * _missed_positives AS fn",
+            f"{reached} * _missed_negatives AS tn",
         )
         .selectExpr(
             "*",

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs
 from cohortline.operators.merge import having_keys
-from cohortline.sources.tables import Schema, conform, ddl, publish, small_table
+from cohortline.sources.tables import Schema, conform, ddl, publish, require_columns, small_table
 from cohortline.sources.versions import VERSION, VersionedTable
 from cohortline.sources.workspace import persisted
 
@@ -22,10 +23,17 @@ _BEFORE_ANY_BATCH = -1
 
 def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Stream a Parquet file, or a folder that gains such files, under a declared schema."""
+    try:
+        require_columns(spark.read.parquet(path), schema)
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files_yet:
+            raise
     # The file source takes a plain path only if it is a folder, but a pattern may match either.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return conform(reader.parquet(pattern), schema)
+    # By default it would also skip a file whose timestamp is a week older than the newest.
+    reader = spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+    return conform(reader.schema(ddl(schema)).parquet(pattern), schema)
 
 
 @contextmanager

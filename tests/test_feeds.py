@@ -1,18 +1,20 @@
 """Streams and merges give the same result however the feed is batched, repeated or interrupted."""
 
+import os
 from datetime import datetime
 from itertools import count, product
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cohortline.operators import merge
 from cohortline.plans import ingest, ingest_sql
+from cohortline.sources.tables import MissingColumnsError
 from cohortline.sources.versions import VersionedTable
 from cohortline.streaming import feeds, scores, scores_sql, updates, updates_sql
 from cohortline.study.kidney import STUDY
 from cohortline.study.spec import Study
-from cohortline.study.tables import read_cohort, read_stored, read_table
+from cohortline.study.tables import read_cohort, read_stored, read_table, table_path
 from tests import brute_force, made_up
 from tests.comparison import assert_matches_sql, check_each, rows
 
@@ -103,6 +105,24 @@ def test_streams_can_start_before_their_first_file(spark, tmp_path):
     check_each(JOBS.keys() - {ingest.merge_subject_updates}, check)
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    trial = Trial(spark, tmp_path, updates.stream_enrich_updates)
+    trial.deliver(slice(0, None, 2))
+    trial.run()
+    trial.deliver(slice(1, None, 2))
+    os.utime(max((trial.folder / f"{trial.feed}.parquet").iterdir()), (10**9, 10**9))
+    trial.run_and_check()
+
+
+def test_a_missing_feed_or_column_is_an_error(spark, small_dir, folders):
+    with pytest.raises(AnalysisException, match="outside_scores"):
+        scores.stream_tier_changes(spark, *folders)
+    partial = read_stored(spark, small_dir, "outside_scores").drop("scored_at")
+    partial.write.parquet(table_path(folders[0], "outside_scores"))
+    with pytest.raises(MissingColumnsError, match="scored_at"):
+        scores.stream_tier_changes(spark, *folders)
+
+
 def test_late_scores_add_change_and_cancel_moves(spark, folders):
     def deliver(*scores_by_day):
         base = {"subject_id": 1, "scorer": "made up"}
