@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.jobs import JOBS
 from cohortline.session import open_session
 from cohortline.sources.tables import publish
+from cohortline.study.definition import study_from_toml
 from cohortline.study.runner import run_study
-from cohortline.study.spec import Study
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +42,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    study = Study.from_toml(options.definition.read_text("utf-8"))
+    study = study_from_toml(options.definition.read_text("utf-8"))
     table = spark.read.load(options.table, format=options.format, header=True)
     return run_study(table, study, options.output)
 

@@ -65,7 +65,10 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _batch_moments(values: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The moments of each pair, from a matrix with one line per column and NaN where missing."""
+    """The moments of each pair, from a matrix with one line per column and NaN where missing.
+
+    Entry (i, j) of each product sums column i over the rows on which column j is known too.
+    """
     known = np.isfinite(values)
     mask = known.astype(float)
     origin = np.nan_to_num(values[np.arange(len(values)), known.argmax(axis=1)], posinf=0, neginf=0)

@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortline.functions.expressions import all_of, double, doubles, exprs, fence
+from cohortline.functions.numeric import is_finite
 
 
 def is_complete(features: Iterable[str]) -> str:
-    """True where no feature is null."""
-    return all_of(f"{name} IS NOT NULL" for name in features)
+    """True where every feature is a finite number."""
+    return all_of(is_finite(f"double({name})") for name in features)
 
 
 def drop_incomplete(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Every report is finished from *totals*: a group's row count, and each column's sum and number of
 known values. Totals can be added and subtracted. That lets tasks combine rows before the shuffle,
-one scan feed many reports, and a stream keep a report current without reading the cohort again.
+one scan feed many reports, and a stream keep a report current from the rows that changed.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -165,7 +165,8 @@ def run_reports(df: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
     """Many reports from one scan, as a long table with a row for each cell.
 
     The columns are ``report``, ``position``, ``group_label`` (the group values joined by '/', or
-    'all'), ``measure`` and ``value``.
+    'all'), ``measure`` and ``value``. The scan yields totals by the groups of all reports together.
+    Each of those few rows is then copied once per report, without the groups that the report lacks.
     """
     keys = list(dict.fromkeys(key for report in reports.values() for key in report.by))
     measures = [measure for report in reports.values() for measure in report.measures]
@@ -178,7 +179,7 @@ def run_reports(df: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
         cells.selectExpr(f"inline({groups})", *total_aggregates(measures)), ["_report", *keys]
     )
 
-    def per_report(expression) -> str:
+    def per_report(expression: Callable[[Report], str]) -> str:
         branches = (f"WHEN {text(name)} THEN {expression(r)}" for name, r in reports.items())
         return f"CASE _report {' '.join(branches)} END"
 

@@ -5,6 +5,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.sources.workspace import output_folder
+from cohortline.study.definition import study_from_toml
 from cohortline.study.kidney import STUDY
 from cohortline.study.runner import run_study
 from cohortline.study.spec import Study
@@ -23,6 +24,6 @@ def custom_study(
     """Run a study of your own on the subjects; by default the bundled study of hypertension."""
     if study is None:
         definition = files("cohortline.study") / "hypertension.toml"
-        study = Study.from_toml(definition.read_text("utf-8"))
+        study = study_from_toml(definition.read_text("utf-8"))
     subjects = read_stored(spark, data_dir, "subjects")
     return run_study(subjects, study, output_folder(spark, output_dir))

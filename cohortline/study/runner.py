@@ -1,13 +1,16 @@
 """Running a whole study, from the subject table to its published outputs."""
 
-from pyspark.sql import DataFrame, Row
+from typing import Any
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from cohortline.functions.numeric import percent, rounded
 from cohortline.operators import classifiers
 from cohortline.operators.reports import measured_columns, run_report, run_reports
 from cohortline.operators.subgroups import compare
 from cohortline.session import concurrently
-from cohortline.sources.tables import publish, small_table
+from cohortline.sources.tables import ddl, publish, small_table
 from cohortline.sources.workspace import persisted
 from cohortline.study.spec import TIER, Study
 
@@ -19,27 +22,30 @@ def run_study(table: DataFrame, study: Study, output_dir: str) -> DataFrame:
 
     These Parquet tables are written under ``output_dir``: ``exploratory_report``,
     ``subgroup_profile``, ``model_comparison``, ``top_predictors``, ``risk_stratification``,
-    ``scored_export`` and, last of all, ``study_summary``. Each replaces an earlier one, so a rerun
-    leaves one complete set. The descriptive work runs while the models train.
+    ``scored_export`` and ``study_summary``. Each replaces an earlier one. The summary is emptied
+    first and filled last, so it has a row only while the other tables form one complete set.
     """
-    spark = table.sparkSession
-    cohort = study.load(table)
-    (forest, top_predictor), sizes = concurrently(
+    spark, cohort = table.sparkSession, study.load(table)
+    columns = {
+        "total_records": "bigint",
+        **dict.fromkeys(study.summary_shares, "double"),
+        "train_n": "bigint",
+        "test_n": "bigint",
+        "rf_auc": "double",
+        "rf_accuracy": "double",
+        "top_predictor": "string",
+    }
+    publish(small_table(spark, [], ddl(columns)), output_dir, "study_summary")
+    modelled, described = concurrently(
         spark,
         lambda: _model(cohort, study, output_dir),
         lambda: _describe(cohort, study, output_dir),
     )
-    shares = "".join(f"{name} double, " for name in study.summary_shares)
-    summary = small_table(
-        spark,
-        [(*sizes, forest.auc, forest.accuracy, top_predictor)],
-        f"total_records bigint, {shares}train_n bigint, test_n bigint, "
-        "rf_auc double, rf_accuracy double, top_predictor string",
-    )
-    return publish(summary, output_dir, "study_summary")
+    summary = [(described | modelled)[name] for name in columns]
+    return publish(small_table(spark, [summary], ddl(columns)), output_dir, "study_summary")
 
 
-def _describe(cohort: DataFrame, study: Study, output_dir: str) -> Row:
+def _describe(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any]:
     """Publish the reports and the subgroup profile; return the summary's counts and shares."""
     if study.reports:
         reports = run_reports(study.with_buckets(cohort), study.reports)
@@ -47,37 +53,50 @@ def _describe(cohort: DataFrame, study: Study, output_dir: str) -> Row:
     if study.subgroups:
         profile = compare(cohort, study.subgroups, study.subgroup_measures)
         publish(profile, output_dir, "subgroup_profile")
-    shares = (percent(f"count_if({test})", "count(*)") for test in study.summary_shares.values())
-    train_n = f"count_if({study.split.is_train(study.key)})"
-    return cohort.selectExpr(
-        "count(*)", *(rounded(share, 1) for share in shares), train_n, f"count(*) - {train_n}"
-    ).first()
+    sizes = cohort.selectExpr(
+        "count(*) AS total_records",
+        f"count_if({study.split.is_train(study.key)}) AS train_n",
+        "total_records - train_n AS test_n",
+        *(
+            f"{rounded(percent(f'count_if({condition})', 'count(*)'), 1)} AS {name}"
+            for name, condition in study.summary_shares.items()
+        ),
+    )
+    return sizes.first().asDict()
 
 
-def _model(cohort: DataFrame, study: Study, output_dir: str) -> tuple[Row, str]:
-    """Fit both models and publish what follows; return the forest's figures and top predictor."""
+def _model(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any]:
+    """Fit both models and publish what follows from them; return the forest's summary figures."""
     spark = cohort.sparkSession
     logistic, forest = study.fit(cohort, study.logistic, study.forest).models
+    importances = classifiers.importances(spark, forest)
+    ranking = classifiers.top_features(importances, study.top_predictors)
+    comparison, predictors = concurrently(
+        spark,
+        lambda: _publish_held_out(cohort, study, logistic, forest, output_dir).collect(),
+        lambda: publish(ranking, output_dir, "top_predictors").collect(),
+    )
+    (figures,) = (row for row in comparison if row.model == FOREST)
+    (top,) = (row for row in predictors if row.rank == 1)
+    return {"rf_auc": figures.auc, "rf_accuracy": figures.accuracy, "top_predictor": top.feature}
+
+
+def _publish_held_out(
+    cohort: DataFrame, study: Study, logistic: PipelineModel, forest: PipelineModel, output_dir: str
+) -> DataFrame:
+    """Score the test side once for the export, the tier report and the returned comparison."""
     probabilities = {LOGISTIC: "_logistic_probability", FOREST: study.probability}
     held_out = study.score(study.held_out_rows(cohort), forest)
     held_out = classifiers.with_probability(held_out, logistic, probabilities[LOGISTIC])
     needed = [study.label, TIER, *probabilities.values(), *measured_columns(study.tier_measures)]
-    ranking = classifiers.top_features(classifiers.importances(spark, forest), study.top_predictors)
 
     with persisted(held_out.selectExpr(*dict.fromkeys([*study.export, *needed]))) as scored:
-
-        def publish_comparison() -> DataFrame:
-            scores = classifiers.by_model(scored, probabilities, "_score", [study.label])
-            figures = classifiers.compare_models(scores, list(probabilities), study.label, "_score")
-            return publish(figures, output_dir, "model_comparison")
-
+        scores = classifiers.by_model(scored, probabilities, "_score", [study.label])
         tiers = run_report(scored, study.tier_report)
-        comparison, ranking, *_ = concurrently(
-            spark,
-            publish_comparison,
-            lambda: publish(ranking, output_dir, "top_predictors"),
+        comparison, _, _ = concurrently(
+            cohort.sparkSession,
+            lambda: classifiers.compare_models(scores, list(probabilities), study.label, "_score"),
             lambda: publish(tiers, output_dir, "risk_stratification"),
             lambda: publish(scored.selectExpr(*study.export), output_dir, "scored_export"),
         )
-    figures = next(row for row in comparison.collect() if row.model == FOREST)
-    return figures, min(ranking.collect()).feature
+    return publish(comparison, output_dir, "model_comparison")

@@ -1,9 +1,7 @@
-"""The description of a cohort study, in code or in a TOML file."""
+"""The description of a cohort study."""
 
-import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -101,12 +99,6 @@ class Study:
         if self.label in self.features:
             raise ValueError(f"the label {self.label} cannot also be a feature")
 
-    @classmethod
-    def from_toml(cls, source: str) -> "Study":
-        """Read a study from TOML text whose keys are the attributes of this class."""
-        settings = tomllib.loads(source)
-        return cls(**{key: _READERS.get(key, _as_is)(value) for key, value in settings.items()})
-
     @property
     def tier_report(self) -> Report:
         """Observed and predicted risk by tier."""
@@ -163,28 +155,3 @@ class Study:
         """Add the model's probability and its tier; both are null where a feature is missing."""
         scored = with_probability(cohort, model, self.probability)
         return with_exprs(scored, {TIER: self.tiers.label(self.probability)})
-
-
-def _as_is(value: Any) -> Any:
-    return value
-
-
-def _each(read):
-    return lambda tables: {name: read(**table) for name, table in tables.items()}
-
-
-def _measures(tables: Sequence[Mapping[str, Any]]) -> list[Measure]:
-    return [Measure(**table) for table in tables]
-
-
-_READERS = {
-    "bands": _each(lambda of, **bands: (of, Bands(**bands))),
-    "buckets": _each(lambda of, count: (of, count)),
-    "reports": _each(lambda measures, **options: Report(_measures(measures), **options)),
-    "subgroup_measures": _measures,
-    "split": lambda table: Split(**table),
-    "logistic": lambda table: Logistic(**table),
-    "forest": lambda table: Forest(**table),
-    "tiers": lambda table: Bands(**table),
-    "tier_measures": _measures,
-}

@@ -1,5 +1,6 @@
 """The classifiers against exact minimisers, their own tables and held-out accuracy."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from itertools import product
 
@@ -12,7 +13,7 @@ from cohortline.operators.model_selection import Candidate, judge_candidates
 from cohortline.plans import features_sql, models
 from cohortline.sources.tables import small_table
 from cohortline.study.kidney import CLINICAL_FEATURES, FEATURES, STUDY
-from cohortline.study.tables import read_cohort
+from cohortline.study.tables import read_cohort, read_subjects
 from tests import brute_force
 from tests.comparison import rows, run_sql
 
@@ -251,6 +252,23 @@ def test_a_forest_depends_on_neither_file_layout_nor_test_rows(spark, small_dir)
     assert first.stages[-1].featureImportances == second.stages[-1].featureImportances
 
 
+def test_a_forest_is_the_same_when_every_pass_must_recompute_its_rows(
+    spark, small_dir, monkeypatch
+):
+    cohort = read_cohort(spark, small_dir).repartition(5)
+    cached = SMALL_STUDY.fit_forest(cohort)
+    monkeypatch.setattr(classifiers, "persisted", nullcontext)
+    recomputed = SMALL_STUDY.fit_forest(cohort)
+    assert recomputed.stages[-1].featureImportances == cached.stages[-1].featureImportances
+
+
+def test_a_formula_that_is_not_finite_makes_a_subject_unusable(spark, small_dir):
+    formulas = {**STUDY.formulas, "excess": "sqrt(bmi - 25)"}
+    study = replace(STUDY, formulas=formulas, features=["age", "excess"])
+    usable = study.training_rows(study.enrich(read_subjects(spark, small_dir)))
+    assert usable.selectExpr("min(bmi)").first()[0] == 25
+
+
 def test_training_without_cases_scores_everyone_zero(spark, small_dir):
     healthy = read_cohort(spark, small_dir).where("ckd_risk = 0")
     for model in SMALL_STUDY.fit(healthy, SMALL_STUDY.logistic, SMALL_STUDY.forest).models:

@@ -9,6 +9,7 @@ from cohortline.operators import merge
 from cohortline.plans import comparisons, equations, features, ingest, reports, scorers, screenings
 from cohortline.sources.delimited import parse_lines
 from cohortline.streaming import updates
+from cohortline.streaming.feeds import first_deliveries
 from cohortline.study.kidney import COLUMNS
 from cohortline.study.tables import read_table
 
@@ -104,6 +105,19 @@ def test_busy_subjects_and_sites_are_cut_down_before_the_shuffle(large, small_di
     assert set(re.findall(r"row_number\(\), (\d+), Partial", plan)) == {"1", "10"}
 
 
+def test_copies_of_a_record_are_combined_before_the_shuffle(large, small_dir, explain):
+    feed = read_table(large, small_dir, "outside_scores")
+    with first_deliveries(feed, "score_id", delivered=None) as fresh:
+        assert "partial_" in explain(fresh).rsplit("Exchange", 1)[1]
+
+
+def test_only_the_recent_history_of_a_busy_key_is_sorted_again(large):
+    history = large.range(1000).selectExpr("id % 2 AS key", "id AS time")
+    arrived = large.range(1).selectExpr("0L AS key", "995L AS time")
+    needed = merge.history_around(history, arrived, ["key"], ["time"])
+    assert sorted(row.time for row in needed.collect()) == [994, 996, 998]
+
+
 @pytest.mark.parametrize(("limit", "broadcasts"), [(10, True), (9, False)])
 def test_keys_are_broadcast_only_up_to_the_limit(large, explain, monkeypatch, limit, broadcasts):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", limit)

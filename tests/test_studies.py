@@ -6,6 +6,7 @@ import pytest
 
 from cohortline.__main__ import main
 from cohortline.jobs import JOBS
+from cohortline.operators.classifiers import NoTrainingRowsError
 from cohortline.operators.reports import Measure, Report
 from cohortline.plans import comparisons_sql, reports_sql, studies
 from cohortline.sources.tables import MissingColumnsError
@@ -68,6 +69,14 @@ def test_a_missing_column_stops_the_study_before_it_writes(spark, small_dir, tmp
     assert not list(tmp_path.iterdir())
 
 
+def test_a_stopped_study_leaves_no_summary_of_an_earlier_run(spark, small_dir, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "study_summary"))
+    unlabelled = read_stored(spark, small_dir, "subjects").where("ckd_risk IS NULL")
+    with pytest.raises(NoTrainingRowsError):
+        run_study(unlabelled, replace(STUDY, reports={}), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "study_summary")).isEmpty()
+
+
 def test_the_bundled_study_of_hypertension(spark, data_dir, tmp_path):
     (summary,) = studies.custom_study(spark, data_dir, str(tmp_path)).collect()
     report = spark.read.parquet(str(tmp_path / "exploratory_report"))
