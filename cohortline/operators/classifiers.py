@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.expressions import records, text
+from cohortline.functions.expressions import fence, records, text
 from cohortline.functions.numeric import rounded
 from cohortline.operators.evaluation import area_under_roc, is_correct
 from cohortline.operators.features import is_complete
@@ -131,7 +131,7 @@ def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFram
     """Add the probability of class 1, which is null where a feature is missing."""
     probability = vector_to_array(F.col(_PROBABILITIES))[1]
     scorable = F.expr(is_complete(feature_names(model)))
-    scored = model.transform(df).withColumn(name, F.when(scorable, probability))
+    scored = model.transform(fence(df)).withColumn(name, F.when(scorable, probability))
     return scored.drop(_RAW, *_COLUMNS.values())
 
 

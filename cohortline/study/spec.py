@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cohortline.functions.bands import Bands
 from cohortline.functions.expressions import with_exprs
-from cohortline.functions.numeric import indicator, is_binary
+from cohortline.functions.numeric import finite, indicator, is_binary
 from cohortline.functions.split import Split
 from cohortline.operators.classifiers import (
     Forest,
@@ -21,7 +21,7 @@ from cohortline.operators.classifiers import (
 from cohortline.operators.features import drop_incomplete
 from cohortline.operators.quantiles import bucket, exact_cuts
 from cohortline.operators.reports import Measure, Report
-from cohortline.sources.tables import Schema, conform
+from cohortline.sources.tables import FLOATING_TYPES, Schema, conform
 
 TIER = "risk_tier"
 
@@ -111,13 +111,16 @@ class Study:
         return self.enrich(conform(renamed, self.schema))
 
     def enrich(self, df: DataFrame) -> DataFrame:
-        """Add the bands, flags and formulas. Works on batch and streaming input."""
-        return df.selectExpr(
+        """Add the bands, flags and formulas, the last with NaN and infinities as null."""
+        derived = df.selectExpr(
             "*",
             *(f"{bands.label(column)} AS {name}" for name, (column, bands) in self.bands.items()),
             *(f"{indicator(condition)} AS {name}" for name, condition in self.flags.items()),
             *(f"{formula} AS {name}" for name, formula in self.formulas.items()),
         )
+        floating = {name for name, kind in derived.dtypes if kind in FLOATING_TYPES}
+        cleaned = {name: finite(name) for name in self.formulas if name in floating}
+        return with_exprs(derived, cleaned)
 
     def with_buckets(self, cohort: DataFrame) -> DataFrame:
         """Find the exact quantile cuts of the cohort and add the bucket columns."""

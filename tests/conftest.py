@@ -12,6 +12,7 @@ from tests import made_up
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and could only be noticed, at scale."""
 
 import re
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -10,8 +11,8 @@ from cohortline.plans import comparisons, equations, features, ingest, reports,
 from cohortline.sources.delimited import parse_lines
 from cohortline.streaming import updates
 from cohortline.streaming.feeds import first_deliveries
-from cohortline.study.kidney import COLUMNS
-from cohortline.study.tables import read_table
+from cohortline.study.kidney import COLUMNS, STUDY
+from cohortline.study.tables import read_cohort, read_table
 
 JIT_LIMIT_BYTES = 8000
 
@@ -62,6 +63,14 @@ def _longest_method(generated_code):
     return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated_code)))
 
 
+def test_scoring_stays_compilable(large, small_dir, explain):
+    cohort = read_cohort(large, small_dir)
+    stump = replace(STUDY, forest=replace(STUDY.forest, trees=1, depth=1)).fit_forest(cohort)
+    for subjects in (cohort, STUDY.held_out_rows(cohort)):
+        scored = STUDY.score(subjects, stump).select(*STUDY.export, "risk_tier")
+        assert _longest_method(explain(scored, "codegen")) < JIT_LIMIT_BYTES
+
+
 def test_parsing_and_labelling_stay_compilable(large, small_dir, explain):
     lines = parse_lines(read_table(large, small_dir, "intake_lines"), "raw_line", COLUMNS)
     with patch.object(screenings, "publish", lambda df, *_: df):
