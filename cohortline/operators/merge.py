@@ -11,14 +11,14 @@ MAX_BROADCAST_KEYS = 2_000_000
 """The most rows of a key and its version, all 64-bit values, that are sent to every executor."""
 
 
-def _broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """A small batch against a large table is the usual case; the table then needs no shuffle."""
     return F.broadcast(keys) if at_most <= MAX_BROADCAST_KEYS else keys
 
 
 def having_keys(df: DataFrame, key: str, keys: DataFrame, at_most: int) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, which has ``at_most`` rows."""
-    return df.join(_broadcast_if_few(keys.select(key), at_most), key, "semi")
+    return df.join(broadcast_if_few(keys.select(key), at_most), key, "semi")
 
 
 def history_around(
@@ -31,7 +31,7 @@ def history_around(
     """
     key, time = series[0], version[0]
     starts = arrived.groupBy(key).agg(F.expr(f"min({time}) AS _start"))
-    touched = history.join(_broadcast_if_few(starts, arrived.count()), key)
+    touched = history.join(broadcast_if_few(starts, arrived.count()), key)
     each_later_row = f"if({time} >= _start, struct({', '.join(version)}), NULL)"
     return latest(touched, [*series, each_later_row], version).drop("_start")
 
@@ -47,7 +47,7 @@ def merge_versions(
     """
     count = incoming.count()
     same_key, newer = f"new.{key} = old.{key}", _is_newer(version)
-    challengers = _broadcast_if_few(incoming.select(key, *version), count).alias("new")
+    challengers = broadcast_if_few(incoming.select(key, *version), count).alias("new")
     rivals = having_keys(table.select(key, *version), key, incoming, count).alias("old")
     kept = table.alias("old").join(challengers, F.expr(f"{same_key} AND {newer}"), "anti")
     won = incoming.alias("new").join(rivals, F.expr(f"{same_key} AND NOT {newer}"), "anti")

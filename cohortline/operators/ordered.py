@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs, over, so_far, with_exprs
-from cohortline.sources.workspace import checkpointed
+from cohortline.sources.workspace import stored
 
 SLICE = "_slice"
 
@@ -20,7 +20,7 @@ def in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``, a number that never falls along ``order``.
 
     Spark samples the boundaries anew for every shuffle. A plan that reads the result twice must
-    checkpoint it first, or the two readers may see different slices.
+    store it first, or the two readers may see different slices.
     """
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
@@ -38,7 +38,7 @@ def running_totals(
 
     ``order`` must be unique and not null within a group, as it is after counting rows by value.
     """
-    sliced = checkpointed(in_slices(df, [*by, order]))
+    sliced = stored(in_slices(df, [*by, order]))
     part = [*by, SLICE]
     # Each slice opens with a row that stands for all earlier slices. It has no value, so it sorts
     # first.
@@ -70,7 +70,7 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     """
     sort = [*by, *order]
     row = f"struct({', '.join([*sort, *(name for name in df.columns if name not in sort)])})"
-    sliced = checkpointed(in_slices(df, sort))
+    sliced = stored(in_slices(df, sort))
     # Each slice borrows the last row of the slice before it.
     borrowed = (
         sliced.groupBy(SLICE)

@@ -4,25 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.sources.workspace import locate
+
 VERSION = "version"
 _MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system and path object for a location on any storage that Spark can reach."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in a folder has been written."""
-    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{_MARKER}")
     file_system.create(marker).close()
 
 
 def is_marked_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a folder was written to the end."""
-    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{_MARKER}")
     return file_system.exists(marker)
 
 
@@ -40,7 +36,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The numbers of the complete versions, in ascending order."""
-        file_system, markers = _locate(self.spark, f"{self._folder('*')}/{_MARKER}")
+        file_system, markers = locate(self.spark, f"{self._folder('*')}/{_MARKER}")
         names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or ())
         numbers = (int(name.removeprefix(f"{VERSION}=")) for name in names)
         return sorted(number for number in numbers if before is None or number < before)

@@ -6,12 +6,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path object for a location on any storage that Spark can reach."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, inside the one named by ``spark.checkpoint.dir``.
@@ -39,10 +48,47 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them, partition by partition, in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def scratch_folder(spark: SparkSession) -> str:
+    """A new name in the shared folder for an intermediate result.
+
+    What is written there is removed when the enclosing ``scratch_scope`` ends or, outside any,
+    when the application does.
+    """
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, located = locate(spark, folder)
+    file_system.mkdirs(located)
+    if (made := _scope.get()) is None:
+        file_system.deleteOnExit(located)
+    else:
+        made.append(folder)
+    return f"{folder}/data"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside a block when it ends.
+
+    Write or collect inside the block whatever was computed from them.
+    """
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            file_system, located = locate(spark, folder)
+            file_system.delete(located, True)
+
+
+def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows now and keep them as Parquet in ``folder``, or in a new scratch folder.
+
+    This cuts the lineage, and tells the planner the table's real size.
+    """
+    folder = folder or scratch_folder(df.sparkSession)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
