@@ -43,7 +43,7 @@ class Parser:
     """An automaton packed for NumPy.
 
     Bytes are renumbered as symbols. Each state has a few *cells*, with one bit for each of 64
-    symbols that it can read. A transition's place in ``targets`` is the count of the bits before it.
+    symbols that it can read. A transition's place in ``targets`` is the number of bits before it.
     """
 
     symbol_of_byte: np.ndarray
@@ -64,7 +64,8 @@ class Parser:
         targets, stuck = targets * cells_per_state, (targets.max() + 1) * cells_per_state
 
         bits = np.zeros(stuck + cells_per_state, np.uint64)
-        np.add.at(bits, states * cells_per_state + symbols // 64, 1 << (symbols % 64).astype(np.uint64))
+        cells = states * cells_per_state + symbols // 64
+        np.add.at(bits, cells, 1 << (symbols % 64).astype(np.uint64))
         counts = np.bitwise_count(bits)
         restarts = np.full(256, stuck, np.int32)
         restarts[read[states == 0]] = targets[states == 0]

@@ -33,7 +33,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if len(self.escape) != 1 or self.escape in f"{self.start}{self.end}\n0123":
-            raise ValueError("the escape must be one character that the grammar has no other use for")
+            raise ValueError("the escape must be one character with no other use in the grammar")
         if self.start in self.end or self.end in self.start:
             raise ValueError("neither marker may contain the other")
 
@@ -70,7 +70,8 @@ class ChatTemplate:
         result = "raise_error('a turn does not survive the round trip through the chat template')"
         for in_text in ([self.escape, *markers], markers, []):
             in_role = [*in_text, "\n"] if in_text else []
-            attempt = _turn(self._escaped("_source.role", in_role), self._escaped("_source.text", in_text))
+            role = self._escaped("_source.role", in_role)
+            attempt = _turn(role, self._escaped("_source.text", in_text))
             survives = f"{self.parse(self.render('_attempt'))} = array(_source)"
             result = let("_attempt", attempt, f"if({survives}, _attempt, {result})")
         return let("_source", turn, result)
@@ -121,7 +122,8 @@ def format_chats(
         f"struct(conv_id, {place} DIV {turns_per_part} AS part) AS example",
         f"struct({place} AS place, {source} AS turn) AS entry",
     )
-    gathered = keyed.groupBy("example").agg(F.expr("sort_array(collect_list(entry)).turn AS source"))
+    in_order = F.expr("sort_array(collect_list(entry)).turn AS source")
+    gathered = keyed.groupBy("example").agg(in_order)
     safe = with_exprs(
         gathered.join(_whole_conversations(keyed), "example", "left"),
         {"safe": f"transform(source, _given -> {template.made_safe('_given')})"},
@@ -157,14 +159,13 @@ def audit_chats(examples: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     be taken in pieces, so the texts of a conversation with several parts are joined in one row
     here. All other conversations are reduced to their digests before the shuffle.
     """
-    under_mask = template.unescape("substring(formatted, int(_s.start) + 1, int(_s.end - _s.start))")
+    masked = template.unescape("substring(formatted, int(_s.start) + 1, int(_s.end - _s.start))")
+    lines = r"concat(_t.role, '\n', _t.text, '\n')"
     read = examples.selectExpr(
         "*",
         f"{template.parse('formatted')} AS parsed",
-        f"array_join(transform(loss_spans, _s -> {under_mask}), '') AS loss",
-    ).selectExpr(
-        "*", r"array_join(transform(parsed, _t -> concat(_t.role, '\n', _t.text, '\n')), '') AS turns"
-    )
+        f"array_join(transform(loss_spans, _s -> {masked}), '') AS loss",
+    ).selectExpr("*", f"array_join(transform(parsed, _t -> {lines}), '') AS turns")
 
     def digest(name: str) -> str:
         carried = f"struct(part, if(is_whole, sha2({name}, 256), {name}) AS piece)"

@@ -47,7 +47,7 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the corpus with the whole text of every hundredth document, for the ten best by BM25."""
+    """Find the ten best matches by BM25 for the whole text of every hundredth document."""
     docs = read_table(spark, data_dir, "documents")
     queries = docs.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text")
     return SearchIndex.build(docs).search(queries, k=10)
@@ -69,7 +69,7 @@ def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn grades from the labelled documents, and keep those that are more likely good than not."""
+    """Learn grades from the labels, and keep the documents that are more likely good than not."""
     docs = read_table(spark, data_dir, "documents")
     return grade_documents(docs, fit_quality_model(docs, read_ratings(spark, data_dir)), GOOD)
 

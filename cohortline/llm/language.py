@@ -26,6 +26,7 @@ MODEL_BYTES = 2 << 20
 PIECE_BYTES = 256
 """Texts are parsed to their end, in pieces of this length side by side. No phrase spans two."""
 
+_PIECES = "lang string, lot bigint, piece binary"
 _BYTE_VALUES = 256
 _NEVER_IN_UTF8 = b"\xff"
 
@@ -98,12 +99,14 @@ def fit_language_model(
     null label or without a letter teach nothing.
     """
     require_columns(labelled, ["text", "lang"])
-    known = labelled.selectExpr("string(lang) AS lang", f"{VALID_TEXT} AS text").dropna(subset="lang")
+    known = labelled.where("lang IS NOT NULL").selectExpr(
+        "string(lang) AS lang", f"{VALID_TEXT} AS text"
+    )
     n_languages = max(known.select("lang").distinct().count(), 1)
     count = min(language_bytes, model_bytes // n_languages) // PIECE_BYTES
     if count == 0:
         raise ValueError(f"the limits leave no room for a piece of each of {n_languages} languages")
-    drawn = known.mapInArrow(partial(_drawn_batches, count), "lang string, lot bigint, piece binary")
+    drawn = known.mapInArrow(partial(_drawn_batches, count), _PIECES)
     automata = (
         first_rows(drawn.distinct(), ["lang"], ["lot", "piece"], count)
         .groupBy("lang")

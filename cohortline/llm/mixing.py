@@ -70,8 +70,8 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = f"explode(sequence(0, int(({plan}.taken - 1) DIV {plan}.size)))"
     left = f"int(least({plan}.taken - {epoch} * {plan}.size, {plan}.size))"
     opening = f"array_join(slice(split(text, {literal(_WORD_END)}, {left} + 1), 1, {left}), '')"
-    cut = with_text(with_exprs(repeats, {epoch: epochs}), f"if({left} < {plan}.size, {opening}, text)")
-    return cut.drop(key, plan)
+    cut = f"if({left} < {plan}.size, {opening}, text)"
+    return with_text(with_exprs(repeats, {epoch: epochs}), cut).drop(key, plan)
 
 
 def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:

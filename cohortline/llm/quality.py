@@ -27,7 +27,7 @@ MAX_GRADES = 32
 
 _BUCKET_BITS = 22
 _MIN_EVIDENCE = 8.0
-"""The G-statistic per degree of freedom from which a feature is thought to differ between grades."""
+"""The G-statistic per degree of freedom from which a feature counts as telling grades apart."""
 _SHARE_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8])
 _LENGTH_STEPS = np.array([2, 4, 7, 12, 20, 40])
 _BYTE_GROUPS = (string.ascii_uppercase, string.digits, ".,;:?'\"()-", string.punctuation)
@@ -38,14 +38,15 @@ _GROUP_OF_BYTE = np.array(
 
 def _style_shares(written: Words) -> np.ndarray:
     """For each text, the shares of its words by first and last character, length and line end."""
-    raw, owners, n_groups = np.frombuffer(written.data, np.uint8), written.owners(), len(_BYTE_GROUPS) + 1
+    raw, owners = np.frombuffer(written.data, np.uint8), written.owners()
+    n_groups, n_lengths = len(_BYTE_GROUPS) + 1, len(_LENGTH_STEPS) + 1
     shapes = _GROUP_OF_BYTE[raw[written.starts]] * n_groups + _GROUP_OF_BYTE[raw[written.ends - 1]]
     lengths = np.searchsorted(_LENGTH_STEPS, written.ends - written.starts, "right")
     line_ends = raw[written.ends] == ord("\n")
     n_words = np.maximum(written.counts(), 1)
     counts = [
         np.bincount(owners * kinds + trait, minlength=len(n_words) * kinds).reshape(-1, kinds)
-        for trait, kinds in ((shapes, n_groups**2), (lengths, len(_LENGTH_STEPS) + 1), (line_ends, 2))
+        for trait, kinds in ((shapes, n_groups**2), (lengths, n_lengths), (line_ends, 2))
     ]
     return np.hstack(counts) / n_words[:, None]
 
@@ -53,7 +54,7 @@ def _style_shares(written: Words) -> np.ndarray:
 def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features that texts have, as pairs of a text's number and a hash bucket.
 
-    A feature is a word, or a step that one of the text's shares reaches: those of its words' styles,
+    A feature is a word, or a step that one of the text's shares reaches: those of its word styles,
     of words that it repeats, and of its length on a log scale. Texts without a word have none.
     """
     words = Words.normalized(column)
@@ -145,13 +146,14 @@ def fit_quality_model(
         )
         sizes = dict(sorted(sample.groupBy("grade").count().collect()))
         if len(sizes) > MAX_GRADES:
-            raise ValueError(f"the ratings have over {MAX_GRADES} different grades; round them first")
+            raise ValueError(f"there are over {MAX_GRADES} different grades; round them first")
         grades = np.array(list(sizes))
         if len(sizes) < 2:
             return QualityModel(grades, np.empty(0), np.empty(0, int), np.empty(0))
         buckets = _telling_buckets(sample, sizes, max_features)
         features, row_grades = _design(sample, buckets)
-    weights, thresholds = fit_cumulative_logit(features, np.searchsorted(grades, row_grades), penalty)
+    levels = np.searchsorted(grades, row_grades)
+    weights, thresholds = fit_cumulative_logit(features, levels, penalty)
     return QualityModel(grades, thresholds, buckets, weights)
 
 

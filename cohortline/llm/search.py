@@ -1,6 +1,6 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Each task inverts the documents it reads into segments of bounded size, so no posting is shuffled and
+Each task inverts its own documents into segments of bounded size, so no posting is shuffled and
 a frequent word makes no hot key. Document frequencies and lengths are summed over all segments. A
 shard is a run of segments, searched by block-max WAND with thresholds that rise from one to the
 next. All shards score with the global statistics, so the best of their results are the best of all.
@@ -178,7 +178,7 @@ def _query_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _weighted(row: pa.RecordBatch, block: dict, scoring: Bm25) -> Segment:
     """A stored segment's lists for the block's terms, with impacts from the global statistics."""
-    lengths, terms, sizes = (row[name].flatten().to_numpy() for name in ("lengths", "terms", "sizes"))
+    lengths, terms, sizes = (row[n].flatten().to_numpy() for n in ("lengths", "terms", "sizes"))
     place = np.searchsorted(terms, block["terms"]).clip(max=len(terms) - 1)
     wanted = sizes[place] * (terms[place] == block["terms"])
     entries = ranges((np.cumsum(sizes) - sizes)[place], wanted)

@@ -133,7 +133,8 @@ def _located(regex: str, secret_length: str, kind: str, rank: int) -> str:
         f" 'end', _ends[_i + 1], 'kind', {literal(kind)})"
     )
     spans = f"filter(transform(_lengths, (_length, _i) -> {span}), _s -> _s.start < _s.end)"
-    if_any = f"if(array_max(_lengths) > 0, {let('_ends', sums_before(strides), spans)}, {_NO_SPANS})"
+    placed = let("_ends", sums_before(strides), spans)
+    if_any = f"if(array_max(_lengths) > 0, {placed}, {_NO_SPANS})"
     measured = let("_lengths", f"transform(_matches, _match -> {secret_length})", if_any)
     return let("_matches", f"regexp_extract_all(_text, {literal(regex)}, 0)", measured)
 
@@ -151,7 +152,7 @@ def looks_random(candidate: str, character_class: CharacterClass) -> str:
 
     codes = f"transform(split({candidate}, ''), _c -> instr({literal(alphabet)}, _c) - 1)"
     leaving = f"if(_w.seen < {window}, -1, _codes[_w.seen - {window}])"
-    counts = "transform(_w.counts, (_count, _code) -> _count + int(_code = _in) - int(_code = _out))"
+    counts = "transform(_w.counts, (_n, _code) -> _n + int(_code = _in) - int(_code = _out))"
     total = (
         f"_w.total - if(_out < 0, 0, {rise}[_w.counts[_out] - 1])"
         f" + {rise}[_w.counts[_in] - int(_in = _out)]"

@@ -44,7 +44,8 @@ def _shingle_hashes(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nd
     first = ranges(words.first[:-1], n_shingles)
     last = first + np.repeat(np.minimum(n_words, shingle_words) - 1, n_shingles)
     slices = map(slice, (stops - widths + 1)[first].tolist(), stops[last].tolist())
-    hashes = map(xxhash.xxh64_intdigest, map(spaced.tobytes().__getitem__, slices), repeat(HASH_SEED))
+    shingles = map(spaced.tobytes().__getitem__, slices)
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
     return np.fromiter(hashes, np.uint64, len(first)), n_shingles
 
 
@@ -60,7 +61,8 @@ def _fingerprint_batches(
         for bit in range(64):
             votes = np.add.reduceat((hashes >> bit) & 1, starts)
             prints[filled] |= (2 * votes > n_shingles[filled]).astype(np.uint64) << bit
-        yield chunk.drop_columns("text").append_column("fingerprint", pa.array(prints.view(np.int64)))
+        signed = pa.array(prints.view(np.int64))
+        yield chunk.drop_columns("text").append_column("fingerprint", signed)
 
 
 def covering_masks(taken: int, radius: int) -> list[int]:
@@ -77,7 +79,7 @@ def covering_masks(taken: int, radius: int) -> list[int]:
     return [taken | (bits - (bits >> 63 << 64)) for bits in added]
 
 
-def _bounded_buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+def bounded_buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Rows of ``mask``, ``bucket`` and ``fingerprint``; each close pair shares a small bucket."""
     crowded, masks, settled = with_exprs(prints, {"mask": "0L"}), [0], []
     bucket = ["mask", "bucket"]
@@ -85,13 +87,16 @@ def _bounded_buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFra
         # Masks follow from the radius alone, and each level fixes half of the bits still free.
         refined = [(mask, covering_masks(mask, radius)) for mask in masks]
         families = small_table(prints.sparkSession, refined, "mask bigint, finer array<bigint>")
-        members = with_exprs(
-            crowded.join(F.broadcast(families), "mask").selectExpr("fingerprint", "explode(finer) AS mask"),
-            {"bucket": "fingerprint & mask"},
+        members = (
+            crowded.join(F.broadcast(families), "mask")
+            .selectExpr("fingerprint", "explode(finer) AS mask")
+            .selectExpr("*", "fingerprint & mask AS bucket")
         )
         if len(masks) > 1:
+            # Two masks can have a refinement in common.
             members = members.distinct()
-        large = stored(members.groupBy(*bucket).count().where(f"count > {max_bucket}").drop("count"))
+        sizes = members.groupBy(*bucket).count()
+        large = stored(sizes.where(f"count > {max_bucket}").drop("count"))
         per_mask = dict(large.groupBy("mask").count().collect())
         large, masks = broadcast_if_few(large, sum(per_mask.values())), list(per_mask)
         settled.append(members.join(large, bucket, "anti"))
@@ -131,10 +136,10 @@ def _link_batches(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def link_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Each 64-bit ``fingerprint`` that is linked to a smaller one, with the smallest as ``root``."""
+    """Each ``fingerprint`` that is connected to a smaller one, with the smallest as ``root``."""
     if max_bucket < 2**max_distance:
         raise ValueError("buckets cannot be split below 2 to the power of max_distance")
-    members = _bounded_buckets(prints.select("fingerprint").distinct(), max_distance, max_bucket)
+    members = bounded_buckets(prints.select("fingerprint").distinct(), max_distance, max_bucket)
     links = (
         members.repartition("mask", "bucket")
         .sortWithinPartitions("bucket", "mask", "fingerprint")
@@ -182,4 +187,5 @@ def drop_near_duplicates(
     key = unused_name(docs, "row")
     groups = _grouped(docs, shingle_words, max_distance)
     firsts = groups.where("row = least").selectExpr(f"row AS {key}").distinct()
-    return with_exprs(docs, {key: ROW_KEY}).dropDuplicates([key]).join(firsts, key, "semi").drop(key)
+    distinct = with_exprs(docs, {key: ROW_KEY}).dropDuplicates([key])
+    return distinct.join(firsts, key, "semi").drop(key)

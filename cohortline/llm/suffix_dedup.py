@@ -1,6 +1,6 @@
 """Removing passages that repeat across documents, with a sparse suffix array.
 
-A passage is ``min_words`` words in a row. Its *minimiser* is the place, in its first half, where the
+A passage is ``min_words`` words in a row. Its *minimiser* is the place in its first half where the
 next half-passage has the smallest hash. Equal passages choose the same place, so it is enough to
 keep the suffixes that start at minimisers: about one in thirteen for passages of 50 words.
 
@@ -30,8 +30,9 @@ MIN_WORDS = 50
 
 _ROW = "row struct<id: bigint, digest: int>"
 _HEADS = f"{_ROW}, head bigint"
-_SUFFIXES = f"{_ROW}, places array<bigint>, nearest bigint, farthest bigint, before binary, after binary"
-_MATCHES = f"{_ROW}, places array<bigint>, nearest bigint, farthest bigint, is_copy boolean, passage bigint"
+_PLACED = f"{_ROW}, places array<bigint>, nearest bigint, farthest bigint"
+_SUFFIXES = f"{_PLACED}, before binary, after binary"
+_MATCHES = f"{_PLACED}, is_copy boolean, passage bigint"
 _RESULT = (
     "doc_id bigint, text string, shared_words bigint, removed_words bigint,"
     " removed_spans array<struct<start: bigint, end: bigint>>"
@@ -78,7 +79,8 @@ def _head_batches(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator
         words = Words.between_spaces(chunk["text"])
         found = _minimisers(words, words.hashes(), min_words)
         new = opens_run(found.owners, found.heads)
-        yield pa.record_batch({"row": chunk["row"].take(found.owners[new]), "head": found.heads[new]})
+        rows = chunk["row"].take(found.owners[new])
+        yield pa.record_batch({"row": rows, "head": found.heads[new]})
 
 
 def _document_ranks(rows: pa.StructArray) -> np.ndarray:
@@ -105,7 +107,7 @@ def _tied_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _suffix_batches(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tied suffixes with 32-bit hashes of the words in their passages, and zeros around them."""
+    """The tied suffixes with 32-bit hashes of the words in their passages, between zeros."""
     reach = min_words // 2
     offsets = np.arange(-reach, min_words)
     for chunk in chunks(batches, 1 << 17):
@@ -142,7 +144,8 @@ def _match_batches(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         before, after = as_matrix(batch["before"], "<u4"), as_matrix(batch["after"], "<u4")
         nearest, farthest = batch["nearest"].to_numpy(), batch["farthest"].to_numpy()
         ranks, reach = _document_ranks(batch["row"]), before.shape[1]
-        common = np.append(0, np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1))
+        agreeing = np.logical_and.accumulate(after[1:] == after[:-1], axis=1)
+        common = np.append(0, agreeing.sum(axis=1))
         factors = scrambled(np.arange(1, min_words + 1, dtype=np.uint64)) | 1
         shared, copied = np.zeros((2, len(batch), reach + 1), bool)
         left_words = np.zeros(len(batch), np.uint64)
@@ -191,7 +194,8 @@ def _settled(matches: DataFrame) -> DataFrame:
     return (
         matches.selectExpr("*", f"min(row) {alike} AS first", f"max(row) {alike} AS last")
         .where("passage IS NULL OR first <> last")
-        .selectExpr("row", "struct(places, nearest, farthest, is_copy OR row > first AS is_copy) AS match")
+        .withColumn("is_copy", F.expr("is_copy OR row > first"))
+        .selectExpr("row", "struct(places, nearest, farthest, is_copy) AS match")
     )
 
 

@@ -91,13 +91,12 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     branches = stored(rows.dropna(subset="segment").groupBy(*branch).agg(*exprs(*_SUMS)))
     is_rare = f"urls < {tree.min_urls}"
     is_judged = f"labelled >= {max(tree.min_labels, 1)}"
+    pooled = f"sum(bad) FILTER (WHERE {is_judged}) / sum(labelled) FILTER (WHERE {is_judged})"
     families = branches.groupBy(*node).agg(
-        *exprs(
-            f"count_if({is_rare}) AS variants",
-            f"try_divide(sum(if({is_judged}, bad, 0)), sum(if({is_judged}, labelled, 0))) AS pooled",
-        )
+        *exprs(f"count_if({is_rare}) AS variants", f"{pooled} AS pooled")
     )
-    is_typical = f"abs(bad - labelled * pooled) <= {tree.max_z} * sqrt(labelled * pooled * (1 - pooled))"
+    error = "sqrt(labelled * pooled * (1 - pooled))"
+    is_typical = f"abs(bad - labelled * pooled) <= {tree.max_z} * {error}"
     wildcard = (
         f"CASE WHEN {is_rare} AND variants >= {tree.min_variants} THEN '{_ANY}'"
         f" WHEN {is_judged} AND {is_typical} THEN '{_MERGED}' ELSE segment END"
@@ -123,7 +122,8 @@ def _templates(parsed: DataFrame, tree: TemplateTree) -> DataFrame:
     shapes = stored(with_exprs(parsed.groupBy("host", "shape").agg(*counts), {"template": "''"}))
     for level in range(shapes.selectExpr("max(size(shape))").first()[0] or 0):
         shapes = _descend(shapes, level, tree)
-    smoothed = f"(bad + {double(tree.smoothing / 2)}) / (nullif(labelled, 0) + {double(tree.smoothing)})"
+    added = double(tree.smoothing)
+    smoothed = f"(bad + {added} / 2) / (nullif(labelled, 0) + {added})"
     purities = (
         shapes.groupBy("host", "template")
         .agg(*exprs(*_SUMS))
