@@ -49,7 +49,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents`` and return the mix.
 
-    Each stage's result is written as Parquet under its name, and the next stage reads it from there.
+    Each stage's result is written as Parquet under its name, and the next stage reads it there.
     """
     folder = output_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
