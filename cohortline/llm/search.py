@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.frames import LAST_ID, against_blocks, as_lists, texts
-from cohortline.llm.wand import Segment
+from cohortline.llm.frames import against_blocks, as_lists, texts
+from cohortline.llm.wand import Segment, TopK
 from cohortline.llm.words import Words, chunks, opens_run, ranges
 from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import publish
@@ -98,11 +98,11 @@ class SearchIndex:
         Returns ``query_id``, ``rank``, ``doc_id`` and ``score``. Ties go to the smaller id. Only
         documents that share a term are found, so null and empty queries have no rows. A repeated
         query id is searched once, by its greatest text, and null is an id like any other. There are
-        two ``shards`` per core unless given; no result depends on their number.
+        as many ``shards`` as cores unless given; no result depends on their number.
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        shards = shards or 2 * queries.sparkSession.sparkContext.defaultParallelism
+        shards = shards or queries.sparkSession.sparkContext.defaultParallelism
         found = against_blocks(
             self.segments.coalesce(shards),
             texts(queries, key="query_id").groupBy("query_id").agg(F.max("text").alias("text")),
@@ -186,31 +186,25 @@ def _weighted(row: pa.RecordBatch, block: dict, scoring: Bm25) -> Segment:
     tf = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")[entries]
     damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / block["mean_length"])
     impacts = np.repeat(block["idf"] * _IMPACT_STEPS, wanted) * (tf / (tf + damping[docs]))
-    return Segment(len(lengths), wanted, docs, np.ceil(impacts))
+    return Segment(row["doc_ids"].flatten().to_numpy(), wanted, docs, np.ceil(impacts))
 
 
 def _search_shard(
     k: int, scoring: Bm25, block: dict, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     queries = np.split(block["numbers"], block["cuts"])
-    best_scores = np.zeros((len(queries), k), np.int64)
-    best_ids = np.full((len(queries), k), LAST_ID)
+    tops = [TopK.empty(k) for _ in queries]
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-        if not len(row["terms"][0]):
-            continue
-        segment, doc_ids = _weighted(row, block, scoring), row["doc_ids"].flatten().to_numpy()
-        for terms, top_scores, top_ids in zip(queries, best_scores, best_ids):
-            docs, scores = segment.contenders(terms, k, top_scores[-1])
-            if (rivals := scores >= top_scores[-1]).any():
-                scores = np.concatenate([top_scores, scores[rivals]])
-                ids = np.concatenate([top_ids, doc_ids[docs[rivals]]])
-                order = np.lexsort((ids, -scores))[:k]
-                top_scores[:], top_ids[:] = scores[order], ids[order]
-    query, rank = np.nonzero(best_scores)
+        if len(row["terms"][0]):
+            segment = _weighted(row, block, scoring)
+            for terms, top in zip(queries, tops):
+                segment.search(terms, top)
+    scores, ids = np.array([top.scores for top in tops]), np.array([top.ids for top in tops])
+    query, rank = np.nonzero(scores)
     yield pa.record_batch(
         {
             "query_id": block["ids"].take(query),
-            "doc_id": best_ids[query, rank],
-            "score": best_scores[query, rank] * ((scoring.k1 + 1) / _IMPACT_STEPS),
+            "doc_id": ids[query, rank],
+            "score": scores[query, rank] * ((scoring.k1 + 1) / _IMPACT_STEPS),
         }
     )

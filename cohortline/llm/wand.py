@@ -1,73 +1,115 @@
 """Block-max WAND (Ding and Suel, 2011) over one segment of an inverted index, inside a task.
 
-WAND lets the lists whose upper bounds cannot add up to the current threshold lag behind, and takes
-its pivot documents from the other lists. A pivot is scored only if it passes two tests: the sum of
-the lists' upper bounds, and then that of the maxima of the blocks it falls in. Here each of these
-moves is made for all of a segment's pivots at once, instead of one cursor step at a time.
+Every query term has a cursor in its posting list. Going through the cursors in document order and
+adding up their blocks' maxima, the *pivot* is the first document at which the sum reaches the score
+of the k-th best so far. No earlier document can enter the top k, so the cursors skip to the pivot,
+or past the block if there is none. A pivot is scored only once no cursor lags behind it.
+
+All lists share their block boundaries, so blocks do not depend on one another. Each therefore has
+its own cursors, and NumPy makes a step in all blocks at once. They share one rising threshold.
 """
 
+from dataclasses import dataclass
+from itertools import pairwise
+
 import numpy as np
 
-from cohortline.llm.words import ranges
+from cohortline.llm.words import opens_run
+
+BLOCK_DOCS = 4
+"""Documents per block. A query with hundreds of terms finds some in every document, so only short
+blocks have maxima that rule anything out."""
+
+# A cursor is one 64-bit number. From the lowest bit: the document it stands on; a bit for each
+# document of the block that has the term; where their impacts start; and their maximum, rounded up.
+_MEMBERS, _IMPACTS, _MAXIMUM = 16, 16 + BLOCK_DOCS, 48
+_DOCUMENT, _IN_BLOCK, _ALL_MEMBERS = (1 << _MEMBERS) - 1, BLOCK_DOCS - 1, (1 << BLOCK_DOCS) - 1
+_FIRST_MEMBER = np.array([(bits & -bits).bit_length() - 1 for bits in range(_ALL_MEMBERS + 1)])
+_RUNNING_SUM = np.tri(BLOCK_DOCS)
+
+
+@dataclass
+class TopK:
+    """The best scores so far, in falling order, and their ids. Ties go to the smaller id."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def empty(cls, k: int) -> "TopK":
+        """A list whose places are all free, which the score 0 marks."""
+        return cls(np.zeros(k), np.zeros(k, np.int64))
 
-BLOCK_DOCS = 16
-"""Documents per block. All lists share the block boundaries, so their maxima add up directly."""
+    @property
+    def threshold(self) -> float:
+        """The least score that can still enter."""
+        return max(self.scores[-1], 1)
 
-_LONG_LIST_SHARE = 1 / 16
-_LAGGING_SHARE = 0.5
-"""The part of the threshold that lagging lists may fill. Any value below 1 is exact; the closer to
-1, the fewer lists are read, but the more documents become pivots."""
+    def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Let scored documents compete."""
+        if scores.max() >= self.threshold:
+            scores, ids = np.append(self.scores, scores), np.append(self.ids, ids)
+            best = np.lexsort((ids, -scores))[: len(self.scores)]
+            self.scores, self.ids = scores[best], ids[best]
 
 
 class Segment:
     """Posting lists of whole-number impacts, so that no sum depends on the order of its terms.
 
-    List ``t`` has the next ``sizes[t]`` entries of ``docs`` and ``impacts``. Only long lists are
-    worth leaving behind, so only they get block maxima and direct access by document.
+    List ``t`` has the next ``sizes[t]`` entries of ``impacts`` and of ``docs``, which are places in
+    ``ids`` and fit 16 bits.
     """
 
-    def __init__(self, n_docs: int, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        self.sizes, self.docs, self.impacts = sizes, docs, impacts
-        self.starts = np.cumsum(sizes) - sizes
-        n_blocks = -(-n_docs // BLOCK_DOCS)
-        self.width = n_blocks * BLOCK_DOCS
-
-        long = np.flatnonzero(sizes > n_docs * _LONG_LIST_SHARE)
-        self.long_number = np.full(len(sizes), -1)
-        self.long_number[long] = np.arange(len(long))
-        self.by_document = np.zeros((len(long), self.width), np.uint32)
-        for line, start, size in zip(self.by_document, self.starts[long], sizes[long]):
-            line[docs[start : start + size]] = impacts[start : start + size]
-        self.block_max = self.by_document.reshape(len(long), n_blocks, BLOCK_DOCS).max(axis=2)
-        self.list_max = self.block_max.max(axis=1)
-
-    def contenders(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, ...]:
-        """The documents that had to be scored in full, and their scores.
-
-        They include all that reach both ``threshold`` and the segment's own ``k``-th best score.
-        """
-        numbers = self.long_number[terms]
-        short, long = terms[numbers < 0], numbers[numbers >= 0]
-        entries = ranges(self.starts[short], self.sizes[short])
-        known = np.bincount(self.docs[entries], self.impacts[entries], self.width).astype(np.int64)
-        threshold = max(threshold or self._opening_threshold(known, long, k), 1)
-
-        long = long[np.argsort(self.list_max[long])]
-        pivot = np.searchsorted(np.cumsum(self.list_max[long]), threshold * _LAGGING_SHARE)
-        lagging = long[:pivot]
-        known += self.by_document[long[pivot:]].sum(axis=0, dtype=np.int64)
-        pivots = np.flatnonzero(known >= threshold - int(self.list_max[lagging].sum()))
-
-        block_bounds = self.block_max[lagging].sum(axis=0, dtype=np.int64)
-        pivots = pivots[known[pivots] + block_bounds[pivots // BLOCK_DOCS] >= threshold]
-        return pivots, known[pivots] + self._looked_up(lagging, pivots)
-
-    def _looked_up(self, lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        return self.by_document[lists[:, None], docs].sum(axis=0, dtype=np.int64)
-
-    def _opening_threshold(self, known: np.ndarray, long: np.ndarray, k: int) -> int:
-        """A score that ``k`` documents reach: the least of those best on the short lists."""
-        if self.width < k:
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
+        self.ids, self.impacts = ids, impacts
+        self.width = -(-len(ids) // BLOCK_DOCS) * BLOCK_DOCS
+        step = impacts.max(initial=0) // (1 << 62 - _MAXIMUM) + 1
+        self.per_point = (1 << _MAXIMUM) / step
+
+        terms = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        starts = np.flatnonzero(opens_run(terms, docs // BLOCK_DOCS))
+        cursors = (np.maximum.reduceat(impacts, starts) // step + 1).astype(np.int64) << _MAXIMUM
+        cursors |= starts << _IMPACTS | docs[starts]
+        cursors |= np.add.reduceat(1 << (docs & _IN_BLOCK), starts, dtype=np.int64) << _MEMBERS
+        bounds = np.searchsorted(starts, np.append(0, np.cumsum(sizes))).tolist()
+        self.lists = [cursors[start:stop] for start, stop in pairwise(bounds)]
+
+    def search(self, terms: np.ndarray, top: TopK) -> int:
+        """Enter the best documents for the terms in ``top``. Returns how many had to be scored."""
+        if not len(terms):
             return 0
-        leaders = np.argpartition(known, -k)[-k:]
-        return (known[leaders] + self._looked_up(long, leaders)).min()
+        cursors, n_scored = np.concatenate([self.lists[term] for term in terms.tolist()]), 0
+        while len(cursors):
+            docs = cursors & _DOCUMENT
+            # The maximum is a cursor's highest field, so the whole number is an upper bound too.
+            standing = np.bincount(docs, cursors, self.width).reshape(-1, BLOCK_DOCS)
+            bounds = _RUNNING_SUM @ standing.T
+            pivots = (bounds < top.threshold * self.per_point).sum(axis=0)
+            has_pivot = pivots < BLOCK_DOCS
+            if not has_pivot.any():
+                break
+            none_lags = has_pivot & (pivots == (bounds == 0).sum(axis=0))
+            if none_lags.any():
+                ready = np.flatnonzero(none_lags) * BLOCK_DOCS + pivots[none_lags]
+                top.offer(self._scores(cursors, docs, ready), self.ids[ready])
+                n_scored += len(ready)
+            cursors = _advanced(cursors, docs, pivots + none_lags)
+        return n_scored
+
+    def _scores(self, cursors: np.ndarray, docs: np.ndarray, ready: np.ndarray) -> np.ndarray:
+        """For each of the ``ready`` documents, the sum of the impacts under its cursors."""
+        is_ready = np.zeros(self.width, bool)
+        is_ready[ready] = True
+        cursors = cursors.compress(is_ready.take(docs, mode="wrap"))
+        passed = np.bitwise_count(cursors >> _MEMBERS & (1 << (cursors & _IN_BLOCK)) - 1)
+        places = ((cursors & (1 << _MAXIMUM) - 1) >> _IMPACTS) + passed
+        return np.bincount(cursors & _DOCUMENT, self.impacts[places])[ready]
+
+
+def _advanced(cursors: np.ndarray, docs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Move each cursor to its first document from its block's target on; drop it if it has none."""
+    onward = np.repeat(_ALL_MEMBERS >> targets << targets + _MEMBERS, BLOCK_DOCS)
+    ahead = onward.take(docs, mode="wrap")
+    ahead &= cursors
+    alive = np.flatnonzero(ahead > 0)
+    return cursors[alive] & ~_IN_BLOCK | _FIRST_MEMBER[ahead[alive] >> _MEMBERS]

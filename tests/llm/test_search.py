@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cohortline.llm.search import SearchIndex
-from cohortline.llm.wand import Segment
+from cohortline.llm.wand import Segment, TopK
 from tests.comparison import rows
 from tests.llm import made_up
 
@@ -65,27 +65,29 @@ def test_nothing_to_search_or_to_find(choppy, docs, queries):
 
 def _segment(impacts):
     terms, docs = np.nonzero(impacts)
-    return Segment(impacts.shape[1], np.count_nonzero(impacts, axis=1), docs, impacts[terms, docs])
+    ids = -np.arange(impacts.shape[1])
+    return Segment(ids, np.count_nonzero(impacts, axis=1), docs, impacts[terms, docs])
 
 
 @pytest.mark.parametrize("seed", range(10))
 def test_pruning_skips_most_documents_and_none_of_the_best(seed):
     rng = np.random.default_rng(seed)
     rarity = np.arange(1, 201)[:, None]
-    impacts = (rng.random((200, 3001)) < 1 / rarity) * rng.integers(5, 10, (200, 3001)) * rarity
+    sizes = rng.integers(5**seed, 2 * 5**seed, (200, 3001)) * rarity
+    impacts = (rng.random((200, 3001)) < 1 / rarity) * sizes
     terms = np.append(np.arange(5), rng.choice(np.arange(5, 200), 20, replace=False))
-    exact = impacts[terms].sum(axis=0)
-    tenth = np.sort(exact)[-10]
-    for threshold in (0, tenth):
-        docs, scores = _segment(impacts).contenders(terms, 10, threshold)
-        assert (scores == exact[docs]).all()
-        assert set(np.flatnonzero(exact >= tenth)) <= set(docs)
-        assert len(docs) < 300
+    exact = sorted(zip(-impacts[terms].sum(axis=0), -np.arange(3001)))[:10]
+
+    top = TopK.empty(10)
+    assert _segment(impacts).search(terms, top) < 900
+    assert list(zip(-top.scores, top.ids)) == exact
+    assert _segment(impacts).search(terms, top) < 30
 
 
 def test_block_maxima_rule_out_what_list_maxima_cannot():
     impacts = np.zeros((2, 640), int)
-    impacts[0], impacts[1, ::32] = 1, 70
-    impacts[0, 0] = 40
-    docs, scores = _segment(impacts).contenders(np.arange(2), 1, threshold=100)
-    assert (docs.tolist(), scores.tolist()) == ([0], [110])
+    impacts[0], impacts[1, 2::32] = 1, 70
+    impacts[0, 34] = 40
+    top = TopK(np.array([100.0]), np.array([1]))
+    assert _segment(impacts).search(np.arange(2), top) == 1
+    assert (top.scores.tolist(), top.ids.tolist()) == ([110], [-34])
