@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm.frames import against_blocks, as_lists, texts
-from cohortline.llm.wand import Segment, TopK
+from cohortline.llm.wand import Segment, TopK, in_even_blocks
 from cohortline.llm.words import Words, chunks, opens_run, ranges
 from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import publish
@@ -137,13 +137,14 @@ class SearchIndex:
 def _inverted(ids: list, lengths: list, hashes: list) -> pa.RecordBatch:
     """The segment of the documents in a few chunks."""
     lengths = np.concatenate(lengths)
+    order = in_even_blocks(lengths)
     entries, terms = pd.factorize(np.concatenate(hashes), sort=True)
     entries <<= 16
-    entries |= np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths)
+    entries |= np.repeat(np.argsort(order).astype(np.uint16), lengths)
     entries.sort()
     opens = np.flatnonzero(opens_run(entries))
     frequencies, entries = np.diff(opens, append=len(entries)), entries[opens]
-    lists = {"doc_ids": np.concatenate(ids), "lengths": lengths, "terms": terms}
+    lists = {"doc_ids": np.concatenate(ids)[order], "lengths": lengths[order], "terms": terms}
     lists["sizes"] = np.bincount(entries >> 16)
     packed = {"postings": entries.astype("<u2"), "frequencies": frequencies.astype("<u4")}
     return pa.record_batch(

@@ -3,7 +3,11 @@
 Every query term has a cursor in its posting list. Going through the cursors in document order and
 adding up their blocks' maxima, the *pivot* is the first document at which the sum reaches the score
 of the k-th best so far. No earlier document can enter the top k, so the cursors skip to the pivot,
-or past the block if there is none. A pivot is scored only once no cursor lags behind it.
+or past the block if there is none.
+
+Rare terms are moved first, since they gain most. The cursors of frequent terms lag behind and make
+only shallow moves, from one block's maximum to the next. Their postings are read just for a pivot
+that still stands when no other cursor lags, and that pivot is scored.
 
 All lists share their block boundaries, so blocks do not depend on one another. Each therefore has
 its own cursors, and NumPy makes a step in all blocks at once. They share one rising threshold.
@@ -20,12 +24,27 @@ BLOCK_DOCS = 4
 """Documents per block. A query with hundreds of terms finds some in every document, so only short
 blocks have maxima that rule anything out."""
 
+_FREQUENT_SHARE = 1 / 12
+"""The share of a segment's documents from which a term counts as frequent."""
+
 # A cursor is one 64-bit number. From the lowest bit: the document it stands on; a bit for each
 # document of the block that has the term; where their impacts start; and their maximum, rounded up.
 _MEMBERS, _IMPACTS, _MAXIMUM = 16, 16 + BLOCK_DOCS, 48
 _DOCUMENT, _IN_BLOCK, _ALL_MEMBERS = (1 << _MEMBERS) - 1, BLOCK_DOCS - 1, (1 << BLOCK_DOCS) - 1
 _FIRST_MEMBER = np.array([(bits & -bits).bit_length() - 1 for bits in range(_ALL_MEMBERS + 1)])
 _RUNNING_SUM = np.tri(BLOCK_DOCS)
+_NO_CURSORS = np.empty(0, np.int64)
+
+
+def in_even_blocks(lengths: np.ndarray) -> np.ndarray:
+    """An order of documents in which each block has a long one first and short ones after it.
+
+    Long documents match many terms. Several in one block would often reach the threshold together.
+    """
+    by_length, n_blocks = np.argsort(lengths, kind="stable"), len(lengths) // BLOCK_DOCS
+    spare = len(lengths) % BLOCK_DOCS
+    *shorter, longest = by_length[spare:].reshape(BLOCK_DOCS, n_blocks)
+    return np.append(np.column_stack([longest[::-1], *shorter[::-1]]), by_length[:spare])
 
 
 @dataclass
@@ -43,12 +62,12 @@ class TopK:
     @property
     def threshold(self) -> float:
         """The least score that can still enter."""
-        return max(self.scores[-1], 1)
+        return max(self.scores[-1], 1.0)
 
     def offer(self, scores: np.ndarray, ids: np.ndarray) -> None:
         """Let scored documents compete."""
-        if scores.max() >= self.threshold:
-            scores, ids = np.append(self.scores, scores), np.append(self.ids, ids)
+        if (rivals := scores >= self.threshold).any():
+            scores, ids = np.append(self.scores, scores[rivals]), np.append(self.ids, ids[rivals])
             best = np.lexsort((ids, -scores))[: len(self.scores)]
             self.scores, self.ids = scores[best], ids[best]
 
@@ -56,60 +75,72 @@ class TopK:
 class Segment:
     """Posting lists of whole-number impacts, so that no sum depends on the order of its terms.
 
-    List ``t`` has the next ``sizes[t]`` entries of ``impacts`` and of ``docs``, which are places in
-    ``ids`` and fit 16 bits.
+    List ``t`` has the next ``sizes[t]`` entries of ``impacts``, which fit 32 bits, and of ``docs``,
+    which are places in ``ids`` and fit 16.
     """
 
     def __init__(self, ids: np.ndarray, sizes: np.ndarray, docs: np.ndarray, impacts: np.ndarray):
-        self.ids, self.impacts = ids, impacts
-        self.width = -(-len(ids) // BLOCK_DOCS) * BLOCK_DOCS
-        step = impacts.max(initial=0) // (1 << 62 - _MAXIMUM) + 1
+        self.ids = np.pad(ids, (0, -len(ids) % BLOCK_DOCS))
+        is_frequent = sizes > len(ids) * _FREQUENT_SHARE
+        self.line_of = np.where(is_frequent, np.cumsum(is_frequent) - 1, -1)
+        self.frequent = np.zeros((is_frequent.sum(), len(self.ids)), np.uint32)
+        for line, stop, size in zip(self.frequent, sizes.cumsum()[is_frequent], sizes[is_frequent]):
+            line[docs[stop - size : stop]] = impacts[stop - size : stop]
+        by_place = (self.frequent[:, place::BLOCK_DOCS] for place in range(BLOCK_DOCS))
+        self.frequent_maxima = np.maximum.reduce([*by_place]).astype(float)
+
+        rare = np.repeat(~is_frequent, sizes)
+        sizes, docs, self.impacts = sizes * ~is_frequent, docs[rare], impacts[rare]
+        step = self.impacts.max(initial=0) // (1 << 62 - _MAXIMUM) + 1
         self.per_point = (1 << _MAXIMUM) / step
-
         terms = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         starts = np.flatnonzero(opens_run(terms, docs // BLOCK_DOCS))
-        cursors = (np.maximum.reduceat(impacts, starts) // step + 1).astype(np.int64) << _MAXIMUM
-        cursors |= starts << _IMPACTS | docs[starts]
-        cursors |= np.add.reduceat(1 << (docs & _IN_BLOCK), starts, dtype=np.int64) << _MEMBERS
+        maxima = (np.maximum.reduceat(self.impacts, starts) // step + 1).astype(np.int64)
+        members = np.add.reduceat(1 << (docs & _IN_BLOCK), starts, dtype=np.int64)
+        cursors = maxima << _MAXIMUM | starts << _IMPACTS | members << _MEMBERS | docs[starts]
         bounds = np.searchsorted(starts, np.append(0, np.cumsum(sizes))).tolist()
         self.lists = [cursors[start:stop] for start, stop in pairwise(bounds)]
 
     def search(self, terms: np.ndarray, top: TopK) -> int:
         """Enter the best documents for the terms in ``top``. Returns how many had to be scored."""
-        if not len(terms):
-            return 0
-        cursors, n_scored = np.concatenate([self.lists[term] for term in terms.tolist()]), 0
-        while len(cursors):
+        lines = self.line_of[terms]
+        rare, lines = terms[lines < 0], lines[lines >= 0]
+        cursors = np.concatenate([_NO_CURSORS, *map(self.lists.__getitem__, rare.tolist())])
+        lagging = self.frequent_maxima[lines].sum(axis=0)
+        pivots, n_scored = np.zeros(len(lagging), np.int64), 0
+        while True:
             docs = cursors & _DOCUMENT
             # The maximum is a cursor's highest field, so the whole number is an upper bound too.
-            standing = np.bincount(docs, cursors, self.width).reshape(-1, BLOCK_DOCS)
+            standing = np.bincount(docs, cursors, len(self.ids)).reshape(-1, BLOCK_DOCS)
             bounds = _RUNNING_SUM @ standing.T
-            pivots = (bounds < top.threshold * self.per_point).sum(axis=0)
-            has_pivot = pivots < BLOCK_DOCS
-            if not has_pivot.any():
-                break
-            none_lags = has_pivot & (pivots == (bounds == 0).sum(axis=0))
-            if none_lags.any():
-                ready = np.flatnonzero(none_lags) * BLOCK_DOCS + pivots[none_lags]
-                top.offer(self._scores(cursors, docs, ready), self.ids[ready])
+            too_low = bounds < (top.threshold - lagging) * self.per_point
+            pivots = np.maximum(pivots, too_low.sum(axis=0))
+            blocks = np.flatnonzero(pivots < BLOCK_DOCS)
+            if not len(blocks):
+                return n_scored
+            places = pivots[blocks]
+            none_lags = (places == 0) | (bounds[places - 1, blocks] == 0)
+            ready = (blocks * BLOCK_DOCS + places)[none_lags]
+            if len(ready):
+                deep = self.frequent.take(lines[:, None] * len(self.ids) + ready).sum(axis=0)
+                top.offer(deep + self._under(cursors, docs, ready), self.ids[ready])
+                pivots[blocks[none_lags]] += 1
                 n_scored += len(ready)
-            cursors = _advanced(cursors, docs, pivots + none_lags)
-        return n_scored
+            cursors = _advanced(cursors, docs, pivots)
 
-    def _scores(self, cursors: np.ndarray, docs: np.ndarray, ready: np.ndarray) -> np.ndarray:
+    def _under(self, cursors: np.ndarray, docs: np.ndarray, ready: np.ndarray) -> np.ndarray:
         """For each of the ``ready`` documents, the sum of the impacts under its cursors."""
-        is_ready = np.zeros(self.width, bool)
+        is_ready = np.zeros(len(self.ids), bool)
         is_ready[ready] = True
-        cursors = cursors.compress(is_ready.take(docs, mode="wrap"))
+        cursors = cursors.compress(is_ready[docs])
         passed = np.bitwise_count(cursors >> _MEMBERS & (1 << (cursors & _IN_BLOCK)) - 1)
         places = ((cursors & (1 << _MAXIMUM) - 1) >> _IMPACTS) + passed
-        return np.bincount(cursors & _DOCUMENT, self.impacts[places])[ready]
+        return np.bincount(cursors & _DOCUMENT, self.impacts[places], len(self.ids))[ready]
 
 
 def _advanced(cursors: np.ndarray, docs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Move each cursor to its first document from its block's target on; drop it if it has none."""
-    onward = np.repeat(_ALL_MEMBERS >> targets << targets + _MEMBERS, BLOCK_DOCS)
-    ahead = onward.take(docs, mode="wrap")
+    ahead = np.repeat(_ALL_MEMBERS >> targets << targets + _MEMBERS, BLOCK_DOCS)[docs]
     ahead &= cursors
     alive = np.flatnonzero(ahead > 0)
     return cursors[alive] & ~_IN_BLOCK | _FIRST_MEMBER[ahead[alive] >> _MEMBERS]
