@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm.frames import salted_lookup, with_least
+from cohortline.operators.skew import salted_lookup, with_least
 from cohortline.sources.workspace import scratch_folder, scratch_scope, stored
 
 

@@ -1,7 +1,6 @@
-"""DataFrame steps that the corpus operators share: row identity, hot keys and bounded blocks."""
+"""DataFrame steps that the corpus operators share: row identity and bounded blocks."""
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from cohortline.functions.expressions import with_exprs
 from cohortline.operators.merge import broadcast_if_few
 from cohortline.operators.ordered import running_totals
-from cohortline.sources.tables import require_columns
-from cohortline.sources.workspace import stored
+from cohortline.sources.tables import require_columns, small_table
+from cohortline.sources.workspace import scratch_folder, scratch_scope, stored
 
 LAST_ID = 2**63 - 1
 
@@ -25,8 +24,6 @@ ROW_KEY = f"named_struct('id', coalesce(bigint(doc_id), {LAST_ID}), 'digest', ha
 Keys sort by id, with null last.
 """
 
-_SALTS_PER_PARTITION = 4
-
 
 def texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """The id and the text alone. Bytes that are not UTF-8 become U+FFFD."""
@@ -62,44 +59,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_few(keys, keys.count()), F.expr(f"{ROW_KEY} = {key}"), "anti")
 
 
-def partition_count(df: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * partition_count(rows)
-    return with_exprs(rows, {"_salt": f"int(pmod(xxhash64({spread_by}), {salts}))"})
-
-
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
-) -> DataFrame:
-    """Left-join a ``table`` with one row per key, when one key may hold a large part of ``rows``.
-
-    A key's rows are dealt over all tasks by ``spread_by``. Its row of the table is copied only to
-    where they went, so keys with few rows cost nothing extra. ``rows`` is read twice.
-    """
-    salted = _salted(rows, spread_by)
-    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
-
-
-def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Add ``least``, the smallest ``value`` of the rows with the same non-null ``key``.
-
-    Large groups are dealt out as in ``salted_lookup``.
-    """
-    salted = _salted(rows, value)
-    copies = (
-        salted.groupBy(key)
-        .agg(F.min(value).alias("least"), F.collect_set("_salt").alias("_salt"))
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
 def against_blocks(
     large: DataFrame,
     probes: DataFrame,
@@ -114,24 +73,31 @@ def against_blocks(
     turns a block into plain arrays, which are broadcast, and ``scan`` applies them in each task.
     There is one pass over ``large`` per block, and each pass's result is stored before the next.
     """
-    context = large.sparkSession.sparkContext
+    spark = large.sparkSession
+    folder = scratch_folder(spark)
     sized = probes.where("text <> ''").selectExpr(
         "*", "xxhash64(*) AS _place", "octet_length(text) + 64 AS _bytes"
     )
-    numbered = stored(
-        running_totals(stored(sized), [], "_place", ["_bytes"]).selectExpr(
-            *probes.columns, f"(running__bytes - _bytes) DIV {block_bytes} AS _block"
-        )
-    )
 
-    def one_pass(number: int) -> DataFrame:
-        block = context.broadcast(prepare(numbered.where(f"_block = {number}").drop("_block")))
-        found = stored(large.mapInArrow(lambda batches: scan(block.value, batches), schema))
+    def one_pass(rows: DataFrame, target: str) -> str:
+        block = spark.sparkContext.broadcast(prepare(rows))
+        large.mapInArrow(lambda batches: scan(block.value, batches), schema).write.parquet(target)
         block.destroy()
-        return found
+        return target
 
-    passes = [one_pass(row[0]) for row in numbered.select("_block").distinct().collect()]
-    return reduce(DataFrame.union, passes or [large.sparkSession.createDataFrame([], schema)])
+    with scratch_scope(spark):
+        numbered = stored(
+            running_totals(stored(sized), [], "_place", ["_bytes"]).selectExpr(
+                *probes.columns, f"(running__bytes - _bytes) DIV {block_bytes} AS _block"
+            )
+        )
+        written = [
+            one_pass(numbered.where(f"_block = {number}").drop("_block"), f"{folder}/{number}")
+            for (number,) in numbered.select("_block").distinct().collect()
+        ]
+    if not written:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*written)
 
 
 def as_binary(matrix: np.ndarray) -> pa.Array:

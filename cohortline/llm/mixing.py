@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import double, exprs, pick, with_exprs
 from cohortline.functions.expressions import text as literal
-from cohortline.llm.frames import ROW_KEY, salted_lookup, unused_name, with_text
+from cohortline.llm.frames import ROW_KEY, unused_name, with_text
 from cohortline.operators.ordered import running_totals
+from cohortline.operators.skew import salted_lookup
 from cohortline.sources.tables import require_columns
 from cohortline.sources.workspace import stored
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cohortline.functions.expressions import double, exprs, with_exprs
 from cohortline.functions.expressions import text as literal
-from cohortline.llm.frames import salted_lookup
+from cohortline.operators.skew import salted_lookup
 from cohortline.sources.tables import require_columns
 from cohortline.sources.workspace import stored
 
@@ -101,9 +101,8 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
         f"CASE WHEN {is_rare} AND variants >= {tree.min_variants} THEN '{_ANY}'"
         f" WHEN {is_judged} AND {is_typical} THEN '{_MERGED}' ELSE segment END"
     )
-    proposed = stored(
-        salted_lookup(branches, families, node, "segment").selectExpr(*branch, f"{wildcard} AS name")
-    )
+    among_siblings = salted_lookup(branches, families, node, "segment")
+    proposed = stored(among_siblings.selectExpr(*branch, f"{wildcard} AS name"))
     # A branch that has no sibling to merge with keeps its name.
     sizes = proposed.groupBy(*node, "name").count()
     names = salted_lookup(proposed, sizes, [*node, "name"], "segment").selectExpr(
