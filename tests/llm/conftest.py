@@ -5,7 +5,7 @@ import pytest
 
 @pytest.fixture(scope="session")
 def choppy(spark):
-    """A session whose Arrow batches are so short that runs of sorted rows are cut again and again."""
+    """A session whose Arrow batches are so short that runs of sorted rows are often cut."""
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.shuffle.partitions", "3")

@@ -31,7 +31,7 @@ def _hostile_turns(template):
 
 
 def _conversations(turns):
-    filled = [(key, turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns]
+    filled = [(key, n is None, n or 0, role or "", text or "") for key, n, role, text in turns]
     found = {}
     for key, _, _, role, text in made_up.in_order(filled):
         found.setdefault(key, []).append((role, text))
@@ -50,7 +50,7 @@ def test_an_independent_parser_recovers_turns_and_loss(choppy, template):
     parsed, masked = {}, {}
     for row in sorted(examples.collect(), key=lambda row: row.part):
         found = re.findall(grammar, row.formatted)
-        assert row.formatted.count(template.start) == row.formatted.count(template.end) == len(found)
+        assert set(map(row.formatted.count, (template.start, template.end))) == {len(found)}
         parsed.setdefault(row.conv_id, []).extend(tuple(map(unescaped, turn)) for turn in found)
         under_mask = (unescaped(row.formatted[start:end]) for start, end in row.loss_spans)
         masked.setdefault(row.conv_id, []).extend(under_mask)

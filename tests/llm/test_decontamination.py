@@ -49,8 +49,8 @@ def test_overlaps_equal_those_of_all_windows(choppy):
     halves = [" ".join(questions[4][:7]), " ".join(questions[4][7:])]
     long = f"{made_up.prose(rng, 20_000)} {' '.join(questions[5])}"
     docs = made_up.with_odd_rows([*(leak() for _ in range(250)), *halves, long, "la " * 3000])
-    items = [*enumerate(map(" ".join, questions)), (20, "la " * 40), (21, None), (22, ""), (23, "?")]
-    items += [items[3], (None, items[4][1])]
+    items = [*enumerate(map(" ".join, questions)), (20, "la " * 40), (21, None), (22, "")]
+    items += [(23, "?"), items[3], (None, items[4][1])]
     expected = made_up.in_order(_by_all_windows(docs, items))
     tables = made_up.table(choppy, docs), made_up.table(choppy, items, ITEMS)
     assert rows(find_overlaps(*tables, block_bytes=1000)) == expected

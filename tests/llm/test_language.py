@@ -60,13 +60,15 @@ def test_uneven_languages_and_odd_rows(choppy):
 
 def test_nothing_learned(choppy):
     model = fit_language_model(made_up.table(choppy, [], LABELLED))
-    assert rows(identify_languages(made_up.table(choppy, [(1, "ba")]), model)) == [(1, "und", 0, None)]
+    docs = made_up.table(choppy, [(1, "ba")])
+    assert rows(identify_languages(docs, model)) == [(1, "und", 0, None)]
 
 
 def test_held_out_documents_are_predicted_and_not_learned_from(spark, data_dir, tmp_path):
     docs = jobs.read_table(spark, data_dir, "documents").toPandas().set_index("doc_id")
     held_out = docs.index.map(lambda key: zlib.crc32(str(key).encode()) % 4 == 2)
     docs.assign(lang=docs.lang.mask(held_out, "xx")).to_parquet(tmp_path / "documents.parquet")
-    found = jobs.document_languages(spark, str(tmp_path)).toPandas().set_index("doc_id").loc[docs.index]
+    found = jobs.document_languages(spark, str(tmp_path)).toPandas()
+    found = found.set_index("doc_id").loc[docs.index]
     assert (found.held_out == held_out).all() and "xx" not in set(found.lang_pred)
     assert (found.lang_pred == docs.lang)[held_out].mean() > 0.97

@@ -69,8 +69,9 @@ def test_the_plan_and_the_mix_meet_every_target(choppy):
 
 
 def test_a_table_of_weights_and_exhausted_sources(choppy):
-    docs = made_up.table(choppy, [(n, "w " * 10, name, 20) for n, name in enumerate("abc")], DOCUMENTS)
-    weights = made_up.table(choppy, [("a", 0.1), ("b", 9), ("x", 5)], "source string, weight double")
+    docs = made_up.table(choppy, [(ord(name), "w " * 10, name, 20) for name in "abc"], DOCUMENTS)
+    given = [("a", 0.1), ("b", 9), ("absent", 5)]
+    weights = made_up.table(choppy, given, "source string, weight double")
     found = plan_mix(docs, Recipe(weights, share=5, max_epochs=2))
     assert rows(found, "source", "taken") == [("a", 20), ("b", 20), ("c", 0)]
 

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from cohortline.llm import jobs
+from cohortline.llm.__main__ import main
 from tests.comparison import rows
 from tests.llm import made_up
 
@@ -25,7 +26,8 @@ def _data_folder(spark, data_dir, folder, docs):
 def test_each_stage_catches_its_case_and_spares_the_rest(spark, data_dir, tmp_path):
     docs = jobs.read_table(spark, data_dir, "documents")
     good = docs.join(jobs.read_ratings(spark, data_dir), "doc_id").where(f"grade = {jobs.GOOD}")
-    lines = [line for (text,) in rows(good.where("lang = 'en'"), "text") for line in text.split("\n")]
+    english = rows(good.where("lang = 'en'"), "text")
+    lines = [line for (text,) in english for line in text.split("\n")]
     rng, plain = random.Random(1), [line for line in lines if re.fullmatch("[A-Za-z ,.]+", line)]
     first, second, third = ("\n".join(rng.sample(plain, 30)) for _ in range(3))
     question = jobs.read_table(spark, data_dir, "benchmark").first().text
@@ -46,7 +48,8 @@ def test_each_stage_catches_its_case_and_spares_the_rest(spark, data_dir, tmp_pa
     left = [[key for (key,) in rows(stage.where("source IS NULL"), "doc_id")] for stage in stages]
     assert left[:2] == [[FRESH, FRESH, COPY, NEAR_COPY, LEAK, SECRET], [FRESH, LEAK, SECRET]]
     assert left[2:] == [[FRESH, SECRET]] * 2
-    assert all(stage.dtypes == jobs.read_table(spark, folder, "documents").dtypes for stage in stages)
+    columns = jobs.read_table(spark, folder, "documents").dtypes
+    assert all(stage.dtypes == columns for stage in stages)
 
     cleaned = dict(rows(stages[-1], "doc_id", "text"))
     assert (cleaned[FRESH], cleaned[SECRET]) == (first, f"{third} password: [REDACTED]")
@@ -65,3 +68,9 @@ def test_an_empty_corpus_stays_empty(choppy, data_dir, tmp_path):
 def test_sql_operators_start_no_python(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_a_job_from_the_command_line_is_written_under_its_name(spark, small_dir, tmp_path):
+    main(["secret_report", "--data", small_dir, "--output", str(tmp_path)])
+    written = spark.read.parquet(str(tmp_path / "secret_report"))
+    assert rows(written) == rows(jobs.secret_report(spark, small_dir))

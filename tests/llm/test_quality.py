@@ -64,7 +64,8 @@ def test_too_few_ratings_to_learn_from(choppy, ratings, expected):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    docs, ratings = jobs.read_table(spark, data_dir, "documents"), jobs.read_ratings(spark, data_dir)
+    docs = jobs.read_table(spark, data_dir, "documents")
+    ratings = jobs.read_ratings(spark, data_dir)
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
     graded = grade_documents(docs.where("doc_id % 4 = 0"), model, jobs.GOOD).join(ratings, "doc_id")
     means = graded.toPandas().groupby("grade").mean()

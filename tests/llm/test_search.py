@@ -27,7 +27,7 @@ def _exhaustive(docs, queries, k):
 
     def score(own, terms):
         damping = 1.2 * (0.25 + 0.75 * own.total() / mean)
-        idf = {term: math.log(1 + (len(counts) - df[term] + 0.5) / (df[term] + 0.5)) for term in terms}
+        idf = {t: math.log(1 + (len(counts) - df[t] + 0.5) / (df[t] + 0.5)) for t in terms}
         return math.fsum(idf[term] * 2.2 * own[term] / (own[term] + damping) for term in terms)
 
     for query_id, text in queries:
@@ -40,7 +40,8 @@ def test_search_is_exact_over_any_segments_shards_and_blocks(choppy, tmp_path):
     texts = [made_up.prose(rng, rng.randint(1, 90)) for _ in range(200)]
     texts += [texts[5]] * 100 + [made_up.prose(rng, 30_000) + " Needle!"]
     docs = made_up.with_odd_rows(texts)
-    queries = [(None, "ba"), *enumerate([*texts[:12], "needle", "CÖDÉ", "absent", *made_up.ODD_TEXTS])]
+    wanted = [*texts[:12], "needle", "CÖDÉ", "absent", *made_up.ODD_TEXTS]
+    queries = [(None, "ba"), *enumerate(wanted)]
     expected = made_up.in_order(_exhaustive(docs, queries, 5))
     asked = made_up.table(choppy, [*queries, queries[1]], QUERIES)
 

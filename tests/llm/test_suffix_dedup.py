@@ -41,7 +41,8 @@ def test_planted_passages_copies_and_stutters(choppy):
     rng = random.Random(1)
 
     def around(passage):
-        return f"{made_up.prose(rng, rng.randint(0, 60))} é😀{rng.random()}\n{passage}\t{rng.random()}"
+        opening = made_up.prose(rng, rng.randint(0, 60))
+        return f"{opening} é😀{rng.random()}\n{passage}\t{rng.random()}"
 
     passages = [made_up.prose(rng, length) for length in (49, 50, 51, 130)]
     texts = [around(passage) for passage in passages * 2 + passages[2:3] * 30]

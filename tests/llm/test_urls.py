@@ -13,7 +13,7 @@ PAGES = "page_id bigint, url string, spam boolean"
 def test_hosts_paths_and_the_longest_rule(choppy):
     cases = [
         ("http://a.example.com/en/1?x=/#y", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("http://M.WWW.Example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://M.WWW.Example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/1", "notexample.com", "/en/1", "com/", "allow"),
         ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
