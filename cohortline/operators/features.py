@@ -51,11 +51,17 @@ class Moments:
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of complete columns."""
+    """The moments of complete columns.
+
+    Merging the sums of several tasks leaves rounding noise, so a constant column is recognised by
+    its range and made exact.
+    """
+    mean = "if(min(col) = max(col), min(col), avg(col))"
+    variance = "if(min(col) = max(col), 0, var_pop(col))"
     found = (
         df.selectExpr(f"posexplode({doubles(columns)})")
         .groupBy("pos")
-        .agg(*exprs("count(*)", "avg(col)", "var_pop(col)"))
+        .agg(*exprs("count(*)", mean, variance))
         .collect()
     )
     if not found:

@@ -20,20 +20,30 @@ def members(df: DataFrame, subgroups: Subgroups) -> DataFrame:
 
 def compare(df: DataFrame, subgroups: Subgroups, measures: Sequence[Measure]) -> DataFrame:
     """One row of measures for each subgroup. An empty subgroup keeps its row."""
+    return finish_comparison(subgroup_totals(df, subgroups, measures), measures)
+
+
+def subgroup_totals(
+    df: DataFrame, subgroups: Subgroups, measures: Sequence[Measure], *aggregates: str
+) -> DataFrame:
+    """One row with what ``finish_comparison`` needs, and other ``aggregates`` of the same scan."""
     marks = {name: f"_member_{index}" for index, name in enumerate(subgroups)}
-    aggregates = total_aggregates(measures).items()
+    needed = total_aggregates(measures).items()
     totals = records(
         {
             "subgroup": text(name),
-            **{total: f"{aggregate} FILTER (WHERE {mark})" for total, aggregate in aggregates},
+            **{total: f"{aggregate} FILTER (WHERE {mark})" for total, aggregate in needed},
         }
         for name, mark in marks.items()
     )
-    return (
-        with_exprs(df, {marks[name]: test for name, test in subgroups.items()})
-        .selectExpr(f"{totals} AS _totals", "count(*) AS _all_rows")
-        .selectExpr("inline(_totals)", "_all_rows")
-        .selectExpr("subgroup", *(f"{m.from_totals('_all_rows')} AS {m.name}" for m in measures))
+    marked = with_exprs(df, {marks[name]: test for name, test in subgroups.items()})
+    return marked.selectExpr(f"{totals} AS _totals", "count(*) AS _all_rows", *aggregates)
+
+
+def finish_comparison(totals: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Turn ``subgroup_totals`` into a row of measures for each subgroup."""
+    return totals.selectExpr("inline(_totals)", "_all_rows").selectExpr(
+        "subgroup", *(f"{m.from_totals('_all_rows')} AS {m.name}" for m in measures)
     )
 
 
@@ -73,7 +83,12 @@ def balance(df: DataFrame, sides: Subgroups, columns: Sequence[str]) -> DataFram
     (first, on_first), (second, on_second) = sides.items()
     side = f"CASE WHEN {on_first} THEN 0 WHEN {on_second} THEN 1 END AS side"
     sided = with_blank_row(df.selectExpr(side, *columns).where("side IS NOT NULL"))
-    statistics = {"n": "count(col)", "mean": "avg(col)", "sd": "stddev_samp(col)"}
+    # Merging the sums of several tasks leaves rounding noise, which must not pass for a spread.
+    statistics = {
+        "n": "count(col)",
+        "mean": "if(min(col) = max(col), min(col), avg(col))",
+        "sd": "stddev_samp(col) * int(min(col) < max(col))",
+    }
     spreads = (
         sided.selectExpr("side", f"posexplode({doubles(columns)})")
         .groupBy("side", "pos")
