@@ -119,18 +119,24 @@ def shifted_totals(totals: DataFrame, shift: DataFrame, report: Report) -> DataF
     return combined.where(f"{ROWS} > 0")
 
 
+def in_order(report: DataFrame, *keys: str) -> DataFrame:
+    """Sort the few rows of a report into one partition, so that a written copy is in order too."""
+    return report.coalesce(1).orderBy(*keys)
+
+
 def finish_report(totals: DataFrame, report: Report, within: Sequence[str] = ()) -> DataFrame:
     """Turn the totals of a report's groups into the report."""
     position = [f"{report.position(within)} AS position"] if report.by else []
-    return totals.where(report.shows()).selectExpr(
+    rows = totals.where(report.shows()).selectExpr(
         *within, *report.by, *position, *measure_columns(report.measures, within)
     )
+    return in_order(rows, *within, "position") if report.by else rows
 
 
 def run_report(df: DataFrame, report: Report, within: Sequence[str] = ()) -> DataFrame:
     """The report over ``df``, or one copy of it for each value of the columns ``within``.
 
-    A report without groups always has one row. Grouped reports number theirs in ``position``.
+    A report without groups always has one row. Grouped reports come sorted by ``position``.
     """
     return finish_report(group_totals(df, report.measures, [*within, *report.by]), report, within)
 
@@ -165,8 +171,9 @@ def run_reports(df: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
     """Many reports from one scan, as a long table with a row for each cell.
 
     The columns are ``report``, ``position``, ``group_label`` (the group values joined by '/', or
-    'all'), ``measure`` and ``value``. The scan yields totals by the groups of all reports together.
-    Each of those few rows is then copied once per report, without the groups that the report lacks.
+    'all'), ``measure`` and ``value``, sorted by the first two. The scan yields totals by the groups
+    of all reports together. Each of those few rows is then copied once per report, without the
+    groups that the report lacks.
     """
     keys = list(dict.fromkeys(key for report in reports.values() for key in report.by))
     measures = [measure for report in reports.values() for measure in report.measures]
@@ -188,7 +195,7 @@ def run_reports(df: DataFrame, reports: Mapping[str, Report]) -> DataFrame:
         f"{per_report(lambda report: report.position(['_report']))} AS _position",
         f"sum({ROWS}) {over(['_report'])} AS _all_rows",
     )
-    return rows.selectExpr(
+    return in_order(rows, "_report", "_position").selectExpr(
         "_report AS report",
         "_position AS position",
         f"{per_report(_row_label)} AS group_label",

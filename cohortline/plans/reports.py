@@ -7,7 +7,7 @@ from cohortline.functions.numeric import percent, rounded
 from cohortline.operators.correlation import correlations
 from cohortline.operators.percentiles import percentiles
 from cohortline.operators.quantiles import approximate_cuts, exposure_profiles
-from cohortline.operators.reports import Measure, run_report, run_reports, subtotals
+from cohortline.operators.reports import Measure, in_order, run_report, run_reports, subtotals
 from cohortline.study import kidney
 from cohortline.study.kidney import COLUMNS, COUNT, REPORTS, STUDY
 from cohortline.study.tables import read_cohort, read_subjects, read_table
@@ -68,7 +68,8 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups of the exploratory reports in display order, for tables and charts."""
     cells = exploratory_report(spark, data_dir)
-    return cells.select("report", "position", "group_label").distinct()
+    groups = cells.select("report", "position", "group_label").distinct()
+    return in_order(groups, "report", "position")
 
 
 def lifestyle_dose_response(spark: SparkSession, data_dir: str) -> DataFrame:
