@@ -5,6 +5,7 @@ Inputs have one row per judged case, with a 0/1 label and a known score.
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,17 +94,49 @@ def isotonic_steps(df: DataFrame, label: str, score: str, by: Sequence[str]) ->
 
 def _pool(steps: pa.Table) -> pa.Table:
     """Merge neighbouring steps of a group until their rates rise. The input is sorted."""
-    pooled: list[tuple] = []
-    for *group, low, high, n, cases in zip(*(column.to_pylist() for column in steps.columns)):
-        while pooled:
-            last_group, last_low, _, last_n, last_cases = pooled[-1]
-            if last_group != group or last_cases * n < cases * last_n:
+    opens_group = np.zeros(len(steps) + 1, bool)
+    opens_group[[0, -1]] = True
+    for column in steps.drop_columns(_STEP_COLUMNS).columns:
+        codes = column.combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        opens_group[1:-1] |= codes[1:] != codes[:-1]
+    n, cases = (np.append(0, np.cumsum(steps[name].to_numpy())) for name in ("n", "cases"))
+    edges = _finish_pooling(_pool_in_bulk(n, cases, opens_group), n, cases, opens_group)
+    kept = steps.drop_columns(_STEP_COLUMNS[1:]).take(edges[:-1]).columns
+    merged = [steps["max_score"].take(edges[1:] - 1), np.diff(n[edges]), np.diff(cases[edges])]
+    return pa.table([*kept, *merged], schema=steps.schema)
+
+
+def _pool_in_bulk(n: np.ndarray, cases: np.ndarray, opens_group: np.ndarray) -> np.ndarray:
+    """The edges between steps that remain when all runs of non-rising rates are merged at once.
+
+    ``n`` and ``cases`` are running totals at every edge. A pass about halves the steps, and passes
+    go on while they gain a tenth. Rates are compared as exact products of whole numbers.
+    """
+    edges = np.arange(len(n))
+    while True:
+        sizes, hits = np.diff(n[edges]), np.diff(cases[edges])
+        if sizes.max(initial=0) >= 2**31:
+            sizes, hits = sizes.astype(object), hits.astype(object)
+        stays = opens_group[edges]
+        stays[1:-1] |= hits[:-1] * sizes[1:] < hits[1:] * sizes[:-1]
+        edges = edges[stays]
+        if len(edges) > 0.9 * len(stays):
+            return edges
+
+
+def _finish_pooling(
+    edges: np.ndarray, n: np.ndarray, cases: np.ndarray, opens_group: np.ndarray
+) -> np.ndarray:
+    """Merge one step at a time, for cascades in which each merge only uncovers the next."""
+    kept: list[tuple[int, int, int]] = []
+    for edge, total, hits in zip(edges.tolist(), n[edges].tolist(), cases[edges].tolist()):
+        while kept and not opens_group[kept[-1][0]]:
+            (_, total_0, hits_0), (_, total_1, hits_1) = kept[-2:]
+            if (hits_1 - hits_0) * (total - total_1) < (hits - hits_1) * (total_1 - total_0):
                 break
-            pooled.pop()
-            low, n, cases = last_low, n + last_n, cases + last_cases
-        pooled.append((group, low, high, n, cases))
-    columns = zip(*((*group, *step) for group, *step in pooled))
-    return pa.table([list(column) for column in columns], schema=steps.schema)
+            kept.pop()
+        kept.append((edge, total, hits))
+    return np.array([edge for edge, _, _ in kept])
 
 
 def reclassification(df: DataFrame, key: str, scorer: str, tier: str, label: str) -> DataFrame:

@@ -101,6 +101,19 @@ def test_pooling_by_range_gives_the_isotonic_fit(spark, groups):
         _assert_isotonic(steps[name], *pair)
 
 
+def test_pooling_carries_over_many_arrow_batches(spark, groups):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    # Rates rise step by step, and a last heavy step without cases pulls them down one by one.
+    place = np.arange(1800)
+    cascade = (place % 30 < place // 30) & (place < 900), np.minimum(place // 30, 30) / 30
+    chosen = {None: groups[None], "cascade": cascade, "fine": _noisy(np.arange(900) % 90 / 90)}
+    steps = _by_group(calibration.isotonic_steps(_table(session, chosen), "y", "s", ["g"]))
+    for name, pair in chosen.items():
+        _assert_isotonic(steps[name], *pair)
+
+
 def test_scorer_curves_and_maps_use_the_current_labelled_scores(spark, hostile_dir):
     judged = run_sql(
         f"""SELECT scorer, ckd_risk = 1 AS label, score
