@@ -1,5 +1,6 @@
 """Unpenalised logistic regression for effect estimates: adjusted odds ratios and propensities."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,13 +18,15 @@ from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import persisted
 
 Z_95 = 1.96
+MAX_ITERATIONS = 25
 
 
 @dataclass(frozen=True)
 class Estimate:
     """A maximum-likelihood fit on ``n`` rows, intercept first.
 
-    There are no coefficients if a class is absent, and no errors if predictors are collinear.
+    There are no coefficients if a class is absent or the fit does not converge, as when the
+    predictors separate the classes. There are no errors if predictors are collinear.
     """
 
     n: int
@@ -41,7 +44,11 @@ def maximum_likelihood(df: DataFrame, predictors: Sequence[str], label: str) ->
         if cases in (0, n):
             return Estimate(n)
         # The errors belong to the last iterate but one, so that too must be close to the maximum.
-        model = GeneralizedLinearRegression(family="binomial", tol=1e-8).fit(cached)
+        solver = GeneralizedLinearRegression(family="binomial", tol=1e-8, maxIter=MAX_ITERATIONS)
+        model = solver.fit(cached)
+        if model.summary.numIterations >= MAX_ITERATIONS:
+            warnings.warn(f"the regression of {label} did not converge", RuntimeWarning, 2)
+            return Estimate(n)
         coefficients = [model.intercept, *model.coefficients.toArray()]
         try:
             *errors, intercept_error = model.summary.coefficientStandardErrors

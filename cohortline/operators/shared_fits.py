@@ -24,6 +24,10 @@ _INNER_TOLERANCE = 1e-9
 _INNER_ITERATIONS = 10_000
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit used up its iterations before it reached its minimum."""
+
+
 def max_shared_fits(terms: int) -> int:
     """How many models can share a pass over a design of this many terms."""
     return MAX_SHARED_VALUES // (terms + 1) ** 2
@@ -78,7 +82,10 @@ class NewtonFit:
             curvature = means[terms + 1 :].reshape(terms, terms)
             hessian = self.basis.T @ curvature @ self.basis + np.diag(self._l2)
             self.coefficients = _quadratic_minimum(at, gradient, hessian, self._l1)
-        self.done = self._steps_left <= 0 or np.abs(self.coefficients - at).max() < _LAST_STEP
+        step = np.abs(self.coefficients - at).max()
+        self.done = step < _LAST_STEP
+        if not self.done and self._steps_left <= 0:
+            raise NotConvergedError(f"a regression still moved by {step:.3g} in its last iteration")
 
 
 def _quadratic_minimum(

@@ -20,6 +20,12 @@ def cohort(spark, request):
     return folder, read_subjects(spark, folder, "site_id").toArrow().to_pandas()
 
 
+def test_separated_classes_give_no_odds_ratios(spark):
+    table = spark.range(100).selectExpr("double(id) AS x", "int(id >= 50) AS y")
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        assert rows(adjusted_odds(table, ["x"], "y"), "n", "odds_ratio") == [(100, None)] * 2
+
+
 def test_correlation_ignores_a_large_shift_and_sees_partial_constants(spark):
     table = spark.range(30_000, numPartitions=3).selectExpr(
         "double(id % 17) AS x",
