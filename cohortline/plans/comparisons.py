@@ -10,7 +10,7 @@ from cohortline.operators.inference import adjusted_odds, propensity_weighted_ga
 from cohortline.operators.reports import Measure
 from cohortline.study import kidney
 from cohortline.study.kidney import ACTIVITY_SIDES, FLAGS, HEADLINE_OUTCOMES, OUTCOMES, STUDY
-from cohortline.study.tables import read_cohort, read_subjects
+from cohortline.study.tables import read_cohort, read_members, read_subjects
 
 SUBGROUPS = {
     "runners": kidney.RUNNER,
@@ -28,7 +28,7 @@ COVARIATES = ("age", "sex", "bmi", "htn", "diabetes_risk")
 
 def subgroup_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the full records of runners, high runners and sedentary subjects for follow-up."""
-    return subgroups.members(read_subjects(spark, data_dir), SUBGROUPS)
+    return subgroups.members(read_members(spark, data_dir, SUBGROUPS.values()), SUBGROUPS)
 
 
 def subgroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def subgroup_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare high runners with sedentary subjects on every column, in standard deviations."""
-    return subgroups.balance(read_subjects(spark, data_dir), ACTIVITY_SIDES, list(kidney.COLUMNS))
+    compared = read_members(spark, data_dir, ACTIVITY_SIDES.values())
+    return subgroups.balance(compared, ACTIVITY_SIDES, list(kidney.COLUMNS))
 
 
 def subgroup_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,8 @@ def contrast_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the activity gaps with both sides weighted to the same age, sex and income."""
-    return propensity_weighted_gap(
-        read_subjects(spark, data_dir), ACTIVITY_SIDES, kidney.DEMOGRAPHIC_FEATURES, OUTCOMES
-    )
+    compared = read_members(spark, data_dir, ACTIVITY_SIDES.values())
+    return propensity_weighted_gap(compared, ACTIVITY_SIDES, kidney.DEMOGRAPHIC_FEATURES, OUTCOMES)
 
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:

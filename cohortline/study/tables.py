@@ -1,5 +1,7 @@
 """The kidney study's input tables, each a Parquet file or folder ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.sources.tables import Schema, conform
@@ -75,6 +77,18 @@ def read_subjects(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return read_table(spark, data_dir, "subjects", *STUDY.schema, *extra)
 
 
+def read_members(spark: SparkSession, data_dir: str, conditions: Iterable[str]) -> DataFrame:
+    """``read_subjects``, less most rows that meet none of some comparisons with numbers.
+
+    Cleaning a double hides it from Parquet, so the stored columns are filtered first. That lets NaN
+    and infinities through, and callers must still apply their conditions.
+    """
+    stored = read_stored(spark, data_dir, "subjects")
+    if STUDY.schema.items() <= set(stored.dtypes):
+        stored = stored.where(" OR ".join(f"({condition})" for condition in conditions))
+    return conform(stored, STUDY.schema)
+
+
 def read_cohort(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """``read_subjects`` with the study's derived columns."""
     return STUDY.enrich(read_subjects(spark, data_dir, *extra))
