@@ -23,7 +23,7 @@ from cohortline.operators.evaluation import area_under_roc, is_correct
 from cohortline.operators.features import is_complete
 from cohortline.session import concurrently
 from cohortline.sources.tables import small_table
-from cohortline.sources.workspace import output_folder, persisted
+from cohortline.sources.workspace import persisted, scratch_folder, scratch_scope
 
 _RAW, _SCALED, _PROBABILITIES = "_features_raw", "_features", "_probabilities"
 _COLUMNS = {
@@ -34,10 +34,10 @@ _COLUMNS = {
     "predictionCol": "_prediction",
 }
 
-# A forest's partitions come in multiples of eight. Every one sends statistics for all open nodes to
-# every other, so beyond a point it is the partitions that grow and not their number.
-_ROWS_PER_PARTITION = 250_000
-_MAX_PARTITIONS = 32_768
+# Every partition of a forest sends statistics for all open nodes to every other, so beyond a point
+# it is the partitions that grow and not their number.
+ROWS_PER_PARTITION = 250_000
+MIN_PARTITIONS, MAX_PARTITIONS = 8, 32_768
 
 
 class NoTrainingRowsError(ValueError):
@@ -64,13 +64,28 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest with bootstrap resampling and Gini splits."""
+    """Settings of a random forest with bootstrap resampling and Gini splits.
+
+    MLlib seeds its bootstrap by partition and draws in row order. The training rows are therefore
+    dealt into ``partitions`` by key and sorted, and that number is part of the model, like the
+    seed. By default there is one for every ``ROWS_PER_PARTITION`` usable training rows, between
+    ``MIN_PARTITIONS`` and ``MAX_PARTITIONS``. Rows that the forest does not learn from, the file
+    layout and the cluster play no part.
+    """
 
     trees: int
     depth: int
     features_per_node: int
     seed: int
     bins: int = 32
+    partitions: int | None = None
+
+    def arrange(self, train: DataFrame, key: str) -> DataFrame:
+        """Lay out the usable training rows, so that a recomputed partition gets the same draws."""
+        partitions = self.partitions or min(
+            max(math.ceil(train.count() / ROWS_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS
+        )
+        return train.repartition(partitions, key).sortWithinPartitions(key)
 
     def fit(self, scaled: DataFrame) -> Model:
         """Fit the last stage of a model."""
@@ -112,16 +127,6 @@ def fit_models(
     return Training([PipelineModel([assembler, scaler, model]) for model in fitted], n_rows)
 
 
-def in_repeatable_order(df: DataFrame, key: str, expected_rows: float) -> DataFrame:
-    """Arrange a forest's training rows in a way that follows from their keys alone.
-
-    MLlib seeds its bootstrap by partition and draws in row order. Without a fixed arrangement the
-    forest would change with the file layout, and a recomputed partition would get other draws.
-    """
-    partitions = 8 * max(1, math.ceil(expected_rows / _ROWS_PER_PARTITION / 8))
-    return df.repartition(min(partitions, _MAX_PARTITIONS), key).sortWithinPartitions(key)
-
-
 def feature_names(model: PipelineModel) -> list[str]:
     """The model's features, in order."""
     return model.stages[0].getInputCols()
@@ -135,6 +140,11 @@ def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFram
     return scored.drop(_RAW, *_COLUMNS.values())
 
 
+def scaled_features(df: DataFrame, model: PipelineModel, key: str) -> DataFrame:
+    """The key, and an array of the features just as the model's classifier sees them."""
+    return PipelineModel(model.stages[:-1]).transform(df).select(key, vector_to_array(_SCALED))
+
+
 def by_model(
     df: DataFrame, columns: Mapping[str, str], probability: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -219,11 +229,9 @@ def forest_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """A forest as a table. Node k has the children 2k (feature <= threshold) and 2k + 1.
 
     Python has no access to the nodes of a fitted forest, so they are read from a copy that is saved
-    in the shared folder.
+    in a scratch folder.
     """
-    folder = output_folder(spark)
-    model.stages[-1].save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr(
+    columns = (
         "treeID",
         "nodeData.id",
         "nodeData.leftChild",
@@ -233,9 +241,12 @@ def forest_nodes(spark: SparkSession, model: PipelineModel) -> DataFrame:
         "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS weight",
         "coalesce(try_divide(nodeData.impurityStats[1], weight), 0)",
     )
+    with scratch_scope(spark):
+        model.stages[-1].save(folder := scratch_folder(spark))
+        saved = spark.read.parquet(f"{folder}/data").selectExpr(*columns).collect()
     names, numbers, rows = feature_names(model), {}, []
     # Saved nodes are numbered depth first, so every parent comes before its children.
-    for tree, node, left, right, feature, *figures in sorted(saved.collect()):
+    for tree, node, left, right, feature, *figures in sorted(saved):
         number = numbers.get((tree, node), 1)
         numbers |= {(tree, left): 2 * number, (tree, right): 2 * number + 1}
         rows.append((tree, number, names[feature] if left >= 0 else None, *figures))

@@ -15,13 +15,12 @@ from cohortline.operators.classifiers import (
     Logistic,
     Training,
     fit_models,
-    in_repeatable_order,
     with_probability,
 )
 from cohortline.operators.features import drop_incomplete
 from cohortline.operators.quantiles import bucket, exact_cuts
 from cohortline.operators.reports import Measure, Report
-from cohortline.sources.tables import FLOATING_TYPES, Schema, conform
+from cohortline.sources.tables import FLOATING_TYPES, Schema, conform, require_columns
 
 TIER = "risk_tier"
 
@@ -106,9 +105,21 @@ class Study:
 
     def load(self, table: DataFrame) -> DataFrame:
         """The enriched cohort from a table as it is stored."""
+        return self._load(table, self.schema)
+
+    def load_unlabelled(self, table: DataFrame, key: str) -> DataFrame:
+        """Like ``load``, for rows to score. They need no label and may have another ``key``."""
+        schema = {name: kind for name, kind in self.schema.items() if name != self.label}
+        if key != self.key:
+            require_columns(table, [key])
+            schema.pop(self.key, None)
+            schema[key] = table.select(key).dtypes[0][1]
+        return self._load(table, schema)
+
+    def _load(self, table: DataFrame, schema: Schema) -> DataFrame:
         declared_names = {stored: name for name, stored in self.stored_names.items()}
         renamed = table.withColumnsRenamed(declared_names) if declared_names else table
-        return self.enrich(conform(renamed, self.schema))
+        return self.enrich(conform(renamed, schema))
 
     def enrich(self, df: DataFrame) -> DataFrame:
         """Add the bands, flags and formulas, the last with NaN and infinities as null."""
@@ -146,8 +157,8 @@ class Study:
     def fit(self, cohort: DataFrame, *settings: Logistic | Forest) -> Training:
         """Fit models, and their scaling, on the training side alone."""
         train = self.training_rows(cohort)
-        if any(isinstance(setting, Forest) for setting in settings):
-            train = in_repeatable_order(train, self.key, cohort.count() * self.split.train_share)
+        if forests := [setting for setting in settings if isinstance(setting, Forest)]:
+            train = forests[0].arrange(train, self.key)
         return fit_models(train, self.features, self.label, settings)
 
     def fit_forest(self, cohort: DataFrame) -> PipelineModel:
