@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or run a study that a TOML file describes."""
+"""Command line: list the jobs, run one, run a study of your own, or score with saved models."""
 
 import argparse
 import inspect
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortline.jobs import JOBS
 from cohortline.session import open_session
 from cohortline.sources.tables import publish
+from cohortline.sources.workspace import scratch_scope
 from cohortline.study.definition import study_from_toml
+from cohortline.study.kidney import STUDY
 from cohortline.study.runner import run_study
+from cohortline.study.saved_models import score_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -23,22 +26,35 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", required=True, help="the folder to write to")
+    run.add_argument("--models", help="saved models to use, for the jobs that can skip fitting")
     run.set_defaults(action=_run_job)
 
     study = commands.add_parser("study", help="run your own study on any table of subjects")
     study.add_argument("definition", type=Path, help="the study's TOML file")
-    study.add_argument("--table", required=True, help="the file or folder of the subject table")
-    study.add_argument("--format", default="parquet", help="its format, such as orc, csv or json")
-    study.add_argument("--output", required=True, help="the folder to write to")
     study.set_defaults(action=_run_study)
+
+    score = commands.add_parser("score", help="score any table of subjects with saved models")
+    score.add_argument("models", help="the folder of the saved models")
+    score.add_argument("--definition", type=Path, help="the TOML file, if the study is your own")
+    score.add_argument("--key", help="the table's id column, if it differs from the study's")
+    score.set_defaults(action=_score)
+
+    for command in (study, score):
+        command.add_argument("--table", required=True, help="the file or folder of the table")
+        command.add_argument("--format", default="parquet", help="its format: orc, csv, json, ...")
+        command.add_argument("--output", required=True, help="the folder to write to")
     return parser
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, options.data, options.output)
-    return publish(job(spark, options.data), options.output, options.job)
+    accepted = inspect.signature(job).parameters
+    if options.models and "models_dir" not in accepted:
+        raise SystemExit(f"{options.job} takes no saved models")
+    saved = {"models_dir": options.models} if options.models else {}
+    if "output_dir" in accepted:
+        return job(spark, options.data, options.output, **saved)
+    return publish(job(spark, options.data, **saved), options.output, options.job)
 
 
 def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -47,6 +63,12 @@ def _run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_study(table, study, options.output)
 
 
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    study = study_from_toml(options.definition.read_text("utf-8")) if options.definition else STUDY
+    table = spark.read.load(options.table, format=options.format, header=True)
+    return score_table(table, study, options.models, options.output, options.key)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of what it wrote."""
     options = _parser().parse_args(arguments)
@@ -54,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        options.action(open_session(), options).show(truncate=False)
+        with scratch_scope(spark := open_session()):
+            options.action(spark, options).show(truncate=False)
 
 
 if __name__ == "__main__":

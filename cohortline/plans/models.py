@@ -2,21 +2,23 @@
 
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortline.functions.expressions import fence
 from cohortline.operators import classifiers
 from cohortline.operators.evaluation import area_under_roc, prediction
+from cohortline.operators.explanations import explain_forest
 from cohortline.operators.group_models import fit_by_group
 from cohortline.operators.model_selection import compare_feature_sets, cross_validate
 from cohortline.operators.reports import run_report
+from cohortline.plans.screenings import as_study_records
 from cohortline.sources.tables import publish
 from cohortline.sources.workspace import output_folder
 from cohortline.study import kidney
 from cohortline.study.kidney import FEATURES, STUDY
-from cohortline.study.runner import FOREST, LOGISTIC
-from cohortline.study.tables import read_cohort, read_subjects
+from cohortline.study.saved_models import FOREST, LOGISTIC, load_model, save_models, score_table
+from cohortline.study.tables import read_cohort, read_subjects, read_table
 
 FEATURE_SETS = {
     "all": FEATURES,
@@ -90,16 +92,18 @@ def scored_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def score_all_subjects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Save the forest as ``model``, and publish every subject's risk as ``scored_subjects``.
+    """Publish every subject's risk by a saved forest as ``scored_subjects``.
 
-    The scores come from the saved copy, so they show what later users of that copy will get.
-    Subjects that lack a feature keep their row, without a probability.
+    ``models_dir`` names the models of an earlier job or study. Without it a forest is fitted first
+    and saved in ``models``. Subjects that lack a feature keep their row, without a probability.
     """
     folder, cohort = output_folder(spark, output_dir), read_cohort(spark, data_dir)
-    STUDY.fit_forest(cohort).write().overwrite().save(f"{folder}/model")
-    scored = STUDY.score(cohort, PipelineModel.load(f"{folder}/model")).selectExpr(
+    if models_dir is None:
+        models_dir = f"{folder}/models"
+        save_models(spark, {FOREST: STUDY.fit_forest(cohort)}, models_dir)
+    scored = STUDY.score(cohort, load_model(spark, models_dir, FOREST)).selectExpr(
         "subject_id",
         f"{STUDY.split.side('subject_id')} AS split",
         STUDY.label,
@@ -110,6 +114,35 @@ def score_all_subjects(
     return publish(scored, folder, "scored_subjects")
 
 
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Publish the risk and tier of every raw screening form under both saved models as ``scores``.
+
+    ``models_dir`` names the models of an earlier job or study, and the subjects are then not read.
+    Without it both are fitted first and saved in ``models``.
+    """
+    folder = output_folder(spark, output_dir)
+    forms = fence(as_study_records(read_table(spark, data_dir, "screenings")))
+    if models_dir is None:
+        models_dir = f"{folder}/models"
+        fitted = STUDY.fit(read_cohort(spark, data_dir), STUDY.logistic, STUDY.forest)
+        save_models(spark, dict(zip((LOGISTIC, FOREST), fitted.models)), models_dir)
+    return score_table(forms, STUDY, models_dir, folder, key="screening_id")
+
+
+def risk_explanations(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
+    """Split each subject's risk by the forest into what every feature adds or takes away.
+
+    The forest is fitted unless ``models_dir`` names a saved one.
+    """
+    cohort = read_cohort(spark, data_dir)
+    forest = load_model(spark, models_dir, FOREST) if models_dir else STUDY.fit_forest(cohort)
+    return explain_forest(cohort, forest, "subject_id", STUDY.probability)
+
+
 def obesity_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh lifestyle factors as predictors of obesity, by a forest without clinical measures."""
     study = replace(STUDY, label="obese", features=kidney.NON_CLINICAL_FEATURES)

@@ -52,14 +52,19 @@ def clinical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.selectExpr("screening_id", *row_rules.CLINICAL_LABELS)
 
 
-def screenings_to_subjects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Turn forms into labelled study records by all row rules, and write ``screened_subjects``."""
-    records = _with_capped_level(_adjusted(read_table(spark, data_dir, "screenings")))
+def as_study_records(forms: DataFrame) -> DataFrame:
+    """Apply all row rules in order, which gives each form the study columns and labels."""
+    records = _with_capped_level(_adjusted(forms))
     diabetes = row_rules.DIABETES_EQUATION.label(offset="diabetes_offset")
     records = with_exprs(records, {**row_rules.CLINICAL_LABELS, "diabetes_risk": diabetes})
     # The kidney equation reads the two labels that were just made.
     records = with_exprs(records, {"ckd_risk": row_rules.CKD_EQUATION.label(offset="ckd_offset")})
-    declared = conform(records, {"screening_id": "bigint", **COLUMNS})
-    return publish(declared, output_folder(spark, output_dir), "screened_subjects")
+    return conform(records, {"screening_id": "bigint", **COLUMNS})
+
+
+def screenings_to_subjects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn forms into labelled study records by all row rules, and write ``screened_subjects``."""
+    records = as_study_records(read_table(spark, data_dir, "screenings"))
+    return publish(records, output_folder(spark, output_dir), "screened_subjects")

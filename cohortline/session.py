@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -10,16 +11,16 @@ from pyspark.sql import SparkSession
 
 def open_session(name: str = "cohortline") -> SparkSession:
     """A session that takes its master, memory and partition counts from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps at the same time and return their results in order.
 
     Iterative fits leave the cluster idle between their passes, and other steps can use that time.
-    The steps inherit the caller's job group and tags, so they can be cancelled together.
+    The steps inherit the caller's job group, tags and scratch scope.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

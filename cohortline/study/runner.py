@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame
 from cohortline.functions.numeric import percent, rounded
 from cohortline.operators import classifiers
 from cohortline.operators.reports import measured_columns, run_report, run_reports
-from cohortline.operators.subgroups import compare
+from cohortline.operators.subgroups import finish_comparison, subgroup_totals
 from cohortline.session import concurrently
 from cohortline.sources.tables import ddl, publish, small_table
-from cohortline.sources.workspace import persisted
+from cohortline.sources.workspace import persisted, scratch_scope
+from cohortline.study.saved_models import FOREST, LOGISTIC, save_models
 from cohortline.study.spec import TIER, Study
 
-LOGISTIC, FOREST = "Logistic Regression", "Random Forest"
-
 
 def run_study(table: DataFrame, study: Study, output_dir: str) -> DataFrame:
     """Run a study on a table with one row per subject, and return its one-row summary.
 
     These Parquet tables are written under ``output_dir``: ``exploratory_report``,
     ``subgroup_profile``, ``model_comparison``, ``top_predictors``, ``risk_stratification``,
-    ``scored_export`` and ``study_summary``. Each replaces an earlier one. The summary is emptied
-    first and filled last, so it has a row only while the other tables form one complete set.
+    ``scored_export`` and ``study_summary``. Both classifiers are saved in ``models``, ready for
+    ``score_table``. Each output replaces an earlier one. The summary is emptied first and filled
+    last, so it has a row only while the other outputs form one complete set.
     """
     spark, cohort = table.sparkSession, study.load(table)
     columns = {
@@ -36,11 +36,12 @@ def run_study(table: DataFrame, study: Study, output_dir: str) -> DataFrame:
         "top_predictor": "string",
     }
     publish(small_table(spark, [], ddl(columns)), output_dir, "study_summary")
-    modelled, described = concurrently(
-        spark,
-        lambda: _model(cohort, study, output_dir),
-        lambda: _describe(cohort, study, output_dir),
-    )
+    with scratch_scope(spark):
+        modelled, described = concurrently(
+            spark,
+            lambda: _model(cohort, study, output_dir),
+            lambda: _describe(cohort, study, output_dir),
+        )
     summary = [(described | modelled)[name] for name in columns]
     return publish(small_table(spark, [summary], ddl(columns)), output_dir, "study_summary")
 
@@ -50,10 +51,10 @@ def _describe(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any
     if study.reports:
         reports = run_reports(study.with_buckets(cohort), study.reports)
         publish(reports, output_dir, "exploratory_report")
-    if study.subgroups:
-        profile = compare(cohort, study.subgroups, study.subgroup_measures)
-        publish(profile, output_dir, "subgroup_profile")
-    sizes = cohort.selectExpr(
+    totals = subgroup_totals(
+        cohort,
+        study.subgroups or {"all": "true"},
+        study.subgroup_measures,
         "count(*) AS total_records",
         f"count_if({study.split.is_train(study.key)}) AS train_n",
         "total_records - train_n AS test_n",
@@ -61,8 +62,11 @@ def _describe(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any
             f"{rounded(percent(f'count_if({condition})', 'count(*)'), 1)} AS {name}"
             for name, condition in study.summary_shares.items()
         ),
-    )
-    return sizes.first().asDict()
+    ).toArrow()
+    if study.subgroups:
+        local = cohort.sparkSession.createDataFrame(totals)
+        publish(finish_comparison(local, study.subgroup_measures), output_dir, "subgroup_profile")
+    return totals.to_pylist()[0]
 
 
 def _model(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any]:
@@ -71,10 +75,11 @@ def _model(cohort: DataFrame, study: Study, output_dir: str) -> dict[str, Any]:
     logistic, forest = study.fit(cohort, study.logistic, study.forest).models
     importances = classifiers.importances(spark, forest)
     ranking = classifiers.top_features(importances, study.top_predictors)
-    comparison, predictors = concurrently(
+    comparison, predictors, _ = concurrently(
         spark,
         lambda: _publish_held_out(cohort, study, logistic, forest, output_dir).collect(),
         lambda: publish(ranking, output_dir, "top_predictors").collect(),
+        lambda: save_models(spark, {LOGISTIC: logistic, FOREST: forest}, f"{output_dir}/models"),
     )
     (figures,) = (row for row in comparison if row.model == FOREST)
     (top,) = (row for row in predictors if row.rank == 1)

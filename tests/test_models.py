@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 
 from cohortline.operators import classifiers
 from cohortline.operators.model_selection import Candidate, judge_candidates
+from cohortline.operators.shared_fits import NotConvergedError
 from cohortline.plans import features_sql, models
 from cohortline.sources.tables import small_table
 from cohortline.study.kidney import CLINICAL_FEATURES, FEATURES, STUDY
@@ -194,7 +195,31 @@ def test_the_saved_forest_scores_everyone_it_can(spark, data_dir, held_out, fore
     assert (found.ckd_pred_prob.notna() == found.scorable).all()
     assert (found.risk_tier.notna() == found.scorable).all()
     _assert_from_the_forest(found.ckd_pred_prob[held_out.subject_id], forest_risks)
-    assert classifiers.feature_names(PipelineModel.load(str(tmp_path / "model"))) == list(FEATURES)
+    saved = PipelineModel.load(str(tmp_path / "models" / "random_forest"))
+    assert classifiers.feature_names(saved) == list(FEATURES)
+
+
+def test_credits_follow_each_path_and_add_up(spark, data_dir, nodes, train, held_out, forest_risks):
+    found = _local(models.risk_explanations(spark, data_dir)).set_index("subject_id")
+    credits = found[[f"credit_{name}" for name in FEATURES]].set_axis(FEATURES, axis=1)
+    assert len(found) == len(run_sql(features_sql.ASSEMBLE_FEATURES, data_dir))
+    explained = found.base_prob + credits.sum(axis=1)
+    np.testing.assert_allclose(explained, found.ckd_pred_prob, atol=1e-12)
+    np.testing.assert_allclose(found.base_prob, train.ckd_risk.mean(), atol=0.02)
+    assert found.top_feature.equals(credits.idxmax(axis=1).where(credits.max(axis=1) > 0))
+    _assert_from_the_forest(found.ckd_pred_prob[held_out.subject_id], forest_risks)
+
+    credits = credits.loc[held_out.subject_id]
+    for name in ("age", "htn", "diabetes_risk"):
+        assert np.corrcoef(credits[name], held_out[name])[0, 1] > 0.6
+    values, walked = dict(zip(FEATURES, _scaled(held_out, train)[0])), dict.fromkeys(FEATURES, 0)
+    for tree in range(50):
+        node = nodes[tree, 1]
+        while node.feature is not None:
+            child = nodes[tree, 2 * node.node + (values[node.feature] > node.threshold)]
+            walked[node.feature] += (child.positive_share - node.positive_share) / 50
+            node = child
+    assert dict(credits.iloc[0]) == pytest.approx(walked)
 
 
 def test_obesity_is_predicted_without_clinical_measures(spark, data_dir):
@@ -252,6 +277,28 @@ def test_a_forest_depends_on_neither_file_layout_nor_test_rows(spark, small_dir)
     assert first.stages[-1].featureImportances == second.stages[-1].featureImportances
 
 
+def test_rows_that_a_forest_never_sees_do_not_change_its_layout(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "ROWS_PER_PARTITION", 100)
+    cohort = read_cohort(spark, small_dir)
+    unusable = spark.range(-2_600_000, 0).toDF("subject_id")
+    padded = cohort.union(STUDY.held_out_rows(cohort)).unionByName(unusable, True)
+    forests = (SMALL_STUDY.fit_forest(table) for table in (cohort, padded))
+    first, second = (rows(classifiers.forest_nodes(spark, forest)) for forest in forests)
+    assert first == second
+
+
+def test_a_forest_can_be_given_its_layout(spark):
+    arranged = replace(STUDY.forest, partitions=3).arrange(spark.range(100), "id")
+    assert rows(arranged.selectExpr("spark_partition_id()").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark):
+    table = spark.range(60).selectExpr("int(id % 2) part", "double(id) a", "int(id % 7 < id / 9) y")
+    hurried = Candidate(["a"], replace(STUDY.logistic, iterations=2), 0)
+    with pytest.raises(NotConvergedError):
+        judge_candidates(table, "y", "part", [hurried])
+
+
 def test_a_forest_is_the_same_when_every_pass_must_recompute_its_rows(
     spark, small_dir, monkeypatch
 ):

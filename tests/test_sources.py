@@ -8,9 +8,10 @@ from unittest.mock import Mock
 import pytest
 
 from cohortline.plans import ingest, screenings
+from cohortline.session import concurrently
 from cohortline.sources.tables import MissingColumnsError, conform, publish, small_table
 from cohortline.sources.versions import VersionedTable
-from cohortline.sources.workspace import output_folder, shared_folder
+from cohortline.sources.workspace import output_folder, scratch_scope, shared_folder, stored
 from cohortline.study.kidney import COLUMNS, STUDY
 from cohortline.study.tables import read_stored
 from tests.comparison import assert_same_rows, rows
@@ -83,6 +84,18 @@ def test_default_outputs_go_to_new_folders_under_the_configured_one(spark):
     assert Path(first.removeprefix("file:")).is_relative_to(configured)
 
 
+def test_a_scope_releases_its_own_intermediate_results_and_no_others(spark):
+    def exists(files):
+        return {Path(file.removeprefix("file:")).exists() for file in files}
+
+    outside = stored(spark.range(5))
+    with scratch_scope(spark):
+        inside = [stored(outside), *concurrently(spark, lambda: stored(outside))]
+        files = [file for table in inside for file in table.inputFiles()]
+        assert exists(files) == {True}
+    assert exists(files) == {False} and outside.count() == 5
+
+
 def _cluster_session(configured, current):
     session = Mock()
     session.sparkContext.master = "yarn"

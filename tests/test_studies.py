@@ -1,5 +1,6 @@
 """Whole studies, and the command line."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -46,7 +47,7 @@ def test_the_kidney_study_publishes_one_consistent_set(spark, small_dir, data_di
     studies.study_summary(spark, small_dir, str(tmp_path))
     (summary,) = studies.study_summary(spark, data_dir, str(tmp_path)).collect()
     output = {name: spark.read.parquet(str(tmp_path / name)) for name in OUTPUTS}
-    assert {path.name for path in tmp_path.iterdir()} == OUTPUTS
+    assert {path.name for path in tmp_path.iterdir()} == {*OUTPUTS, "models"}
     assert_matches_sql(output["exploratory_report"], reports_sql.EXPLORATORY_REPORT, data_dir)
     assert_matches_sql(output["subgroup_profile"], comparisons_sql.SUBGROUP_PROFILE, data_dir)
 
@@ -133,6 +134,12 @@ def test_a_job_from_the_command_line_is_written_under_its_name(spark, small_dir,
     assert_matches_sql(written, reports_sql.SAMPLE_OVERVIEW, small_dir)
 
 
+def test_the_command_line_shows_a_report_in_order(spark, small_dir, tmp_path, capsys):
+    main(["run", "ordered_report", "--data", small_dir, "--output", str(tmp_path)])
+    shown = re.findall(r"^\|(\w+) *\|(\d)", capsys.readouterr().out, re.MULTILINE)
+    assert len(shown) == 20 and shown == sorted(shown)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
