@@ -11,6 +11,7 @@ from cohortline.plans import (
     features,
     ingest,
     models,
+    monitoring,
     reports,
     scorers,
     screenings,
@@ -27,6 +28,7 @@ _MODULES = (
     reports,
     comparisons,
     models,
+    monitoring,
     scorers,
     updates,
     scores,

@@ -18,18 +18,18 @@ LOG_FEATURES = f"SELECT subject_id, log_weekly_km, log_calories, log_sodium FROM
 
 TRAIN_TEST_SPLIT = f"SELECT subject_id, {DRAW} AS draw, {SIDE} AS split FROM subjects"
 
-_FEATURES = """
+FEATURE_NAMES = """
     log_weekly_km run_days_wk pace_min_km run_years race_level
     sleep_hrs sleep_quality stress_score mental_score flag_short_sleep flag_high_stress
     log_calories protein_g sugar_g fiber_g log_sodium flag_high_sugar flag_low_fiber
     bmi waist_cm sbp dbp age sex pir lifestyle_score obese htn diabetes_risk""".split()
 
 ASSEMBLE_FEATURES = f"""
-SELECT subject_id, {", ".join(f"{name}::DOUBLE AS {name}" for name in _FEATURES)}
-FROM {COHORT} WHERE {" AND ".join(f"{name} IS NOT NULL" for name in _FEATURES)}"""
+SELECT subject_id, {", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURE_NAMES)}
+FROM {COHORT} WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FEATURE_NAMES)}"""
 
 _GAPS = " UNION ALL ".join(
-    f"SELECT subject_id, '{name}' FROM cohort WHERE {name} IS NULL" for name in _FEATURES
+    f"SELECT subject_id, '{name}' FROM cohort WHERE {name} IS NULL" for name in FEATURE_NAMES
 )
 
 MODEL_ATTRITION = f"""
@@ -45,7 +45,7 @@ _STANDARDIZED = ", ".join(
              THEN ({name} - avg({name}) FILTER (fitting) OVER ())
                   / stddev_samp({name}) FILTER (fitting) OVER ()
              ELSE 0 END AS {name}"""
-    for name in _FEATURES
+    for name in FEATURE_NAMES
 )
 
 STANDARDIZE_FEATURES = f"""
