@@ -28,6 +28,12 @@ class Domain:
     whole: bool = False
     or_zero: bool = False
 
+    def holds(self, value: str) -> str:
+        """True where the value is valid."""
+        inside = f"{value} >= {double(self.low)} AND {value} <= {double(self.high)}"
+        in_steps = f" AND {value} = rint({value})" if self.whole else ""
+        return f"({inside}{in_steps}{f' OR {value} = 0' if self.or_zero else ''})"
+
 
 def audit_domains(df: DataFrame, domains: Mapping[str, Domain]) -> DataFrame:
     """For each column, count its null, non-finite, valid and invalid values, and give its range.

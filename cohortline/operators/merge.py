@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,9 @@ from cohortline.operators.ordered import latest
 MAX_BROADCAST_KEYS = 2_000_000
 """The most rows of a key and its version, all 64-bit values, that are sent to every executor."""
 
+MAX_KEY_RANGES = 64
+_GRID_BITS = 16
+
 
 def broadcast_if_few(keys: DataFrame, at_most: int) -> DataFrame:
     """A small batch against a large table is the usual case; the table then needs no shuffle."""
@@ -21,6 +25,25 @@ def having_keys(df: DataFrame, key: str, keys: DataFrame, at_most: int) -> DataF
     return df.join(broadcast_if_few(keys.select(key), at_most), key, "semi")
 
 
+def key_ranges(batch: DataFrame, key: str) -> str:
+    """A condition that all of a batch's keys meet, and by which Parquet can skip most other rows.
+
+    It is a few ranges, parted at the widest gaps between the keys, so that a late repeat of an old
+    key adds only itself. The keys are first summed up on a grid of fixed size.
+    """
+    low, high = batch.selectExpr(f"min({key})", f"max({key})").first()
+    if low is None:
+        return "false"
+    cell = F.shiftright(key, max((high - low).bit_length() - _GRID_BITS, 0))
+    cells = batch.groupBy(cell).agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow()
+    lows, highs = np.sort(cells["low"]), np.sort(cells["high"])
+    gaps = lows[1:].astype(np.uint64) - highs[:-1].astype(np.uint64)
+    widest = np.argsort(gaps)[::-1][: MAX_KEY_RANGES - 1]
+    cuts = np.sort(widest[gaps[widest] > 1])
+    bounds = zip([low, *lows[cuts + 1]], [*highs[cuts], high])
+    return " OR ".join(f"{key} >= {start}L AND {key} <= {end}L" for start, end in bounds)
+
+
 def history_around(
     history: DataFrame, arrived: DataFrame, series: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
@@ -46,12 +69,25 @@ def merge_versions(
     ``incoming`` is read several times and should be cached.
     """
     count = incoming.count()
-    same_key, newer = f"new.{key} = old.{key}", _is_newer(version)
     challengers = broadcast_if_few(incoming.select(key, *version), count).alias("new")
-    rivals = having_keys(table.select(key, *version), key, incoming, count).alias("old")
-    kept = table.alias("old").join(challengers, F.expr(f"{same_key} AND {newer}"), "anti")
-    won = incoming.alias("new").join(rivals, F.expr(f"{same_key} AND NOT {newer}"), "anti")
-    return kept.unionByName(won)
+    is_beaten = F.expr(f"new.{key} = old.{key} AND {_is_newer(version)}")
+    kept = table.alias("old").join(challengers, is_beaten, "anti")
+    return kept.unionByName(winners(table, incoming, key, version, count))
+
+
+def winners(
+    history: DataFrame, incoming: DataFrame, key: str, version: Sequence[str], at_most: int
+) -> DataFrame:
+    """Those of ``at_most`` incoming rows that are later than every known version of their key."""
+    rivals = having_keys(history.select(key, *version), key, incoming, at_most).alias("old")
+    loses = F.expr(f"new.{key} = old.{key} AND NOT {_is_newer(version)}")
+    return incoming.alias("new").join(rivals, loses, "anti")
+
+
+def overlay(base: DataFrame, changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """A table with one row per key, after ``changes`` that are all later than its own rows."""
+    changed = broadcast_if_few(changes.select(key).distinct(), changes.count())
+    return base.join(changed, key, "anti").unionByName(latest(changes, [key], version))
 
 
 def version_changes(

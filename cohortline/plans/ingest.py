@@ -1,25 +1,33 @@
 """Jobs that load, check and maintain the subject table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.functions.expressions import text
+from cohortline.functions.expressions import text, with_exprs
 from cohortline.operators.audit import audit_domains, audit_rules
-from cohortline.operators.merge import merge_versions
+from cohortline.operators.cleaning import blank_invalid, count_nulls, fill_with_medians
+from cohortline.operators.merge import key_ranges, merge_versions, overlay, winners
 from cohortline.operators.ordered import latest
 from cohortline.sources.delimited import ACCEPTED, parse_lines
-from cohortline.sources.tables import publish
+from cohortline.sources.ledger import new_files
+from cohortline.sources.tables import conform, publish
 from cohortline.sources.versions import VersionedTable
 from cohortline.sources.workspace import output_folder, persisted
-from cohortline.study.kidney import COLUMNS
-from cohortline.study.row_rules import CONSISTENCY_RULES, DOMAINS
+from cohortline.study.kidney import COLUMNS, STUDY
+from cohortline.study.row_rules import CLINICAL_LABELS, CONSISTENCY_RULES, DOMAINS
 from cohortline.study.tables import (
     RECORD_VERSION,
+    SCHEMAS,
     as_versions,
     read_stored,
     read_subjects,
     read_table,
+    table_path,
 )
 
+_NEVER_GUESSED = ("is_runner", "diabetes_risk", "ckd_risk")
+
 
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the subjects under the declared schema, with NaN and infinities as null.
@@ -60,22 +68,63 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_rules(read_subjects(spark, data_dir), "subject_id", CONSISTENCY_RULES)
 
 
+def clean_subjects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace missing and invalid measures by typical ones, and write ``cleaned_subjects``.
+
+    A gap takes the lower median of the training subjects with the same ``is_runner``, so nothing
+    leaks from the test side. Obesity and hypertension then follow from the measures. ``is_runner``
+    and the two risk labels are never guessed. ``n_gaps`` and ``n_filled`` say what was done.
+    """
+    valid = blank_invalid(read_subjects(spark, data_dir), DOMAINS)
+    donors = valid.where(STUDY.split.is_train("subject_id"))
+    measures = [name for name in COLUMNS if name not in (*_NEVER_GUESSED, *CLINICAL_LABELS)]
+    gaps = count_nulls(list(COLUMNS))
+    filled = fill_with_medians(with_exprs(valid, {"n_gaps": gaps}), donors, "is_runner", measures)
+    labels = {name: f"coalesce({name}, {rule})" for name, rule in CLINICAL_LABELS.items()}
+    cleaned = with_exprs(filled, labels).selectExpr("*", f"n_gaps - {gaps} AS n_filled")
+    return publish(cleaned, output_folder(spark, output_dir), "cleaned_subjects")
+
+
 def merge_subject_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new, corrected and withdrawn records into the cohort, and return its current members.
 
-    Each run writes the next version of the table ``cohort``. The first starts from ``subjects``,
-    and later ones from the last complete version. The latest ``recorded_at`` wins, then the larger
-    ``update_id``. Withdrawn subjects stay in the written table as rows marked ``withdrawn``, so
-    that an older record that arrives later cannot bring them back.
+    The first run writes the whole table ``cohort``, starting from ``subjects``. Later runs read
+    only the feed's new or changed files and write only the records that win: the latest
+    ``recorded_at``, then the larger ``update_id``. Withdrawals are kept as rows, so that an older
+    record that arrives later cannot undo them. ``read_merged_cohort`` gives the table as it stands.
     """
-    cohort = VersionedTable(spark, f"{output_folder(spark, output_dir)}/cohort")
-    current = cohort.latest()
-    if current is None:
-        current = as_versions(read_table(spark, data_dir, "subjects"))
-    feed = read_table(spark, data_dir, "subject_updates", *current.columns)
-    with persisted(latest(feed, ["subject_id"], RECORD_VERSION)) as incoming:
-        merged = merge_versions(current, incoming, "subject_id", RECORD_VERSION)
-        written = cohort.write(max(cohort.versions(), default=-1) + 1, merged)
-    return written.where("NOT withdrawn").selectExpr("subject_id", "update_id", "site_id", *COLUMNS)
+    folder = output_folder(spark, output_dir)
+    cohort, ledger = (VersionedTable(spark, f"{folder}/{n}") for n in ("cohort", "cohort_files"))
+    with new_files(table_path(data_dir, "subject_updates"), ledger) as arrived:
+        if arrived is not None:
+            _merge(spark, data_dir, conform(arrived, SCHEMAS["subject_updates"]), cohort)
+    cohort.compact(cohort.next_version() - 1, "subject_id", _current_records)
+    return read_merged_cohort(spark, folder)
+
+
+def _current_records(versions: DataFrame) -> DataFrame:
+    return latest(versions, ["subject_id"], RECORD_VERSION)
+
+
+def _merge(spark: SparkSession, data_dir: str, feed: DataFrame, cohort: VersionedTable) -> None:
+    number = cohort.next_version()
+    history = cohort.history(before=number)
+    with persisted(_current_records(feed.drop("received_at"))) as incoming:
+        if history is None:
+            subjects = as_versions(read_table(spark, data_dir, "subjects"))
+            changes = merge_versions(subjects, incoming, "subject_id", RECORD_VERSION)
+        else:
+            nearby = history.where(key_ranges(incoming, "subject_id"))
+            changes = winners(nearby, incoming, "subject_id", RECORD_VERSION, incoming.count())
+        cohort.write(number, changes)
+
+
+def read_merged_cohort(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current members in the output folder of ``merge_subject_updates``, even while it runs."""
+    current, *later = VersionedTable(spark, f"{output_dir}/cohort").parts()
+    if later:
+        changes = reduce(DataFrame.unionByName, later)
+        current = overlay(current, changes, "subject_id", RECORD_VERSION)
+    return current.where("NOT withdrawn").selectExpr("subject_id", "update_id", "site_id", *COLUMNS)

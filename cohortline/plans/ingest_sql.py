@@ -3,6 +3,7 @@
 from cohortline.plans.common_sql import (
     COLUMN_NAMES,
     MEASURE_NAMES,
+    SIDE,
     STUDY_COLUMNS,
     SUBJECTS,
     cleaned,
@@ -39,8 +40,8 @@ WITH split AS (
 )
 SELECT line_id, status, {_VALUES} FROM judged"""
 
-RANGE_AUDIT = f"""
-WITH domains(names, low, high, whole, or_zero) AS (VALUES
+_JUDGED_CELLS = f"""
+domains(names, low, high, whole, or_zero) AS (VALUES
     (['age'], 18e0, 80e0, false, false),
     (['pir'], 0.5e0, 5, false, false),
     (['sleep_hrs'], 4, 10, false, false),
@@ -62,19 +63,51 @@ WITH domains(names, low, high, whole, or_zero) AS (VALUES
     (['race_level'], 0, 4, true, false),
     (['sex', 'is_runner', 'obese', 'htn', 'diabetes_risk', 'ckd_risk'], 0, 1, true, false)
 ), cells AS (
-    UNPIVOT (SELECT COLUMNS(*)::DOUBLE FROM (SELECT {STUDY_COLUMNS} FROM subjects))
-    ON COLUMNS(*) INTO NAME column_name VALUE v
+    SELECT subject_id, unnest({COLUMN_NAMES}) AS column_name,
+        unnest([{STUDY_COLUMNS}]::DOUBLE[]) AS v
+    FROM subjects
 ), judged AS (
-    SELECT column_name, v,
+    SELECT subject_id, column_name, v,
         v BETWEEN low AND high AND (NOT whole OR v = floor(v)) OR or_zero AND v = 0 AS valid
     FROM (SELECT unnest(names) AS column_name, * FROM domains) LEFT JOIN cells USING (column_name)
-)
+)"""
+
+RANGE_AUDIT = f"""
+WITH {_JUDGED_CELLS}
 SELECT column_name, (SELECT count(*) FROM subjects) - count(v) AS n_null,
     count(*) FILTER (NOT isfinite(v)) AS n_nonfinite, count(*) FILTER (valid) AS n_valid,
     count(*) FILTER (isfinite(v) AND NOT valid) AS n_invalid,
     min(v) FILTER (isfinite(v)) AS min_value, max(v) FILTER (isfinite(v)) AS max_value
 FROM judged GROUP BY column_name"""
 
+_SIDE_BY_SIDE = ", ".join(
+    f"max(v) FILTER (column_name = '{name}')::{kind} AS {name}" for _, name, kind in _FIELDS
+)
+
+CLEAN_SUBJECTS = f"""
+WITH {_JUDGED_CELLS}, blanked AS (
+    SELECT subject_id, column_name, CASE WHEN valid THEN v END AS kept,
+        max(v) FILTER (valid AND column_name = 'is_runner') OVER (PARTITION BY subject_id) AS runs
+    FROM judged WHERE subject_id IS NOT NULL
+), medians AS (
+    SELECT runs AS donors_run, column_name AS measure, quantile_disc(kept, 0.5) AS typical
+    FROM blanked
+    WHERE {SIDE} = 'train'
+        AND column_name NOT IN ('is_runner', 'obese', 'htn', 'diabetes_risk', 'ckd_risk')
+    GROUP BY ALL
+), filled AS (
+    SELECT subject_id, {_SIDE_BY_SIDE}, (27 - count(kept))::INT AS n_gaps
+    FROM (
+        SELECT *, coalesce(kept, typical) AS v FROM blanked
+        LEFT JOIN medians ON measure = column_name AND runs IS NOT DISTINCT FROM donors_run)
+    GROUP BY subject_id
+)
+SELECT *, (n_gaps - 27 + list_count([{STUDY_COLUMNS}]))::INT AS n_filled
+FROM (
+    SELECT * REPLACE (coalesce(obese, (bmi >= 30)::INT) AS obese,
+                      coalesce(htn, (sbp >= 130 OR dbp >= 80)::INT) AS htn)
+    FROM filled)"""
+
 RULE_AUDIT = f"""
 WITH s AS {SUBJECTS}
 SELECT subject_id, 'weekly_km' AS rule_name, weekly_km AS stored_value,

@@ -1,12 +1,19 @@
 """Outputs that count only once they are complete, so that a stopped job can simply run again."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.sources.workspace import locate
 
 VERSION = "version"
+FIRST_VERSION = -1
+MAX_FOLDERS = 8
+"""The most folders that hold a table's history, if it is compacted after every write."""
+
 _MARKER = "_SUCCESS"
 
 
@@ -22,40 +29,130 @@ def is_marked_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write a Parquet folder unless it is complete already, and return it as read back."""
+    if not is_marked_complete(df.sparkSession, folder):
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """Arrange rows so that Parquet's statistics let a reader skip to the keys it wants."""
+    return df.repartitionByRange(key).sortWithinPartitions(key)
+
+
+class Span(NamedTuple):
+    """The versions whose rows one folder holds."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The Parquet folders ``path/version=N``, of which only those with a success marker count.
 
-    A job reads earlier versions and writes a new one, so it never overwrites its own input. A
+    A job reads earlier versions and writes a new one, and a complete folder never changes. A
     stopped write leaves a folder that readers ignore and that the next attempt replaces. A version
-    can hold either a whole table (``latest``) or the changes of one batch (``history``).
+    can hold either a whole table (``latest``) or the changes of one batch (``history``). Compacted
+    copies of consecutive versions lie under ``path/_merged``, where plain readers do not look.
     """
 
     spark: SparkSession
     path: str
 
-    def versions(self, before: int | None = None) -> list[int]:
+    def versions(self) -> list[int]:
         """The numbers of the complete versions, in ascending order."""
-        file_system, markers = locate(self.spark, f"{self._folder('*')}/{_MARKER}")
-        names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or ())
-        numbers = (int(name.removeprefix(f"{VERSION}=")) for name in names)
-        return sorted(number for number in numbers if before is None or number < before)
+        return self._numbers(f"{self.path}/{VERSION}=*")
+
+    def next_version(self) -> int:
+        """The number after the newest complete version."""
+        return max(self.versions(), default=FIRST_VERSION) + 1
 
     def write(self, version: int, df: DataFrame) -> DataFrame:
-        """Write one version and return it as read back."""
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
-        return self.spark.read.schema(df.schema).parquet(self._folder(version))
+        """Write one version, unless an earlier attempt did, and return it as read back."""
+        return write_once(df, self._folder(Span(version, version)))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version, or None if there is none."""
-        versions = self.versions(before)
-        return self.spark.read.parquet(self._folder(versions[-1])) if versions else None
+        for version in range(self._newest(before), FIRST_VERSION - 1, -1):
+            if is_marked_complete(self.spark, folder := self._folder(Span(version, version))):
+                return self.spark.read.parquet(folder)
+        return None
+
+    def parts(self, before: int | None = None) -> list[DataFrame]:
+        """The history folder by folder, oldest first. Each row has its ``version``."""
+        return self._read(self._spans(before))
 
     def history(self, before: int | None = None) -> DataFrame | None:
         """The rows of all complete versions with their ``version``, or None if there are none."""
-        folders = [self._folder(version) for version in self.versions(before)]
-        return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
-
-    def _folder(self, version: int | str) -> str:
-        return f"{self.path}/{VERSION}={version}"
+        parts = self.parts(before)
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def compact(
+        self, before: int, key: str, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Once the versions ``before`` one fill many folders, copy the newer into one, by ``key``.
+
+        An older copy is taken in only while it is no larger than the rest, or to keep their number
+        down, so a row is rewritten just a few times. ``shrink`` may drop rows no longer needed.
+        """
+        older = self._spans(before)
+        if len(older) < MAX_FOLDERS:
+            return
+        merged: list[Span] = []
+        while older and (
+            len(older) >= MAX_FOLDERS // 2
+            or older[-1].first == older[-1].last
+            or self._bytes(older[-1]) <= sum(map(self._bytes, merged))
+        ):
+            merged.insert(0, older.pop())
+        rows = shrink(reduce(DataFrame.unionByName, self._read(merged)))
+        write_once(by_key(rows, key), self._folder(Span(merged[0].first, merged[-1].last)))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that compaction has replaced. They can go once no reader has them open."""
+        every = [Span(version, version) for version in self.versions()]
+        for last in self._numbers(f"{self.path}/_merged/last=*/first=*", level=2):
+            every += [Span(first, last) for first in self._firsts(last)]
+        return [self._folder(span) for span in sorted(set(every) - set(self._spans(None)))]
+
+    def _newest(self, before: int | None) -> int:
+        return (self.next_version() if before is None else before) - 1
+
+    def _spans(self, before: int | None) -> list[Span]:
+        """Walk back from the newest version, stepping over all that a compacted copy holds."""
+        spans, last = [], self._newest(before)
+        while last >= FIRST_VERSION:
+            span = Span(min(self._firsts(last), default=last), last)
+            if is_marked_complete(self.spark, self._folder(span)):
+                spans.insert(0, span)
+            last = span.first - 1
+        return spans
+
+    def _read(self, spans: list[Span]) -> list[DataFrame]:
+        if not spans:
+            return []
+        columns = self.spark.read.parquet(self._folder(spans[-1])).drop(VERSION).schema
+        reader = self.spark.read.schema(f"{columns.toDDL()}, {VERSION} int")
+        # Only compacted copies store the version as a column.
+        return [reader.parquet(self._folder(span)).fillna({VERSION: span.last}) for span in spans]
+
+    def _firsts(self, last: int) -> list[int]:
+        return self._numbers(f"{self.path}/_merged/last={last}/first=*")
+
+    def _numbers(self, pattern: str, level: int = 1) -> list[int]:
+        """The numbers in the names of complete folders, or of their parents for ``level`` 2."""
+        file_system, markers = locate(self.spark, f"{pattern}/{_MARKER}")
+        paths = (marker.getPath().toString() for marker in file_system.globStatus(markers) or ())
+        return sorted({int(path.split("/")[-1 - level].partition("=")[2]) for path in paths})
+
+    def _bytes(self, span: Span) -> int:
+        file_system, folder = locate(self.spark, self._folder(span))
+        return file_system.getContentSummary(folder).getLength()
+
+    def _folder(self, span: Span) -> str:
+        if span.first == span.last:
+            return f"{self.path}/{VERSION}={span.last}"
+        return f"{self.path}/_merged/last={span.last}/first={span.first}"

@@ -8,4 +8,7 @@ its own number, so running it twice changes nothing.
 Records count however late they are and repeats can come months later, so no watermark could ever
 drop state. The jobs therefore keep theirs in Parquet tables and not in a state store, which would
 be loaded in full on every call and would send all copies of a record to one task.
+
+State is compacted into a few folders that are sorted by key, and a batch reads only the ranges of
+keys that it touches. Reports are written as versions, so a complete one can always be read.
 """

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs
-from cohortline.operators.merge import having_keys
-from cohortline.sources.tables import Schema, conform, ddl, publish, require_columns, small_table
-from cohortline.sources.versions import VERSION, VersionedTable
-from cohortline.sources.workspace import persisted
+from cohortline.operators.merge import having_keys, key_ranges
+from cohortline.operators.reports import in_order
+from cohortline.sources.tables import Schema, conform, ddl, require_columns, small_table
+from cohortline.sources.versions import FIRST_VERSION, VERSION, VersionedTable, by_key, write_once
+from cohortline.sources.workspace import persisted, scratch_scope
 
 BYTES_PER_BATCH = 256 * 2**30
 """A backlog is worked off in batches of this size, which bounds the work that a crash can cost."""
 
-_BEFORE_ANY_BATCH = -1
-
 
 def read_feed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Stream a Parquet file, or a folder that gains such files, under a declared schema."""
@@ -43,16 +42,20 @@ def first_deliveries(
     """Provide one row for each whole-number ``key`` of the batch that ``delivered`` does not hold.
 
     Copies within the batch are combined before the shuffle. Of the earlier deliveries only the key
-    column is read, and only the row groups that overlap the batch's range of keys.
+    column is read, and only around the batch's own keys.
     """
     distinct = batch.dropDuplicates([key])
     if delivered is None:
         yield distinct
         return
     with persisted(batch.select(key).distinct()) as keys:
-        count, low, high = keys.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-        nearby = delivered.select(key).where(F.col(key).between(low, high))
-        yield distinct.join(having_keys(nearby, key, keys, count), key, "anti")
+        nearby = delivered.select(key).where(key_ranges(keys, key))
+        yield distinct.join(having_keys(nearby, key, keys, keys.count()), key, "anti")
+
+
+def read_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame | None:
+    """The newest complete report that a stream keeps under ``name``, also while the stream runs."""
+    return FeedJob(spark, output_dir, name).table.latest()
 
 
 @dataclass(frozen=True)
@@ -72,23 +75,30 @@ class FeedJob:
         return VersionedTable(self.spark, self.state_path(item))
 
     @property
-    def log(self) -> VersionedTable:
-        """The job's table, for jobs that add to it batch by batch."""
+    def table(self) -> VersionedTable:
+        """The job's table. Each version has a batch's new rows, or the whole report after it."""
         return VersionedTable(self.spark, f"{self.folder}/{self.name}")
 
-    def catch_up(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], written: VersionedTable
-    ) -> None:
-        """Call ``apply`` with each waiting batch and its number. It must add to ``written``."""
-        writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
+    def lookup_copy(self, item: str, fixed: DataFrame, key: str) -> DataFrame:
+        """A table that never changes, laid out once by ``key`` so that batches can read a part."""
+        return write_once(by_key(fixed, key), self.state_path(item))
+
+    def catch_up(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Call ``apply`` with each waiting batch and its number. It must add to the job's table."""
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch, number)
+
+        writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(availableNow=True)
         query = writer.option("checkpointLocation", self.state_path("checkpoint")).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         # A feed that has no files yet runs no batch, but its readers still need a table.
-        if written.versions() in ([], [_BEFORE_ANY_BATCH]):
-            apply(small_table(self.spark, [], stream.schema.toDDL()), _BEFORE_ANY_BATCH)
+        if not self.table.versions():
+            apply_and_tidy(small_table(self.spark, [], stream.schema.toDDL()), FIRST_VERSION)
 
     def append_once(
         self,
@@ -99,11 +109,12 @@ class FeedJob:
         """Append each ``key`` of the stream once, after ``transform``; return the whole table."""
 
         def apply(batch: DataFrame, number: int) -> None:
-            with first_deliveries(batch, key, self.log.history(before=number)) as fresh:
-                self.log.write(number, transform(fresh))
+            with first_deliveries(batch, key, self.table.history(before=number)) as fresh:
+                self.table.write(number, transform(fresh))
+            self.table.compact(number, key)
 
-        self.catch_up(stream, apply, self.log)
-        return self.log.history().drop(VERSION)
+        self.catch_up(stream, apply)
+        return self.table.history().drop(VERSION)
 
     def keep_report(
         self,
@@ -128,7 +139,8 @@ class FeedJob:
                 amounts = amounts if before is None else amounts.unionByName(before)
                 added = (f"sum({name}) AS {name}" for name in amounts.columns if name not in by)
                 after = sums.write(number, amounts.groupBy(*by).agg(*exprs(*added)))
-            publish(after.selectExpr(*by, *measures), self.folder, self.name)
+            self.table.write(number, in_order(after.selectExpr(*by, *measures), *by))
+            delivered.compact(number, key)
 
-        self.catch_up(stream, apply, sums)
-        return self.spark.read.parquet(f"{self.folder}/{self.name}")
+        self.catch_up(stream, apply)
+        return self.table.latest()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.bands import month_label
 from cohortline.functions.expressions import exprs
 from cohortline.functions.numeric import is_binary, percent
-from cohortline.operators.merge import having_keys, history_around
+from cohortline.operators.merge import having_keys, history_around, key_ranges
 from cohortline.operators.ordered import with_previous
 from cohortline.sources.versions import VERSION
 from cohortline.sources.workspace import output_folder
@@ -36,16 +36,20 @@ def stream_tier_changes(
     scores = job.state("scores")
 
     def apply(batch: DataFrame, number: int) -> None:
-        earlier = scores.history(before=number)
+        # A repeat has the subject of its first delivery, so these rows serve to find repeats too.
+        if (earlier := scores.history(before=number)) is not None:
+            earlier = earlier.where(key_ranges(batch, "subject_id"))
         with first_deliveries(batch, "score_id", earlier) as fresh:
             arrived = scores.write(number, fresh)
         series = arrived.selectExpr("*", "true AS is_new")
         if earlier is not None:
             touched = history_around(earlier.drop(VERSION), arrived, _SERIES, SCORE_VERSION)
             series = series.unionByName(touched.selectExpr("*", "false AS is_new"))
-        job.log.write(number, _changed_moves(series))
+        job.table.write(number, _changed_moves(series))
+        scores.compact(number, "subject_id")
+        job.table.compact(number, "score_id")
 
-    job.catch_up(_read_valid_scores(spark, data_dir), apply, job.log)
+    job.catch_up(_read_valid_scores(spark, data_dir), apply)
     return read_tier_changes(spark, job.folder)
 
 
@@ -70,7 +74,7 @@ def _changed_moves(series: DataFrame) -> DataFrame:
 
 def read_tier_changes(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current moves in the output folder of ``stream_tier_changes``, also while that runs."""
-    written = FeedJob(spark, output_dir, _MOVES).log.history()
+    written = FeedJob(spark, output_dir, _MOVES).table.history()
     revisions = written.where("is_revision").selectExpr(
         "score_id AS revised_id", f"{VERSION} AS revised_in"
     )
@@ -84,11 +88,13 @@ def stream_calibration_monitor(
 ) -> DataFrame:
     """Keep ``calibration`` current: observed against predicted risk by scorer, month and tier.
 
-    Every valid score counts, not only a subject's latest, so that drift shows month by month.
+    Every valid score counts, not only a subject's latest, so that drift shows month by month. The
+    labels are those of the first run, which keeps a copy of them sorted by subject.
     """
     subjects = read_table(spark, data_dir, "subjects", "subject_id", "ckd_risk")
-    labels = subjects.where(is_binary("ckd_risk"))
-    return FeedJob(spark, output_folder(spark, output_dir), "calibration").keep_report(
+    job = FeedJob(spark, output_folder(spark, output_dir), "calibration")
+    labels = job.lookup_copy("labels", subjects.where(is_binary("ckd_risk")), "subject_id")
+    return job.keep_report(
         _read_valid_scores(spark, data_dir),
         "score_id",
         _CELL,
@@ -119,7 +125,8 @@ def _calibration_totals(scores: DataFrame, labels: DataFrame) -> DataFrame:
         )
     )
     scored = scores.select("subject_id").distinct()
-    labels = having_keys(labels, "subject_id", scored, at_most=scores.count())
+    nearby = labels.where(key_ranges(scores, "subject_id"))
+    labels = having_keys(nearby, "subject_id", scored, at_most=scores.count())
     return per_subject.join(labels, "subject_id", "left").selectExpr(
         *_CELL,
         "n_scores",

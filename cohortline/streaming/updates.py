@@ -1,17 +1,15 @@
 """Streaming jobs over the feed of new, corrected and withdrawn subject records."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.bands import month_label
 from cohortline.operators import reports
-from cohortline.operators.merge import version_changes
+from cohortline.operators.merge import key_ranges, version_changes
 from cohortline.operators.ordered import latest
-from cohortline.sources.tables import publish
-from cohortline.sources.versions import is_marked_complete, mark_complete
 from cohortline.sources.workspace import output_folder, persisted
 from cohortline.streaming.feeds import FeedJob, read_feed
 from cohortline.study.kidney import COUNT, EXACT_PREVALENCES, OUTCOMES, REPORTS, STUDY
+from cohortline.study.saved_models import FOREST, has_model, load_model, save_models
 from cohortline.study.tables import RECORD_VERSION, SCHEMAS, as_versions, read_cohort, table_path
 
 LATE = "received_at > recorded_at + INTERVAL 168 HOURS"
@@ -63,13 +61,12 @@ def stream_model_scoring(
     table come from one model even if the cohort has changed since.
     """
     job = FeedJob(spark, output_folder(spark, output_dir), "scored_updates")
-    model_path = job.state_path("model")
-    if is_marked_complete(spark, model_path):
-        forest = PipelineModel.load(model_path)
+    models_dir = job.state_path("models")
+    if has_model(spark, models_dir, FOREST):
+        forest = load_model(spark, models_dir, FOREST)
     else:
         forest = STUDY.fit_forest(read_cohort(spark, data_dir))
-        forest.write().overwrite().save(model_path)
-        mark_complete(spark, model_path)
+        save_models(spark, {FOREST: forest}, models_dir)
 
     def score(records: DataFrame) -> DataFrame:
         scorable = f"{STUDY.probability} IS NOT NULL AS scorable"
@@ -87,7 +84,8 @@ def stream_activity_outcomes(
     """Keep ``activity_outcomes`` current while records arrive, are corrected and are withdrawn.
 
     The report's totals are stored. A batch adds the versions that win and takes out those that they
-    displace, so it writes only what it changed. ``subjects`` must stay as it was at the first run.
+    displace, so it writes only what it changed. The first batch reads the whole cohort, and later
+    ones look their subjects up in a sorted copy. ``subjects`` must stay as it was at the first run.
     """
     job = FeedJob(spark, output_folder(spark, output_dir), "activity_outcomes")
     report = REPORTS["outcomes_by_activity"]
@@ -96,20 +94,26 @@ def stream_activity_outcomes(
     stored = as_versions(read_cohort(spark, data_dir, "recorded_at")).selectExpr(*columns)
     changes, totals = job.state("changes"), job.state("totals")
 
+    def still_current(changed: DataFrame) -> DataFrame:
+        return latest(changed.where("sign = 1"), ["subject_id"], RECORD_VERSION)
+
+    def versions_near(incoming: DataFrame, number: int) -> DataFrame:
+        won = changes.history(before=number).where("sign = 1").selectExpr(*columns)
+        known = job.lookup_copy("cohort", stored, "subject_id").unionByName(won)
+        return known.where(key_ranges(incoming, "subject_id"))
+
     def apply(batch: DataFrame, number: int) -> None:
-        history, before = stored, totals.latest(before=number)
-        if before is None:
-            before = reports.retractable_totals(stored, report)
-        else:
-            winners = changes.history(before=number).where("sign = 1")
-            history = stored.unionByName(winners.selectExpr(*columns))
+        before = totals.latest(before=number)
         with persisted(latest(batch, ["subject_id"], RECORD_VERSION)) as incoming:
+            history = stored if before is None else versions_near(incoming, number)
             changed = version_changes(history, incoming, "subject_id", RECORD_VERSION)
             changed = changes.write(number, changed)
+        before = reports.retractable_totals(stored, report) if before is None else before
         shift = reports.retractable_totals(changed.where("NOT withdrawn"), report, "sign")
         after = totals.write(number, reports.shifted_totals(before, shift, report))
         current = reports.finish_report(reports.combine_totals(after, report.by), report)
-        publish(current, job.folder, job.name)
+        job.table.write(number, current)
+        changes.compact(number, "subject_id", still_current)
 
-    job.catch_up(_read_updates(spark, data_dir).selectExpr(*columns), apply, totals)
-    return spark.read.parquet(f"{job.folder}/{job.name}")
+    job.catch_up(_read_updates(spark, data_dir).selectExpr(*columns), apply)
+    return job.table.latest()

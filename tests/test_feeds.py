@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cohortline.operators import merge
 from cohortline.plans import ingest, ingest_sql
+from cohortline.sources import versions
 from cohortline.sources.tables import MissingColumnsError
 from cohortline.sources.versions import VersionedTable
 from cohortline.streaming import feeds, scores, scores_sql, updates, updates_sql
@@ -59,6 +60,7 @@ class Trial:
 
 
 def test_results_are_current_after_every_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
     trials = {job: Trial(spark, tmp_path, job) for job in JOBS}
     first, second, third = (slice(start, None, 3) for start in range(3))
     for parts, broadcast_limit in [([first], 999), ([second], 999), ([third, first], 0), ([], 0)]:

@@ -11,6 +11,8 @@ from cohortline.plans import (
     features_sql,
     ingest,
     ingest_sql,
+    monitoring,
+    monitoring_sql,
     reports,
     reports_sql,
     scorers,
@@ -26,6 +28,7 @@ STATEMENTS = {
     ingest.text_ingest: ingest_sql.TEXT_INGEST,
     ingest.range_audit: ingest_sql.RANGE_AUDIT,
     ingest.rule_audit: ingest_sql.RULE_AUDIT,
+    ingest.clean_subjects: ingest_sql.CLEAN_SUBJECTS,
     ingest.merge_subject_updates: ingest_sql.MERGE_SUBJECT_UPDATES,
     screenings.activity_volume: screenings_sql.ACTIVITY_VOLUME,
     screenings.tenure_capped_level: screenings_sql.TENURE_CAPPED_LEVEL,
@@ -70,6 +73,8 @@ STATEMENTS = {
     comparisons.diet_effect_by_experience: comparisons_sql.DIET_EFFECT_BY_EXPERIENCE,
     comparisons.flag_odds_ratios: comparisons_sql.FLAG_ODDS_RATIOS,
     comparisons.standardized_prevalence: comparisons_sql.STANDARDIZED_PREVALENCE,
+    monitoring.disease_incidence: monitoring_sql.DISEASE_INCIDENCE,
+    monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     scorers.risk_tier: scorers_sql.RISK_TIER,
     scorers.tier_calibration: scorers_sql.TIER_CALIBRATION,
     scorers.roc_auc: scorers_sql.ROC_AUC,

@@ -71,11 +71,13 @@ def test_scoring_stays_compilable(large, small_dir, explain):
         assert _longest_method(explain(scored, "codegen")) < JIT_LIMIT_BYTES
 
 
-def test_parsing_and_labelling_stay_compilable(large, small_dir, explain):
+def test_parsing_labelling_and_cleaning_stay_compilable(large, small_dir, explain):
     lines = parse_lines(read_table(large, small_dir, "intake_lines"), "raw_line", COLUMNS)
     with patch.object(screenings, "publish", lambda df, *_: df):
         records = screenings.screenings_to_subjects(large, small_dir)
-    for df in (lines, records):
+    with patch.object(ingest, "publish", lambda df, *_: df):
+        cleaned = ingest.clean_subjects(large, small_dir)
+    for df in (lines, records, cleaned):
         assert _longest_method(explain(df, "codegen")) < JIT_LIMIT_BYTES
 
 
@@ -109,6 +111,16 @@ def test_scans_read_only_what_is_needed(large, small_dir, explain):
     assert "struct<weekly_km:double>" in explain(reports.category_distribution(large, small_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [comparisons.subgroup_filter, comparisons.subgroup_balance, comparisons.weighted_contrast],
+    ids=_named,
+)
+def test_subgroup_filters_reach_the_scan(large, small_dir, explain, job):
+    plan = explain(job(large, small_dir), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(weekly_km,40.0\)", plan)
+
+
 def test_busy_subjects_and_sites_are_cut_down_before_the_shuffle(large, small_dir, explain):
     plan = explain(scorers.highest_risk_by_site(large, small_dir))
     assert set(re.findall(r"row_number\(\), (\d+), Partial", plan)) == {"1", "10"}
