@@ -271,11 +271,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
         .groupBy("row")
         .agg(F.collect_set("head").alias("heads"))
     )
+    # The order is total, so a task that is run again after a lost executor cuts the same batches.
     matches = (
         keyed.join(tied.hint("merge"), "row")
         .mapInArrow(partial(_suffix_batches, min_words), _SUFFIXES)
         .repartitionByRange("after", "row")
-        .sortWithinPartitions("after")
+        .sortWithinPartitions("after", "row", "places")
         .mapInArrow(partial(_match_batches, min_words), _MATCHES)
     )
     per_document = _settled(matches).groupBy("row").agg(F.collect_set("match").alias("matches"))
