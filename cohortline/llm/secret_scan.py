@@ -92,14 +92,14 @@ class Scanner:
         """SQL for the array of a text's secrets, each with ``kind``, ``start`` and ``end``.
 
         Places count code points from 0, and the end is exclusive. Spans are sorted by start, then
-        by kind in the scanner's order. Null counts as empty. Every pattern match is reported. An
-        entropy finding is left out if an earlier kind has just the same start and end.
+        by kind in the scanner's order. Null counts as empty. Every pattern match is reported. A
+        run that looks random in several character classes is reported for the first of them.
         """
         known = [self._known(pattern, rank) for rank, pattern in enumerate(self.patterns)]
         random = [self._random(each, len(known) + rank) for rank, each in enumerate(self.classes)]
         by_extent = "transform(_all, _s -> struct(_s.start, _s.end, _s.rank, _s.kind))"
         is_news = (
-            f"_s.rank < {len(known)} OR _i = 0"
+            f"_i = 0 OR _sorted[_i - 1].rank < {len(known)}"
             " OR _s.start <> _sorted[_i - 1].start OR _s.end <> _sorted[_i - 1].end"
         )
         news = let("_sorted", f"sort_array({by_extent})", f"filter(_sorted, (_s, _i) -> {is_news})")
