@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortline.functions.expressions import exprs
-from cohortline.llm.frames import against_blocks, keyed_texts, texts, without
-from cohortline.llm.words import Words, chunks, ranges, runs, scrambled
+from cohortline.llm.batches import chunks, ranges, runs, scrambled
+from cohortline.llm.frames import keyed_texts, texts, without
+from cohortline.llm.probes import against_blocks
+from cohortline.llm.words import Words
 
 BLOCK_BYTES = 4 << 20
 """Benchmark text per pass over the corpus. Its seeds take about twelve times as much memory."""

@@ -1,18 +1,12 @@
-"""DataFrame steps that the corpus operators share: row identity and bounded blocks."""
+"""DataFrame steps that the corpus operators share: reading texts, and finding their rows again."""
 
-from collections.abc import Callable, Iterator
-from typing import Any
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import with_exprs
 from cohortline.operators.merge import broadcast_if_few
-from cohortline.operators.ordered import running_totals
-from cohortline.sources.tables import require_columns, small_table
-from cohortline.sources.workspace import scratch_folder, scratch_scope, stored
+from cohortline.sources.tables import require_columns
+from cohortline.sources.workspace import stored
 
 LAST_ID = 2**63 - 1
 
@@ -45,9 +39,9 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def with_text(docs: DataFrame, text: str) -> DataFrame:
-    """Replace the text by an expression, and keep ``n_chars`` true if there is such a column."""
+    """Replace the text by an expression, and keep ``n_chars`` true if there is such a count."""
     changed = with_exprs(docs, {"text": text})
-    if kind := dict(docs.dtypes).get("n_chars"):
+    if (kind := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
         return with_exprs(changed, {"n_chars": f"coalesce(CAST(length(text) AS {kind}), n_chars)"})
     return changed
 
@@ -57,61 +51,3 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     key = unused_name(docs, "row")
     keys = stored(unwanted.selectExpr(f"row AS {key}").distinct())
     return docs.join(broadcast_if_few(keys, keys.count()), F.expr(f"{ROW_KEY} = {key}"), "anti")
-
-
-def against_blocks(
-    large: DataFrame,
-    probes: DataFrame,
-    block_bytes: int,
-    prepare: Callable[[DataFrame], Any],
-    scan: Callable[[Any, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Hold every row of ``large`` against the texts in ``probes``, without shuffling ``large``.
-
-    The probes are cut into blocks of at most ``block_bytes`` of text plus one row. ``prepare``
-    turns a block into plain arrays, which are broadcast, and ``scan`` applies them in each task.
-    There is one pass over ``large`` per block, and each pass's result is stored before the next.
-    """
-    spark = large.sparkSession
-    folder = scratch_folder(spark)
-    sized = probes.where("text <> ''").selectExpr(
-        "*", "xxhash64(*) AS _place", "octet_length(text) + 64 AS _bytes"
-    )
-
-    def one_pass(rows: DataFrame, target: str) -> str:
-        block = spark.sparkContext.broadcast(prepare(rows))
-        large.mapInArrow(lambda batches: scan(block.value, batches), schema).write.parquet(target)
-        block.destroy()
-        return target
-
-    with scratch_scope(spark):
-        numbered = stored(
-            running_totals(stored(sized), [], "_place", ["_bytes"]).selectExpr(
-                *probes.columns, f"(running__bytes - _bytes) DIV {block_bytes} AS _block"
-            )
-        )
-        written = [
-            one_pass(numbered.where(f"_block = {number}").drop("_block"), f"{folder}/{number}")
-            for (number,) in numbered.select("_block").distinct().collect()
-        ]
-    if not written:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*written)
-
-
-def as_binary(matrix: np.ndarray) -> pa.Array:
-    """The bytes of each line of a matrix."""
-    width = pa.binary(matrix.shape[1] * matrix.itemsize)
-    data = pa.py_buffer(matrix.tobytes())
-    return pa.Array.from_buffers(width, len(matrix), [None, data]).cast(pa.binary())
-
-
-def as_matrix(column: pa.Array, dtype: str) -> np.ndarray:
-    """The reverse of ``as_binary``, for a column with at least one row."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)
-
-
-def as_lists(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.Array:
-    """The values cut into consecutive lists of ``counts`` items."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), values)

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortline.llm.automaton import Parser, suffix_automaton
-from cohortline.llm.frames import VALID_TEXT, as_binary, texts
-from cohortline.llm.words import LETTER, MARK, character_kinds, chunks, joined, scrambled
+from cohortline.llm.batches import as_binary, chunks, scrambled
+from cohortline.llm.frames import VALID_TEXT, texts
+from cohortline.llm.words import LETTER, MARK, character_kinds, joined
 from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import require_columns
 

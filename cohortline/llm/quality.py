@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm.frames import VALID_TEXT, as_lists, texts, unused_name
+from cohortline.llm.batches import as_lists, chunks, opens_run, scrambled
+from cohortline.llm.frames import VALID_TEXT, texts, unused_name
 from cohortline.llm.ordinal import fit_cumulative_logit, sigmoid
-from cohortline.llm.words import Words, chunks, opens_run, scrambled
+from cohortline.llm.words import Words
 from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import require_columns
 from cohortline.sources.workspace import scratch_scope, stored

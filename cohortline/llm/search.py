@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm.frames import against_blocks, as_lists, texts
+from cohortline.llm.batches import CHUNK_BYTES, as_lists, chunks, opens_run, ranges
+from cohortline.llm.frames import texts
+from cohortline.llm.probes import against_blocks
 from cohortline.llm.wand import Segment, TopK, in_even_blocks
-from cohortline.llm.words import Words, chunks, opens_run, ranges
+from cohortline.llm.words import Words
 from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import publish
 from cohortline.sources.workspace import scratch_folder
@@ -157,7 +159,7 @@ def _segment_batches(
     segment_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     ids, lengths, hashes = [], [], []
-    for chunk in chunks(batches, min(segment_words, 1 << 20)):
+    for chunk in chunks(batches, min(segment_words, CHUNK_BYTES)):
         words = Words.normalized(chunk["text"])
         ids.append(chunk["doc_id"].to_numpy().copy())
         lengths.append(words.counts())

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import with_exprs
+from cohortline.llm.batches import chunks, opens_run, ranges
 from cohortline.llm.components import component_roots, unite
 from cohortline.llm.frames import ROW_KEY, keyed_texts, unused_name
-from cohortline.llm.words import Words, chunks, opens_run, ranges
+from cohortline.llm.words import Words
 from cohortline.operators.merge import broadcast_if_few
 from cohortline.operators.skew import salted_lookup, with_least
 from cohortline.sources.tables import small_table

@@ -22,8 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.llm.frames import as_binary, as_lists, as_matrix, keyed_texts
-from cohortline.llm.words import Words, chunks, opens_run, ranges, scrambled
+from cohortline.llm.batches import (
+    as_binary,
+    as_lists,
+    as_matrix,
+    chunks,
+    opens_run,
+    ranges,
+    scrambled,
+)
+from cohortline.llm.frames import keyed_texts
+from cohortline.llm.words import Words
 from cohortline.sources.workspace import stored
 
 MIN_WORDS = 50

@@ -31,7 +31,7 @@ _SUMS = [f"sum({name}) AS {name}" for name in _COUNTS]
 
 @dataclass(frozen=True)
 class Rule:
-    """Allows or blocks the paths that start with ``path``, on ``host`` and all its subdomains."""
+    """Allows or blocks paths that start with ``path``, on a lower-case host and its subdomains."""
 
     host: str
     path: str

@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from cohortline.llm.words import opens_run
+from cohortline.llm.batches import opens_run
 
 BLOCK_DOCS = 4
 """Documents per block. A query with hundreds of terms finds some in every document, so only short

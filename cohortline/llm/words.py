@@ -1,23 +1,19 @@
 """Cutting batches of text into words and hashing them, with NumPy inside tasks."""
 
 import unicodedata
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 1 << 20
-"""Text that is worked on at a time. It bounds a task's memory and keeps arrays in the CPU cache."""
+from cohortline.llm.batches import scrambled
 
 OTHER, LETTER, MARK, DIGIT = range(4)
 """The kinds of character that ``character_kinds`` tells apart."""
 
 _KIND_OF_CATEGORY = {"L": LETTER, "M": MARK, "N": DIGIT}
-_ROW_BYTES = 64
 _LONG_WORD = 64
 _IS_VISIBLE = bytes(byte != 0x20 and not 0x09 <= byte <= 0x0D for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -30,40 +26,6 @@ def _kind(point: int) -> int:
 _ASCII_KINDS = bytes(map(_kind, range(128))) + bytes(128)
 
 
-def runs(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive items. Each weighs less than ``limit`` without its last item."""
-    before = np.cumsum(weights) - weights
-    starts = np.flatnonzero(np.diff(before // limit, prepend=-1))
-    return pairwise([*starts.tolist(), len(weights)])
-
-
-def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in runs of about ``limit`` bytes of ``text``. A text is never cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        for start, stop in runs(sizes + _ROW_BYTES, limit):
-            yield batch.slice(start, stop - start)
-
-
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``counts[i]`` consecutive numbers from each ``starts[i]``, one range after the other."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-
-
-def opens_run(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the row before it in any of the columns."""
-    opens = np.ones(len(columns[0]), bool)
-    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return opens
-
-
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The UTF-8 of all texts with a space after each, and the offsets that bound them.
 

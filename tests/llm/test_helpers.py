@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortline.llm.arrays import sums_before
+from cohortline.llm.batches import chunks
 from cohortline.llm.components import component_roots
 from cohortline.llm.frames import salted_lookup
-from cohortline.llm.words import Words, chunks
+from cohortline.llm.words import Words
 from cohortline.sources.tables import small_table
 from tests.comparison import rows
 

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortline.llm import jobs
 from cohortline.llm.search import SearchIndex
-from cohortline.llm.wand import Segment, TopK
+from cohortline.llm.wand import Segment, TopK, in_even_blocks
 from tests.comparison import rows
 from tests.llm import made_up
 
@@ -64,6 +65,16 @@ def test_nothing_to_search_or_to_find(choppy, docs, queries):
     assert index.search(made_up.table(choppy, queries, QUERIES)).collect() == []
 
 
+def test_recall_on_the_sample_corpus_is_complete(spark, small_dir):
+    docs = rows(jobs.read_table(spark, small_dir, "documents"), "doc_id", "text")
+    expected = [row[:3] for row in _exhaustive(docs, docs[::100], 10)]
+    assert rows(jobs.similar_documents(spark, small_dir).drop("score")) == expected
+
+
+def test_long_documents_are_dealt_one_to_a_block():
+    assert in_even_blocks(np.arange(9)).tolist() == [8, 5, 3, 1, 7, 6, 4, 2, 0]
+
+
 def _segment(impacts):
     terms, docs = np.nonzero(impacts)
     ids = -np.arange(impacts.shape[1])

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from cohortline.llm import jobs
 from cohortline.llm.frames import keyed_texts
 from cohortline.llm.suffix_dedup import remove_repeated_passages
 from tests.comparison import rows
@@ -59,6 +60,11 @@ def test_two_word_alphabet_in_which_neighbours_mislead(spark, choppy, length):
     _check(spark if length == 12 else choppy, texts, length)
 
 
+def test_the_sample_corpus(spark, small_dir):
+    expected = sorted(_by_all_passages(jobs.read_table(spark, small_dir, "documents"), 50))
+    assert rows(jobs.passage_dedup(spark, small_dir).drop("removed_spans")) == expected
+
+
 def test_spans_are_places_in_the_original_text(choppy):
     docs = made_up.table(choppy, [(1, "a b c d"), (2, " é😀 a b c\n x  b c d")])
     found = remove_repeated_passages(docs, 3).where("doc_id = 2").first()
