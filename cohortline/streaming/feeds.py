@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import exprs
 from cohortline.operators.merge import having_keys, key_ranges

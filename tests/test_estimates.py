@@ -86,6 +86,7 @@ def test_adjusted_odds_ratios_maximise_the_likelihood(spark, cohort):
     ],
     ids=["empty", "one-class", "constant", "collinear", "separated"],
 )
+@pytest.mark.filterwarnings("ignore:.*did not converge")
 def test_odds_ratios_keep_their_rows_without_a_unique_maximum(spark, data):
     table = small_table(spark, data, "a double, b double, y int")
     expected = [("a", len(data)), ("b", len(data)), ("intercept", len(data))]
