@@ -112,8 +112,8 @@ def format_chats(
     be escaped.
 
     Null roles and texts count as empty, a null turn comes last, and a null ``conv_id`` is a
-    conversation like any other. Rows with the same turn, repeats included, all stay and are
-    ordered by role and text.
+    conversation like any other. Rows with the same turn, repeats included, all stay and are ordered
+    by role and text. No text is cut, no turns give no rows, and other columns are ignored.
     """
     require_columns(turns, ["conv_id", "turn", "role", "text"])
     place = f"coalesce(bigint(turn), {2**63 - 1})"

@@ -168,7 +168,8 @@ def find_overlaps(
     Words are runs of letters and digits in lower case, so case, punctuation and layout hide
     nothing. ``start_word`` and the exclusive ``end_word`` enclose all of the pair's overlaps in the
     document, and ``substitutions`` is the fewest in any window. Null and empty texts overlap
-    nothing. Null ids are passed on, and a repeated document is reported each time.
+    nothing. Null ids are passed on, and a repeated document is reported each time. Long texts are
+    searched to their end, an empty table gives no rows, and other columns are ignored.
     """
     return _overlaps(docs, benchmark, rule, block_bytes).drop("row")
 

@@ -154,7 +154,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the winner's share of the languages' likelihoods, tempered by the square root of
     the text's length; it nears 1 as the lead or the text grows. Ties go to the first name. A text
     that is null or has no letter is ``und`` with the score 0, as is every text if nothing was
-    learned. A result depends on its own text alone, so null and repeated ids stay as they are.
+    learned. A result depends on its own text alone, so null and repeated ids stay as they are. Long
+    texts are parsed to their end, no documents give no rows, and other columns are ignored.
     """
     if not model.languages:
         unknown = (f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "double(NULL) AS bits_per_byte")

@@ -47,8 +47,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``. Sizes count
     words between white space; null and empty texts have none. A source's ``taken`` add up to its
-    ``target``, rounded. Null is a source like any other. Repeated rows and rows with a null id
-    each count. The result depends on the rows and the seed, not on their layout.
+    ``target``, rounded. Null is a source like any other. Repeated rows and rows with a null id each
+    count. The result depends on the rows and the seed, not on their layout. Long texts count in
+    full, no documents give no rows, and other columns are ignored.
     """
     return _planned(docs, recipe).drop("row")
 

@@ -215,7 +215,8 @@ def grade_documents(
     """For every row: ``doc_id``, the fields of ``QualityModel.assess``, and whether to ``keep`` it.
 
     A document is kept if it reaches ``min_grade`` with at least ``min_probability``. Rows are
-    graded on their own whole texts, so null and repeated ids stay as they are.
+    graded on their own whole texts, so null and repeated ids stay as they are. No documents give no
+    rows, and other columns are ignored.
     """
     assessed = texts(docs).select("doc_id", model.assess(F.col("text"), min_grade).alias("found"))
     keep = F.col("found.tail_probability") >= min_probability

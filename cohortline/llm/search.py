@@ -67,7 +67,8 @@ class SearchIndex:
         """Index whole texts by their runs of letters and digits in lower case, and save the index.
 
         Every row with an id is a document, repeats included. Null and empty texts have length 0 and
-        are never found. Rows with a null id are left out, since no result could name them.
+        are never found. Rows with a null id are left out, since no result could name them. An empty
+        table gives an index in which nothing is found. Other columns are ignored.
         """
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark)

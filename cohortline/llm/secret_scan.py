@@ -168,7 +168,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """``doc_id`` and the ``secrets`` of ``Scanner.spans``, for every row.
 
     Rows are independent, so null and repeated ids stay as they are. Null and empty texts have no
-    secrets, and long ones are scanned to their end.
+    secrets, and long ones are scanned to their end. No documents give no rows, and other columns
+    are ignored.
     """
     return texts(docs).selectExpr("doc_id", f"{scanner.spans('text')} AS secrets")
 

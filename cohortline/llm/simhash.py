@@ -173,7 +173,8 @@ def near_duplicate_groups(
     of the shingles' hashes. A text shorter than a shingle is one shingle. Null and blank texts have
     the fingerprint 0, which links like any other. A group is everything reachable by links of at
     most ``max_distance`` bits, and is named by its smallest id, or null if it has only null ids.
-    Rows that share an id are grouped by their own texts.
+    Rows that share an id are grouped by their own texts. Every shingle of a long text counts, no
+    documents give no rows, and other columns are ignored.
     """
     return _grouped(docs, shingle_words, max_distance).selectExpr(
         "doc_id",

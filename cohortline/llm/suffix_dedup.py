@@ -267,7 +267,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
     Null, empty and short texts stay as they are, as do repeats within one document. A null id comes
     last. Repeated rows are one document and get equal results; different texts under one id are
-    different documents, in the order of their hashes.
+    different documents, in the order of their hashes. Long texts are searched to their end, no
+    documents give no rows, and other columns are ignored.
     """
     if min_words < 2:
         raise ValueError("a passage needs at least two words")

@@ -146,7 +146,8 @@ def judge_urls(
     template without labels has no purity and is allowed.
 
     Hosts have A to Z in lower case. A URL that is null or lacks ``://`` has an empty host and path.
-    Repeated rows each count and each get a row, and a null id is passed on.
+    Repeated rows each count and each get a row, and a null id is passed on. Paths of any length are
+    kept whole, no pages give no rows, and other columns are ignored.
     """
     require_columns(pages, ["page_id", "url"])
     parsed = stored(_parsed(pages, rules, label, tree.depth))
