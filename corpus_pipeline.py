@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-Columns that a stage does not know pass through it, and an empty corpus stays empty.
+Stages work on whole texts, however long. Null is a value like any other in the id, language and
+source. Other columns pass through whatever their names, and an empty corpus stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
