@@ -161,7 +161,10 @@ def looks_random(candidate: str, character_class: CharacterClass) -> str:
     slid = f"named_struct('seen', _w.seen + 1, 'total', {total}, 'counts', {counts})"
     reached = f"_w.seen >= {window} AND _w.total <= {limit}L"
     step = f"(_w, _in) -> if({reached}, _w, {let('_out', leaving, slid)})"
-    return let("_codes", codes, f"aggregate(_codes, {empty}, {step}, _w -> {reached})")
+    # No window has more bits than it takes to number the run's different characters.
+    is_varied = f"size(array_distinct(_codes)) >= {math.floor(2**character_class.min_bits)}"
+    slide = f"aggregate(_codes, {empty}, {step}, _w -> {reached})"
+    return let("_codes", codes, f"{is_varied} AND {slide}")
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
