@@ -11,7 +11,7 @@ from cohortline.operators.merge import key_ranges, merge_versions, overlay, winn
 from cohortline.operators.ordered import latest
 from cohortline.sources.delimited import ACCEPTED, parse_lines
 from cohortline.sources.ledger import new_files
-from cohortline.sources.tables import conform, publish
+from cohortline.sources.tables import conform, ddl, publish, small_table
 from cohortline.sources.versions import VersionedTable
 from cohortline.sources.workspace import output_folder, persisted
 from cohortline.study.kidney import COLUMNS, STUDY
@@ -97,9 +97,12 @@ def merge_subject_updates(
     """
     folder = output_folder(spark, output_dir)
     cohort, ledger = (VersionedTable(spark, f"{folder}/{n}") for n in ("cohort", "cohort_files"))
+    schema = SCHEMAS["subject_updates"]
     with new_files(table_path(data_dir, "subject_updates"), ledger) as arrived:
         if arrived is not None:
-            _merge(spark, data_dir, conform(arrived, SCHEMAS["subject_updates"]), cohort)
+            _merge(spark, data_dir, conform(arrived, schema), cohort)
+        elif not cohort.versions():
+            _merge(spark, data_dir, small_table(spark, [], ddl(schema)), cohort)
     cohort.compact(cohort.next_version() - 1, "subject_id", _current_records)
     return read_merged_cohort(spark, folder)
 

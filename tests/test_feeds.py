@@ -97,14 +97,15 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, tmp_path, monk
     check_each(JOBS, check)
 
 
-def test_streams_can_start_before_their_first_file(spark, tmp_path):
+def test_jobs_can_start_before_their_first_file(spark, tmp_path):
     def check(job):
         trial = Trial(spark, tmp_path, job)
-        assert trial.run().isEmpty() == (job != updates.stream_activity_outcomes)
+        starts_from_cohort = job in (updates.stream_activity_outcomes, ingest.merge_subject_updates)
+        assert trial.run().isEmpty() != starts_from_cohort
         trial.deliver(slice(None))
         trial.run_and_check()
 
-    check_each(JOBS.keys() - {ingest.merge_subject_updates}, check)
+    check_each(JOBS, check)
 
 
 def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
