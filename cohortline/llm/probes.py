@@ -1,15 +1,29 @@
 """Holding a set of queries or benchmark items of any size against a whole corpus."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.operators.ordered import running_totals
 from cohortline.sources.tables import small_table
 from cohortline.sources.workspace import scratch_folder, scratch_scope, stored
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    """A task holds several copies of a batch outside the heap, and the block needs that room."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def against_blocks(
     large: DataFrame,
@@ -37,7 +51,7 @@ def against_blocks(
         block.destroy()
         return target
 
-    with scratch_scope(spark):
+    with scratch_scope(spark), _short_batches(spark):
         numbered = stored(
             running_totals(stored(sized), [], "_place", ["_bytes"]).selectExpr(
                 *probes.columns, f"(running__bytes - _bytes) DIV {block_bytes} AS _block"

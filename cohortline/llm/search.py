@@ -6,6 +6,7 @@ shard is a run of segments, searched by block-max WAND with thresholds that rise
 next. All shards score with the global statistics, so the best of their results are the best of all.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,8 @@ from cohortline.operators.ordered import first_rows
 from cohortline.sources.tables import publish
 from cohortline.sources.workspace import scratch_folder
 
-SEGMENT_WORDS = 2_000_000
+SEGMENT_WORDS = 4_000_000
+"""Every query pays a fixed cost per segment, and a task needs some 50 bytes per word of one."""
 QUERY_BLOCK_BYTES = 16 << 20
 """Query text per pass over the index."""
 
@@ -34,7 +36,7 @@ _SEGMENT_DOCS = 1 << 15
 _IMPACT_STEPS = 1 << 26
 """Impacts are rounded up to whole multiples of one over this, which fit 32 bits for any corpus."""
 _SEGMENTS = (
-    "doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, sizes array<bigint>,"
+    "doc_ids array<bigint>, lengths array<bigint>, terms array<bigint>, sizes array<int>,"
     " postings binary, frequencies binary"
 )
 
@@ -138,21 +140,22 @@ class SearchIndex:
 
 
 def _inverted(ids: list, lengths: list, hashes: list) -> pa.RecordBatch:
-    """The segment of the documents in a few chunks."""
+    """The segment of the documents in a few chunks. Their ``hashes`` are used up."""
     lengths = np.concatenate(lengths)
     order = in_even_blocks(lengths)
     entries, terms = pd.factorize(np.concatenate(hashes), sort=True)
+    hashes.clear()
     entries <<= 16
     entries |= np.repeat(np.argsort(order).astype(np.uint16), lengths)
     entries.sort()
     opens = np.flatnonzero(opens_run(entries))
-    frequencies, entries = np.diff(opens, append=len(entries)), entries[opens]
+    frequencies = zlib.compress(np.diff(opens, append=len(entries)).astype("<u4"), level=1)
+    entries = entries[opens]
     lists = {"doc_ids": np.concatenate(ids)[order], "lengths": lengths[order], "terms": terms}
-    lists["sizes"] = np.bincount(entries >> 16)
-    packed = {"postings": entries.astype("<u2"), "frequencies": frequencies.astype("<u4")}
+    lists["sizes"] = np.bincount(entries >> 16).astype(np.int32)
     return pa.record_batch(
         {name: as_lists(values, [len(values)]) for name, values in lists.items()}
-        | {name: [values.tobytes()] for name, values in packed.items()}
+        | {"postings": [entries.astype("<u2").tobytes()], "frequencies": [frequencies]}
     )
 
 
@@ -180,17 +183,18 @@ def _query_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"query_id": chunk["query_id"], "terms": terms})
 
 
-def _weighted(row: pa.RecordBatch, block: dict, scoring: Bm25) -> Segment:
+def _weighted(row: pa.RecordBatch, block: dict, scoring: Bm25) -> tuple[np.ndarray, ...]:
     """A stored segment's lists for the block's terms, with impacts from the global statistics."""
     lengths, terms, sizes = (row[n].flatten().to_numpy() for n in ("lengths", "terms", "sizes"))
     place = np.searchsorted(terms, block["terms"]).clip(max=len(terms) - 1)
     wanted = sizes[place] * (terms[place] == block["terms"])
     entries = ranges((np.cumsum(sizes) - sizes)[place], wanted)
     docs = np.frombuffer(row["postings"][0].as_buffer(), "<u2")[entries]
-    tf = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")[entries]
+    tf = np.frombuffer(zlib.decompress(row["frequencies"][0].as_buffer()), "<u4")[entries]
     damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / block["mean_length"])
-    impacts = np.repeat(block["idf"] * _IMPACT_STEPS, wanted) * (tf / (tf + damping[docs]))
-    return Segment(row["doc_ids"].flatten().to_numpy(), wanted, docs, np.ceil(impacts))
+    impacts = tf / (tf + damping[docs])
+    impacts *= np.repeat(block["idf"] * _IMPACT_STEPS, wanted)
+    return wanted, docs, np.ceil(impacts, out=impacts)
 
 
 def _search_shard(
@@ -198,11 +202,15 @@ def _search_shard(
 ) -> Iterator[pa.RecordBatch]:
     queries = np.split(block["numbers"], block["cuts"])
     tops = [TopK.empty(k) for _ in queries]
+
+    def search_segment(row: pa.RecordBatch) -> None:
+        segment = Segment(row["doc_ids"].flatten().to_numpy(), *_weighted(row, block, scoring))
+        for terms, top in zip(queries, tops):
+            segment.search(terms, top)
+
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         if len(row["terms"][0]):
-            segment = _weighted(row, block, scoring)
-            for terms, top in zip(queries, tops):
-                segment.search(terms, top)
+            search_segment(row)
     scores, ids = np.array([top.scores for top in tops]), np.array([top.ids for top in tops])
     query, rank = np.nonzero(scores)
     yield pa.record_batch(
