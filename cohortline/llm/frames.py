@@ -46,6 +46,17 @@ def with_text(docs: DataFrame, text: str) -> DataFrame:
     return changed
 
 
+def rejoined(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
+    """One document for each row of ``decisions``, whose first column holds its ``key`` expression.
+
+    Repeated documents are combined first, and that step and the join share one shuffle. They would
+    not if the two keys differed even in which of their fields may be null.
+    """
+    name, kind = decisions.schema[0].name, decisions.schema[0].dataType.simpleString()
+    keyed = with_exprs(docs, {name: f"CAST({key} AS {kind})"}).dropDuplicates([name])
+    return keyed.join(decisions, name).drop(name)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``ROW_KEY`` is not a ``row`` of ``unwanted``."""
     key = unused_name(docs, "row")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.expressions import double, exprs, pick, with_exprs
 from cohortline.functions.expressions import text as literal
-from cohortline.llm.frames import ROW_KEY, unused_name, with_text
+from cohortline.llm.frames import ROW_KEY, rejoined, unused_name, with_text
 from cohortline.operators.ordered import running_totals
 from cohortline.operators.skew import salted_lookup
 from cohortline.sources.tables import require_columns
@@ -66,14 +66,12 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         .where("taken > 0")
         .selectExpr(f"struct(row, {_SOURCE_KEY} AS of) AS {key}", f"struct(size, taken) AS {plan}")
     )
-    # The plan has a row for each repeat of a document, so one copy of the document is enough.
-    keyed = with_exprs(docs, {key: f"struct({ROW_KEY} AS row, {_SOURCE_KEY} AS of)"})
-    repeats = keyed.dropDuplicates([key]).join(taken, key)
+    chosen = rejoined(docs, f"struct({ROW_KEY}, {_SOURCE_KEY})", taken)
     epochs = f"explode(sequence(0, int(({plan}.taken - 1) DIV {plan}.size)))"
     left = f"int(least({plan}.taken - {epoch} * {plan}.size, {plan}.size))"
     opening = f"array_join(slice(split(text, {literal(_WORD_END)}, {left} + 1), 1, {left}), '')"
     cut = f"if({left} < {plan}.size, {opening}, text)"
-    return with_text(with_exprs(repeats, {epoch: epochs}), cut).drop(key, plan)
+    return with_text(with_exprs(chosen, {epoch: epochs}), cut).drop(plan)
 
 
 def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.expressions import with_exprs
 from cohortline.llm.batches import chunks, opens_run, ranges
 from cohortline.llm.components import component_roots, unite
-from cohortline.llm.frames import ROW_KEY, keyed_texts, unused_name
+from cohortline.llm.frames import ROW_KEY, keyed_texts, rejoined, unused_name
 from cohortline.llm.words import Words
 from cohortline.operators.merge import broadcast_if_few
 from cohortline.operators.skew import salted_lookup, with_least
@@ -83,28 +83,28 @@ def covering_masks(taken: int, radius: int) -> list[int]:
 
 def bounded_buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Rows of ``mask``, ``bucket`` and ``fingerprint``; each close pair shares a small bucket."""
-    crowded, masks, settled = with_exprs(prints, {"mask": "0L"}), [0], []
-    bucket = ["mask", "bucket"]
-    while masks:
-        # Masks follow from the radius alone, and each level fixes half of the bits still free.
-        refined = [(mask, covering_masks(mask, radius)) for mask in masks]
+    masks = ", ".join(f"{mask}L" for mask in covering_masks(0, radius))
+    members = prints.selectExpr("fingerprint", f"explode(array({masks})) AS mask")
+    bucket, settled = ["mask", "bucket"], []
+    # Each level fixes half of the bits that are still free, so there are only a few.
+    while True:
+        members = with_exprs(members, {"bucket": "fingerprint & mask"})
+        sizes = members.groupBy(*bucket).count()
+        large = stored(sizes.where(f"count > {max_bucket}").drop("count"))
+        per_mask = dict(large.groupBy("mask").count().collect())
+        if not per_mask:
+            return reduce(DataFrame.unionByName, settled, members)
+        large = broadcast_if_few(large, sum(per_mask.values()))
+        settled.append(members.join(large, bucket, "anti"))
+        crowded = stored(members.join(large, bucket, "semi").repartition("mask", "fingerprint"))
+        # The number of masks follows from the radius alone. Two can have a refinement in common.
+        refined = [(mask, covering_masks(mask, radius)) for mask in per_mask]
         families = small_table(prints.sparkSession, refined, "mask bigint, finer array<bigint>")
         members = (
             crowded.join(F.broadcast(families), "mask")
             .selectExpr("fingerprint", "explode(finer) AS mask")
-            .selectExpr("*", "fingerprint & mask AS bucket")
+            .distinct()
         )
-        if len(masks) > 1:
-            # Two masks can have a refinement in common.
-            members = members.distinct()
-        sizes = members.groupBy(*bucket).count()
-        large = stored(sizes.where(f"count > {max_bucket}").drop("count"))
-        per_mask = dict(large.groupBy("mask").count().collect())
-        large, masks = broadcast_if_few(large, sum(per_mask.values())), list(per_mask)
-        settled.append(members.join(large, bucket, "anti"))
-        if masks:
-            crowded = stored(members.join(large, bucket, "semi").repartition("mask", "fingerprint"))
-    return reduce(DataFrame.unionByName, settled)
 
 
 def _forest(masks: np.ndarray, prints: np.ndarray, radius: int) -> pa.RecordBatch:
@@ -190,5 +190,4 @@ def drop_near_duplicates(
     key = unused_name(docs, "row")
     groups = _grouped(docs, shingle_words, max_distance)
     firsts = groups.where("row = least").selectExpr(f"row AS {key}").distinct()
-    distinct = with_exprs(docs, {key: ROW_KEY}).dropDuplicates([key])
-    return distinct.join(firsts, key, "semi").drop(key)
+    return rejoined(docs, ROW_KEY, firsts)

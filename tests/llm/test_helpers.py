@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 from cohortline.llm.arrays import sums_before
 from cohortline.llm.batches import chunks
 from cohortline.llm.components import component_roots
-from cohortline.llm.frames import salted_lookup
+from cohortline.llm.frames import ROW_KEY, rejoined
 from cohortline.llm.words import Words
+from cohortline.operators.skew import salted_lookup
 from cohortline.sources.tables import small_table
+from cohortline.sources.workspace import stored
 from tests.comparison import rows
 
 ANY_TEXTS = st.lists(st.none() | st.text() | st.text("ab É\n\u0301.1"), min_size=1, max_size=6)
@@ -72,6 +74,12 @@ def test_a_hot_key_is_dealt_over_all_tasks(spark):
     assert found.task.value_counts().max() < 8000 / 3
 
 
+def test_documents_are_shuffled_once_to_meet_their_decisions(spark, capsys):
+    docs = stored(spark.range(10).selectExpr("id AS doc_id", "string(id) AS text"))
+    rejoined(docs, ROW_KEY, stored(docs.selectExpr(f"{ROW_KEY} AS row")).hint("merge")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_components_of_chains_hubs_and_loops(choppy):
     chain = random.Random(1).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 560)), (7, 7), (-1, 3), (3, -1)]
