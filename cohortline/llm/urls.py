@@ -92,22 +92,16 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
     is_rare = f"urls < {tree.min_urls}"
     is_judged = f"labelled >= {max(tree.min_labels, 1)}"
     pooled = f"sum(bad) FILTER (WHERE {is_judged}) / sum(labelled) FILTER (WHERE {is_judged})"
-    families = branches.groupBy(*node).agg(
-        *exprs(f"count_if({is_rare}) AS variants", f"{pooled} AS pooled")
-    )
+    counts = exprs(f"count_if({is_rare}) AS variants", f"count_if({is_judged}) AS judged")
+    families = branches.groupBy(*node).agg(*counts, *exprs(f"{pooled} AS pooled"))
     error = "sqrt(labelled * pooled * (1 - pooled))"
     is_typical = f"abs(bad - labelled * pooled) <= {tree.max_z} * {error}"
     wildcard = (
         f"CASE WHEN {is_rare} AND variants >= {tree.min_variants} THEN '{_ANY}'"
-        f" WHEN {is_judged} AND {is_typical} THEN '{_MERGED}' ELSE segment END"
+        f" WHEN judged > 1 AND {is_judged} AND {is_typical} THEN '{_MERGED}' ELSE segment END"
     )
     among_siblings = salted_lookup(branches, families, node, "segment")
-    proposed = stored(among_siblings.selectExpr(*branch, f"{wildcard} AS name"))
-    # A branch that has no sibling to merge with keeps its name.
-    sizes = proposed.groupBy(*node, "name").count()
-    names = salted_lookup(proposed, sizes, [*node, "name"], "segment").selectExpr(
-        *branch, "if(count > 1, name, segment) AS name"
-    )
+    names = among_siblings.selectExpr(*branch, f"{wildcard} AS name")
     extended = with_exprs(
         salted_lookup(rows, names, branch, "shape"), {"template": "concat_ws('/', template, name)"}
     )
