@@ -29,6 +29,8 @@ MAX_GRADES = 32
 _BUCKET_BITS = 22
 _MIN_EVIDENCE = 8.0
 """The G-statistic per degree of freedom from which a feature counts as telling grades apart."""
+_STEM_BYTES = (4, 5, 6, 7)
+"""Stems pool the evidence of a word's forms, each of which may be too rare to learn by itself."""
 _SHARE_STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8])
 _LENGTH_STEPS = np.array([2, 4, 7, 12, 20, 40])
 _BYTE_GROUPS = (string.ascii_uppercase, string.digits, ".,;:?'\"()-", string.punctuation)
@@ -52,14 +54,18 @@ def _style_shares(written: Words) -> np.ndarray:
     return np.hstack(counts) / n_words[:, None]
 
 
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+
+
 def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features that texts have, as pairs of a text's number and a hash bucket.
 
-    A feature is a word, or a step that one of the text's shares reaches: those of its word styles,
-    of words that it repeats, and of its length on a log scale. Texts without a word have none.
+    A feature is a word, a stem, or a step that one of the text's shares reaches: those of its word
+    styles, of words that it repeats, and of its length on a log scale. Wordless texts have none.
     """
     words = Words.normalized(column)
-    owners, buckets = words.owners(), (words.hashes() >> 64 - _BUCKET_BITS).view(np.int64)
+    owners, buckets = words.owners(), _bucket_of(words.hashes())
     pairs = np.sort(owners << _BUCKET_BITS | buckets)
     pairs = pairs[opens_run(pairs)]
 
@@ -70,9 +76,10 @@ def hashed_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shares = np.column_stack([styles, repeated, stuttered, np.log2(n_words) / 16])
     reached = (shares[:, :, None] >= _SHARE_STEPS).reshape(len(column), -1)
     text, step = np.nonzero(reached & (words.counts() > 0)[:, None])
-    steps = (scrambled(step.astype(np.uint64) + 1) >> 64 - _BUCKET_BITS).view(np.int64)
+    steps = text << _BUCKET_BITS | _bucket_of(scrambled(step.astype(np.uint64) + 1))
 
-    pairs = np.sort(np.append(pairs, text << _BUCKET_BITS | steps))
+    stems = (owners[at] << _BUCKET_BITS | _bucket_of(stem) for at, stem in words.stems(_STEM_BYTES))
+    pairs = np.sort(np.concatenate([pairs, steps, *stems]))
     return np.divmod(pairs[opens_run(pairs)], 1 << _BUCKET_BITS)
 
 

@@ -1,6 +1,7 @@
 """Cutting batches of text into words and hashing them, with NumPy inside tasks."""
 
 import unicodedata
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,8 +93,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """An unsigned 64-bit hash of each word, taken eight bytes at a time."""
-        eight_at = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)
-        lengths = self.ends - self.starts
+        eight_at, lengths = self._eight_bytes(), self.ends - self.starts
         heads = eight_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = scrambled(heads + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         longer = np.flatnonzero(lengths > 8)
@@ -105,3 +105,14 @@ class Words:
         for word in longer:
             hashes[word] = xxhash.xxh64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
+
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to 8: the words with more bytes, and a hash of their first that many."""
+        heads, lengths = self._eight_bytes()[self.starts], self.ends - self.starts
+        for size in sizes:
+            longer = np.flatnonzero(lengths > size)
+            yield longer, scrambled(heads[longer] & _LOW_BYTES[size])
+
+    def _eight_bytes(self) -> np.ndarray:
+        """The eight bytes from each place in the data, as one number."""
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=1)

@@ -52,6 +52,16 @@ def test_unseen_documents_get_their_grades(choppy):
     assert rows(kept, "doc_id") == made_up.in_order(row[:1] for row in graded if row.keep)
 
 
+def test_unseen_forms_of_a_telling_word_count_too(choppy):
+    rng = random.Random(2)
+    # Every other text has its own form of one made-up insult.
+    texts = [made_up.prose(rng, 40) + f" grumbl{n}" * (n % 2) for n in range(240)]
+    docs = made_up.table(choppy, list(enumerate(texts)))
+    ratings = made_up.table(choppy, [(n, 1 - n % 2) for n in range(200)], RATINGS)
+    unseen = grade_documents(docs.where("doc_id >= 200"), fit_quality_model(docs, ratings), 1)
+    assert rows(unseen, "doc_id", "keep") == [(n, n % 2 == 0) for n in range(200, 240)]
+
+
 @pytest.mark.parametrize(
     ("ratings", "expected"),
     [([], (None, 1, True)), ([(1, 2)], (2, 1, True)), ([(1, 0), (2, 2)], (1, 0.5, True))],
