@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from cohortline.functions.expressions import exprs
 from cohortline.llm.batches import chunks, ranges, runs, scrambled
-from cohortline.llm.frames import keyed_texts, texts, without
+from cohortline.llm.frames import ROW_TYPE, keyed_texts, texts, without
 from cohortline.llm.probes import against_blocks
 from cohortline.llm.words import Words
 
@@ -26,7 +26,7 @@ BLOCK_BYTES = 4 << 20
 
 _HITS_AT_ONCE = 1 << 16
 _OVERLAPS = (
-    "doc_id bigint, row struct<id: bigint, digest: int>, item_id bigint,"
+    f"doc_id bigint, row {ROW_TYPE}, item_id bigint,"
     " start_word bigint, end_word bigint, substitutions bigint"
 )
 

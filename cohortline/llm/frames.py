@@ -12,10 +12,11 @@ LAST_ID = 2**63 - 1
 
 VALID_TEXT = "make_valid_utf8(string(text))"
 
-ROW_KEY = f"named_struct('id', coalesce(bigint(doc_id), {LAST_ID}), 'digest', hash({VALID_TEXT}))"
+ROW_TYPE = "struct<id: bigint, digest: bigint>"
+ROW_KEY = f"struct(coalesce(bigint(doc_id), {LAST_ID}) AS id, xxhash64({VALID_TEXT}) AS digest)"
 """Finds a document again after a shuffle, even if its id is null or belongs to other texts too.
 
-Keys sort by id, with null last.
+Keys sort by id, with null last. The digest has 64 bits, since millions of texts may lack an id.
 """
 
 

@@ -31,15 +31,14 @@ from cohortline.llm.batches import (
     ranges,
     scrambled,
 )
-from cohortline.llm.frames import keyed_texts
+from cohortline.llm.frames import ROW_TYPE, keyed_texts
 from cohortline.llm.words import Words
 from cohortline.sources.workspace import stored
 
 MIN_WORDS = 50
 
-_ROW = "row struct<id: bigint, digest: int>"
-_HEADS = f"{_ROW}, head bigint"
-_PLACED = f"{_ROW}, places array<bigint>, nearest bigint, farthest bigint"
+_HEADS = f"row {ROW_TYPE}, head bigint"
+_PLACED = f"row {ROW_TYPE}, places array<bigint>, nearest bigint, farthest bigint"
 _SUFFIXES = f"{_PLACED}, before binary, after binary"
 _MATCHES = f"{_PLACED}, is_copy boolean, passage bigint"
 _RESULT = (
