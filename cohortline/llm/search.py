@@ -23,8 +23,7 @@ from cohortline.llm.probes import against_blocks
 from cohortline.llm.wand import Segment, TopK, in_even_blocks
 from cohortline.llm.words import Words
 from cohortline.operators.ordered import first_rows
-from cohortline.sources.tables import publish
-from cohortline.sources.workspace import scratch_folder
+from cohortline.sources.workspace import scratch_folder, stored
 
 SEGMENT_WORDS = 4_000_000
 """Every query pays a fixed cost per segment, and a task needs some 50 bytes per word of one."""
@@ -70,15 +69,17 @@ class SearchIndex:
 
         Every row with an id is a document, repeats included. Null and empty texts have length 0 and
         are never found. Rows with a null id are left out, since no result could name them. An empty
-        table gives an index in which nothing is found. Other columns are ignored.
+        table gives an index in which nothing is found. Other columns are ignored. An index that is
+        in ``folder`` already is an error, and stays as it is.
         """
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark)
         named = texts(docs).where("doc_id IS NOT NULL")
         inverted = named.mapInArrow(partial(_segment_batches, segment_words), _SEGMENTS)
-        lists = publish(inverted, folder, "segments").selectExpr("inline(arrays_zip(terms, sizes))")
+        segments = stored(inverted, f"{folder}/segments")
+        lists = segments.selectExpr("inline(arrays_zip(terms, sizes))")
         frequencies = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("df"))
-        publish(frequencies, folder, "vocabulary")
+        stored(frequencies, f"{folder}/vocabulary")
         return cls.load(spark, folder)
 
     @classmethod
