@@ -8,8 +8,7 @@ source. Other columns pass through whatever their names, and an empty corpus sta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.llm import decontamination, jobs, mixing, quality, secret_scan, simhash
-from cohortline.sources.tables import publish
-from cohortline.sources.workspace import scratch_folder, scratch_scope
+from cohortline.sources.workspace import scratch_folder, scratch_scope, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +50,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's ``documents`` and return the mix.
 
     Each stage's result is written as Parquet under its name, and the next stage reads it there.
+    Results of an earlier run in ``output_dir`` are an error, and stay as they are.
     """
     folder = output_dir or scratch_folder(spark)
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope(spark):
-            docs = publish(stage(spark, docs, sf_dir), folder, name)
+            docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
