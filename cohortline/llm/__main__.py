@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from cohortline.llm import jobs
 from cohortline.session import open_session
-from cohortline.sources.tables import publish
-from cohortline.sources.workspace import scratch_scope
+from cohortline.sources.workspace import scratch_scope, stored
 
 JOBS = {
     job.__name__: job
@@ -27,7 +26,7 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job and show the first rows of what it wrote."""
+    """Run a job and show the first rows of what it wrote. An earlier result is never replaced."""
     parser = argparse.ArgumentParser(prog="python -m cohortline.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
@@ -36,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--output", required=True, help="the folder to write to")
     options = parser.parse_args(arguments)
     with scratch_scope(spark := open_session()):
-        publish(JOBS[options.job](spark, options.data), options.output, options.job).show()
+        stored(JOBS[options.job](spark, options.data), f"{options.output}/{options.job}").show()
 
 
 if __name__ == "__main__":

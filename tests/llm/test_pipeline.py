@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from cohortline.llm import jobs
 from cohortline.llm.__main__ import main
+from cohortline.llm.search import SearchIndex
 from tests.comparison import rows
 from tests.llm import made_up
 
@@ -74,3 +76,18 @@ def test_a_job_from_the_command_line_is_written_under_its_name(spark, small_dir,
     main(["secret_report", "--data", small_dir, "--output", str(tmp_path)])
     written = spark.read.parquet(str(tmp_path / "secret_report"))
     assert rows(written) == rows(jobs.secret_report(spark, small_dir))
+
+
+def test_earlier_results_are_never_written_over(spark, small_dir, tmp_path):
+    docs, folder = jobs.read_table(spark, small_dir, "documents"), str(tmp_path)
+    writers = {
+        "secret_report": lambda: main(["secret_report", "--data", small_dir, "--output", folder]),
+        "segments": lambda: SearchIndex.build(docs, folder),
+        "quality": lambda: corpus_pipeline.run(spark, small_dir, folder),
+    }
+    for name, write in writers.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "earlier").touch()
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            write()
+        assert [path.name for path in (tmp_path / name).iterdir()] == ["earlier"]
