@@ -11,7 +11,7 @@ from cohortline.llm.language import fit_language_model, identify_languages
 from cohortline.llm.mixing import Recipe, plan_mix
 from cohortline.llm.quality import fit_quality_model, grade_documents
 from cohortline.llm.search import SearchIndex
-from cohortline.llm.secret_scan import PATTERNS, find_secrets
+from cohortline.llm.secret_scan import PATTERNS, Scanner, find_secrets
 from cohortline.llm.simhash import near_duplicate_groups
 from cohortline.llm.suffix_dedup import remove_repeated_passages
 from cohortline.llm.urls import Rule, judge_urls
@@ -80,13 +80,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, and count and digest the known forms."""
+    """List each document's secrets as ``kind:start:end``, and count and digest the known forms.
+
+    A known form is listed as its whole match, so an assignment starts at its name.
+    """
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     kinds = tuple(pattern.kind for pattern in PATTERNS)
-    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    found = find_secrets(read_table(spark, data_dir, "documents"), Scanner(whole_matches=True))
+    return found.selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({listed(f'filter(secrets, s -> s.kind IN {kinds})')}, 256) AS base_sha256",

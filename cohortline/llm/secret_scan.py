@@ -82,11 +82,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. The allow-list applies to entropy findings only."""
+    """What counts as a secret. The allow-list applies to entropy findings only.
+
+    A pattern's span covers its group, which is the part to redact. With ``whole_matches`` it covers
+    the whole match, such as an assignment from its name on. The same matches count either way.
+    """
 
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: str) -> str:
         """SQL for the array of a text's secrets, each with ``kind``, ``start`` and ``end``.
@@ -110,7 +115,8 @@ class Scanner:
 
     def _known(self, pattern: Pattern, rank: int) -> str:
         length = f"length(regexp_extract(_match, {literal(pattern.regex)}, {pattern.group}))"
-        secret_length = let("_n", length, f"if(_n >= {pattern.min_length}, _n, 0)")
+        covered = "length(_match)" if self.whole_matches else "_n"
+        secret_length = let("_n", length, f"if(_n >= {pattern.min_length}, {covered}, 0)")
         return _located(pattern.regex, secret_length, pattern.kind, rank)
 
     def _random(self, character_class: CharacterClass, rank: int) -> str:
