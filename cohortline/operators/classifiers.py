@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.functions.expressions import fence, records, text
+from cohortline.functions.expressions import double, doubles, fence, records, text
 from cohortline.functions.numeric import rounded
 from cohortline.operators.evaluation import area_under_roc, is_correct
 from cohortline.operators.features import is_complete
@@ -141,8 +141,18 @@ def with_probability(df: DataFrame, model: PipelineModel, name: str) -> DataFram
 
 
 def scaled_features(df: DataFrame, model: PipelineModel, key: str) -> DataFrame:
-    """The key, and an array of the features just as the model's classifier sees them."""
-    return PipelineModel(model.stages[:-1]).transform(df).select(key, vector_to_array(_SCALED))
+    """The key, and an array of a complete row's features just as the model's classifier sees them.
+
+    Plain expressions spare the two vectors that the model's stages build for each row. They
+    multiply by the inverse of the deviation, as the scaler does: dividing would round differently,
+    and could move a value across a tree's threshold.
+    """
+    scaler, scaled = model.stages[1], []
+    for name, mean, sd in zip(feature_names(model), scaler.mean, scaler.std, strict=True):
+        shift = mean if scaler.getWithMean() else 0
+        scale = (1 / sd if sd else 0) if scaler.getWithStd() else 1
+        scaled.append(f"(double({name}) - {double(shift)}) * {double(scale)}")
+    return df.select(key, F.expr(doubles(scaled)).alias(_SCALED))
 
 
 def by_model(

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Row
 from cohortline.operators.classifiers import feature_names, forest_nodes, scaled_features
 from cohortline.operators.features import drop_incomplete
 
+_BLOCK_ROWS = 512
+"""So few lines are explained at a time that their arrays stay in the processor's cache."""
+
 
 @dataclass(frozen=True)
 class _Trees:
@@ -46,17 +49,23 @@ class _Trees:
         threshold = np.array([row.threshold or 0.0 for row in nodes])
         return cls(roots, depth, feature, threshold, children, share, credits)
 
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """For each tree, the leaf that each line of scaled features reaches."""
+        line_starts = np.arange(0, values.size, values.shape[1])
+        at = np.repeat(self.roots, len(values)).reshape(len(self.roots), -1)
+        for _ in range(self.depth):
+            goes_right = values.take(line_starts + self.feature.take(at)) > self.threshold.take(at)
+            at = self.children.take(2 * at + goes_right)
+        return at
+
     def explain(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability and the credits for each line of scaled features."""
         probability, credits = np.zeros(len(values)), np.zeros(values.shape)
-        line_starts = np.arange(0, values.size, values.shape[1])
-        for root in self.roots:
-            at = np.full(len(values), root)
-            for _ in range(self.depth):
-                goes_right = values.take(line_starts + self.feature[at]) > self.threshold[at]
-                at = self.children[2 * at + goes_right]
-            probability += self.share[at]
-            credits += self.credits[at]
+        for start in range(0, len(values), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
+            for reached in self.leaves(values[block]):
+                probability[block] += self.share.take(reached)
+                credits[block] += self.credits.take(reached, axis=0)
         return probability / len(self.roots), credits / len(self.roots)
 
 

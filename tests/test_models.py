@@ -7,8 +7,10 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from cohortline.operators import classifiers
+from cohortline.operators.explanations import explain_forest
 from cohortline.operators.model_selection import Candidate, judge_candidates
 from cohortline.operators.shared_fits import NotConvergedError
 from cohortline.plans import features_sql, models
@@ -222,6 +224,24 @@ def test_credits_follow_each_path_and_add_up(spark, data_dir, nodes, train, held
     assert dict(credits.iloc[0]) == pytest.approx(walked)
 
 
+def test_explanations_agree_with_the_model_without_building_its_vectors(spark, capsys):
+    names = ["wave", "level", "constant"]
+    columns = ["sin(id) wave", "int(id % 7) level", "2D constant", "int(sin(id) > id % 7 / 9) y"]
+    table = spark.range(1300, numPartitions=1).selectExpr("id", *columns)
+    forest = classifiers.Forest(trees=5, depth=4, features_per_node=2, seed=1)
+    (model,), _ = classifiers.fit_models(table, names, "y", [forest])
+
+    seen = model.transform(table).select("id", vector_to_array(model.stages[1].getOutputCol()))
+    assert rows(classifiers.scaled_features(table, model, "id")) == rows(seen)
+    explained = explain_forest(table, model, "id", "risk")
+    found = _local(explained)
+    risks = _local(classifiers.with_probability(table, model, "risk")).risk
+    for risk in (found.risk, found.base_prob + found.filter(like="credit_").sum(axis=1)):
+        np.testing.assert_allclose(risk, risks, rtol=0, atol=1e-12)
+    explained.explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_obesity_is_predicted_without_clinical_measures(spark, data_dir):
     found = _local(models.obesity_predictors(spark, data_dir))
     cohort = _local(read_cohort(spark, data_dir)).dropna(subset=[*found.feature, "obese"])
